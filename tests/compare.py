@@ -43,9 +43,29 @@ def duck_rows(con, sql, columns=None):
     return normalize_rows(rel.fetchall())
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _raw_rows(rows):
+    """Rows with floats kept exact, sorted by their rounded form."""
+    keyed = [(tuple(_norm_value(v) for v in r), tuple(_exact(v) for v in r)) for r in rows]
+    keyed.sort(key=lambda kv: tuple((x is None, str(x)) for x in kv[0]))
+    return [kv[1] for kv in keyed]
+
+
+def _exact(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return v
+    return _norm_value(v)
+
+
 def assert_same(df, con, sql):
-    got = spark_rows(df)
-    want = duck_rows(con, sql, df.columns)
+    got = _raw_rows([tuple(r) for r in df.collect()])
+    rel = con.sql(sql).select(*df.columns)
+    want = _raw_rows(rel.fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
