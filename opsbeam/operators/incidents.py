@@ -279,3 +279,26 @@ def incident_details(incidents: DataFrame, assigned: DataFrame, records: DataFra
         "incident_id", "status", "severity", "probable_root_cause",
         F.coalesce(F.transform("sigs", lambda x: x["v"]), F.array().cast(sig_type)).alias("signals"),
         F.coalesce(F.transform("recs", lambda x: x["v"]), F.array().cast(rec_type)).alias("remediations"))
+
+
+def upsert_incidents(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Insert or update incident rows by id, keeping the earliest opening time.
+
+    A row present in ``updates`` takes its columns from there except
+    ``opened_at``, the earlier of both; a row only in ``stored`` is kept.
+    Applying the same updates twice changes nothing.
+    """
+    cols = [c for c in updates.columns if c != "incident_id"]
+    s = stored.select("incident_id", *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("s_present"))
+    u = updates.select("incident_id", *[F.col(c).alias(f"u_{c}") for c in cols], F.lit(True).alias("u_present"))
+    both = s.join(u, "incident_id", "full_outer")
+    in_updates = F.coalesce(F.col("u_present"), F.lit(False))
+    out = []
+    for c in cols:
+        if c == "opened_at":
+            val = F.when(in_updates & F.col("s_present").isNotNull(), F.least("s_opened_at", "u_opened_at")) \
+                .when(in_updates, F.col("u_opened_at")).otherwise(F.col("s_opened_at"))
+        else:
+            val = F.when(in_updates, F.col(f"u_{c}")).otherwise(F.col(f"s_{c}"))
+        out.append(val.alias(c))
+    return both.select("incident_id", *out)

@@ -170,24 +170,28 @@ def run_incident_job(spark: SparkSession, raw_points: DataFrame | None, raw_line
                      features: list[str] | None = None) -> DataFrame:
     """The whole incident job over raw inputs, writing every table under ``out_dir``.
 
-    Writes: quarantined input rows, the signal table with incident ids, the
-    incident table and the remediation audit table. Signals and remediation
-    records are appended by key, so a resumed or repeated run never stores a
-    row twice. Returns the stored incident table.
+    Progress is the stored, validated input: raw rows are validated and
+    appended by ``seq`` (invalid rows go to quarantine tables), so running the
+    job again after a stop, with more input available, adds only the new rows.
+    Detection, correlation and planning then run over everything stored, which
+    is what makes a resumed run equal one uninterrupted run even when late
+    rows land before the stop. The signal table (with incident ids), the
+    incident table and the remediation audit table are written as new
+    versions. Returns the stored incident table.
     """
     points = lines = None
     if raw_points is not None:
-        points, bad_points = validate_metric_points(raw_points)
-        append_new_keys(bad_points, f"{out_dir}/quarantine_metrics", ["seq"])
+        valid, bad = validate_metric_points(raw_points)
+        append_new_keys(bad, f"{out_dir}/quarantine_metrics", ["seq"])
+        points = append_new_keys(valid, f"{out_dir}/metrics", ["seq"])
     if raw_lines is not None:
-        lines, bad_lines = validate_log_lines(raw_lines)
-        append_new_keys(bad_lines, f"{out_dir}/quarantine_logs", ["seq"])
+        valid, bad = validate_log_lines(raw_lines)
+        append_new_keys(bad, f"{out_dir}/quarantine_logs", ["seq"])
+        lines = append_new_keys(valid, f"{out_dir}/logs", ["seq"])
     signals = detector_signals(points, lines, extra=extra_signals, features=features)
     st = correlate(signals, edges)
-    append_new_keys(st.assigned.select(*inc.SIGNAL_COLUMNS, "incident_id"), f"{out_dir}/signals",
-                    ["kind", "seq"])
-    records = append_new_keys(st.records(rules), f"{out_dir}/remediations",
-                              ["incident_id", "rule_name", "executed_at"])
+    write_version(st.assigned.select(*inc.SIGNAL_COLUMNS, "incident_id"), out_dir, "signals")
+    records = write_version(st.records(rules), out_dir, "remediations")
     planned = records.groupBy("incident_id").agg(F.count(F.lit(1)).alias("actions_planned"))
     incidents = (st.with_status().join(planned, "incident_id", "left")
                  .withColumn("actions_planned", F.coalesce(F.col("actions_planned"), F.lit(0)).cast("long"))
