@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsbeam.session import ship_package
+
 WILDCARD = "<*>"
 
 # Variable parts of a log line, masked in this order. (?U) makes \d, \w and \b
@@ -94,6 +96,7 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
     Java's formatter rounds the shortest decimal form instead (2.675 -> 2.68),
     so this small Arrow-batched helper formats in Python.
     """
+    ship_package()
     if decimals == 2:
         return _two_decimals(value)
     if decimals == 1:

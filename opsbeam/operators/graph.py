@@ -54,24 +54,32 @@ def weak_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """(node, component) with component the smallest name of the node's weakly connected component.
 
     Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    among itself and its neighbours, and the label of its label (pointer
+    jumping, which shortens long chains), until no label changes. Each round
+    is checkpointed to the shared folder: the plan of the next round stays
+    small and a lost executor recomputes at most one round.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = distinct_edges(edges).filter(F.col("src") != F.col("dst"))
-    und = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    und = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
+    labels = graph_nodes(edges).select("node", F.col("node").alias("label"))
     for _ in range(max_iterations):
         offers = (und.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-                           .alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint())
+        hop = labels.join(offers, "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new"))
+        jump = hop.select(F.col("node").alias("lbl"), F.col("new").alias("jumped"))
+        updated = (hop.join(jump, hop["new"] == jump["lbl"], "left")
+                   .select("node", F.least(F.col("new"), F.coalesce(F.col("jumped"), F.col("new"))).alias("new"),
+                           "label"))
+        updated = updated.select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
+        updated = updated.checkpoint()
+        changed = updated.filter(F.col("changed")).count()
         labels = updated.select("node", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
+        if changed == 0:
             break
+    und.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from opsbeam.session import ship_package
+
 # step(key, state, rows) -> (state, list of output frames or dicts); state is None
 # at the first rows of a key. finish(key, state) -> output frame/dicts or None.
 StepFn = Callable[[tuple, Any, pd.DataFrame], tuple[Any, Any]]
@@ -79,6 +81,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, schema: T.StructTy
         from pyspark.sql.types import _parse_datatype_string
         schema = _parse_datatype_string(schema)
     columns = [f.name for f in schema.fields]
+    ship_package(df.sparkSession)
     parts = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     ordered = parts.sortWithinPartitions(*keys, *order)
 

@@ -58,3 +58,34 @@ def work_dir(spark: SparkSession, job: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "opsbeam", job, uuid.uuid4().hex)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Step functions and Arrow UDFs live in this package, and workers load them
+    by module name. The package is zipped once per application and added with
+    ``addPyFile``, the same mechanism as ``spark-submit --py-files``.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    zpath = os.path.join(tempfile.mkdtemp(prefix="opsbeam-lib-"), "opsbeam.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(sc.applicationId)
