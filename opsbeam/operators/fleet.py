@@ -131,9 +131,9 @@ def backlog_counts(work_items: DataFrame, terminal: tuple[str, ...] = TERMINAL_S
             .agg(F.count_if(unfinished).alias("backlog")))
 
 
-def required_capacity(ticks: DataFrame, per_unit: int = 50000, max_units: int = 25) -> DataFrame:
-    """Workers the backlog needs (ceiling division, clamped to [1, max_units]) and the direction."""
-    t = ticks.filter(F.col("pending").isNotNull())
+def capacity_columns(ticks: DataFrame, per_unit: int = 50000, max_units: int = 25) -> DataFrame:
+    """``ticks`` with the desired worker count and the direction of change (NULL without a backlog)."""
+    t = ticks
     ceil_units = F.expr(f"(pending + {per_unit - 1}) div {per_unit}")
     desired = F.least(F.greatest(ceil_units, F.lit(1)), F.lit(max_units)).cast("int")
     t = t.withColumn("desired", desired)
@@ -141,7 +141,13 @@ def required_capacity(ticks: DataFrame, per_unit: int = 50000, max_units: int =
                  .when(F.col("desired") > F.col("current_replicas"), F.lit("up"))
                  .when(F.col("desired") < F.col("current_replicas"), F.lit("down"))
                  .otherwise(F.lit("unchanged")))
-    return t.select("queue", "ts", "seq", "pending", "current_replicas", "desired", direction.alias("direction"))
+    return t.withColumn("direction", F.when(F.col("pending").isNotNull(), direction))
+
+
+def required_capacity(ticks: DataFrame, per_unit: int = 50000, max_units: int = 25) -> DataFrame:
+    """Workers the backlog needs (ceiling division, clamped to [1, max_units]) and the direction."""
+    t = capacity_columns(ticks.filter(F.col("pending").isNotNull()), per_unit, max_units)
+    return t.select("queue", "ts", "seq", "pending", "current_replicas", "desired", "direction")
 
 
 def scaling_decisions(capacity: DataFrame, cooldown_s: int = 60) -> DataFrame:

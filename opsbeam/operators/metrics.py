@@ -21,6 +21,7 @@ from opsbeam.operators.scan import ordered_scan
 
 ANOMALY_SCHEMA = ("seq long, entity string, metric string, ts_us long, value double, baseline_mean double, "
                   "baseline_std double, z_score double, severity string")
+RESET = "reset"  # control value that restarts a series' warm-up
 BASELINE_SCHEMA = "entity string, metric string, points long, baseline_mean double, baseline_std double"
 
 
@@ -47,8 +48,12 @@ def _ewma_step(alpha, warmup, warn, crit, min_std, damping, emit_points: bool):
     def step(key, state, rows: pd.DataFrame):
         st = state if state is not None else SeriesState()
         values = rows["value"].tolist()
+        resets = rows["control"].tolist() if "control" in rows.columns else None
         out = []
         for i, x in enumerate(values):
+            if resets is not None and resets[i] == RESET:
+                st = SeriesState()
+                continue
             if st.n < warmup:
                 st.warm.append(x)
                 st.n += 1

@@ -134,6 +134,21 @@ def _micros_as_timestamps(df: DataFrame, ts_cols: list[str]) -> DataFrame:
     return df
 
 
+def cooldown_step(time_col: str, cooldown_col: str):
+    """Step keeping rows at least their cooldown (microseconds) after the key's last kept row."""
+    def step(key, state, rows: pd.DataFrame):
+        last = state
+        t = rows[time_col].to_numpy(dtype=np.int64)
+        cds = rows[cooldown_col].to_numpy(dtype=np.int64)
+        keep = np.zeros(len(rows), dtype=bool)
+        for i in range(len(rows)):
+            if last is None or t[i] - last >= cds[i]:
+                keep[i] = True
+                last = int(t[i])
+        return last, rows[keep]
+    return step
+
+
 def cooldown_filter(df: DataFrame, keys: list[str], order: list[str], time_col: str,
                     cooldown_s, num_partitions: int | None = None) -> DataFrame:
     """Keep the rows that fire under a per-key cooldown.
@@ -150,16 +165,5 @@ def cooldown_filter(df: DataFrame, keys: list[str], order: list[str], time_col:
     work, ts_cols = _timestamps_as_micros(work)
     schema = work.schema
 
-    def step(key, state, rows: pd.DataFrame):
-        last = state
-        t = rows[time_col].to_numpy(dtype=np.int64)
-        cds = rows[cd_col].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(rows), dtype=bool)
-        for i in range(len(rows)):
-            if last is None or t[i] - last >= cds[i]:
-                keep[i] = True
-                last = int(t[i])
-        return last, rows[keep]
-
-    fired = ordered_scan(work, keys, order, schema, step, num_partitions=num_partitions)
+    fired = ordered_scan(work, keys, order, schema, cooldown_step(time_col, cd_col), num_partitions=num_partitions)
     return _micros_as_timestamps(fired, ts_cols).drop(cd_col)
