@@ -4,7 +4,8 @@ Metrics arrive one per row. A vector carries each feature's latest value
 forward in (ts, seq) order, so every point of the entity (of any metric)
 yields a vector once all features have been seen. Attribution ranks the
 features of a vector by their distance from the entity's recent window mean.
-Both are running window aggregates inside the JVM.
+Both are running window aggregates inside the JVM; alignment is split into
+time chunks so a busy entity is not one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsbeam.operators import chunked
+
 # The multivariate detector's features, in vector order.
 DEFAULT_FEATURES = ("cpu_pct", "mem_pct", "latency_ms")
 MIN_SD = 1e-9
@@ -22,10 +25,9 @@ def align_features(points: DataFrame, features=DEFAULT_FEATURES) -> DataFrame:
     features = list(features)
     if not features:
         raise ValueError("at least one feature is needed")
-    w = Window.partitionBy("entity").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    cols = [F.last(F.when(F.col("metric") == f, F.col("value")), ignorenulls=True).over(w).alias(f"f{i}")
-            for i, f in enumerate(features)]
-    latest = points.select("seq", "entity", "ts", *cols)
+    values = {f"f{i}": F.when(F.col("metric") == f, F.col("value")) for i, f in enumerate(features)}
+    staged = chunked.with_chunk(points.select("seq", "entity", "ts", "metric", "value"), F.unix_micros("ts"))
+    latest = chunked.running_last(staged, ["entity"], ["ts", "seq"], values)
     complete = None
     for i in range(len(features)):
         c = F.col(f"f{i}").isNotNull()

@@ -102,12 +102,13 @@ def uptime_transitions(checks: DataFrame) -> DataFrame:
 
     The state before a server's first probe counts as up.
     """
-    from pyspark.sql import Window
+    from opsbeam.operators import chunked
     probes = (checks.select("server", "ts", "seq", "reachable").dropDuplicates(["seq"])
               .filter(F.col("reachable").isNotNull()))
-    w = Window.partitionBy("server").orderBy("ts", "seq")
-    prev = F.lag("reachable", 1, True).over(w)
-    return (probes.withColumn("prev", prev).filter(F.col("reachable") != F.col("prev"))
+    probes = chunked.previous_value(chunked.with_chunk(probes, F.unix_micros("ts")), ["server"], ["ts", "seq"],
+                                    "reachable", "prev")
+    return (probes.withColumn("prev", F.coalesce(F.col("prev"), F.lit(True)))
+            .filter(F.col("reachable") != F.col("prev"))
             .select("server", "ts", "seq",
                     F.when(F.col("reachable"), F.lit("recovered")).otherwise(F.lit("down")).alias("event")))
 

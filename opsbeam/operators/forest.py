@@ -19,9 +19,10 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsbeam.operators import chunked
 from opsbeam.session import ship_package
 
 EULER = 0.5772156649015329
@@ -144,9 +145,9 @@ def forest_anomalies(vectors: DataFrame, window: int = 200, min_fit: int = 30, r
         raise ValueError("contamination must be in (0, 0.5)")
     ship_package(vectors.sparkSession)
     period = retrain + 1
-    w = Window.partitionBy("entity").orderBy("ts", "seq")
-    numbered = vectors.select("seq", "entity", F.unix_micros("ts").alias("ts_us"), "features",
-                              F.row_number().over(w).alias("n"))
+    staged = chunked.with_chunk(vectors.select("seq", "entity", F.unix_micros("ts").alias("ts_us"), "features"),
+                                F.col("ts_us"))
+    numbered = chunked.row_numbers(staged, ["entity"], ["ts_us", "seq"]).drop(chunked.CHUNK)
     n = F.col("n")
     # Epoch k is fitted at observation m_k = min_fit + period * k on rows (m_k - window, m_k].
     first_k = F.greatest(F.lit(0), F.ceil((n - min_fit) / period)).cast("long")

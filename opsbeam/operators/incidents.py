@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsbeam.functions.text import severity_rank
+from opsbeam.operators import chunked
 from opsbeam.operators.graph import related_pairs, weak_components
 from opsbeam.operators.scan import ordered_scan
 
@@ -100,17 +101,19 @@ def _assign_step(window_us: int, close_us: int):
 
 
 def assign_incidents(signals: DataFrame, edges: DataFrame, window_s: int = 120, close_after_s: int = 300,
-                     max_hops: int = 2) -> DataFrame:
+                     max_hops: int = 2, chunk_us: int = chunked.HOUR_US) -> DataFrame:
     """Every signal with its incident_id, plus the order columns ts_us and kind_rank."""
     sig = with_order(signals)
     comps = weak_components(edges)
     sig = (sig.join(comps, sig["entity"] == comps["node"], "left")
            .withColumn("component", F.coalesce(F.col("component"), F.col("entity"))).drop("node"))
     gap_us = min(window_s, close_after_s) * 1_000_000
-    w = Window.partitionBy("component").orderBy(*ORDER_COLUMNS)
-    prev = F.lag("ts_us").over(w)
-    sig = sig.withColumn("starts", F.when(prev.isNull() | (F.col("ts_us") - prev > gap_us), 1).otherwise(0))
-    sig = sig.withColumn("segment", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("starts")
+    sig = chunked.with_chunk(sig, F.col("ts_us"), chunk_us)
+    sig = chunked.previous_value(sig, ["component"], ORDER_COLUMNS, "ts_us", "prev_ts")
+    starts = F.col("prev_ts").isNull() | (F.col("ts_us") - F.col("prev_ts") > gap_us)
+    start_id = F.concat_ws(":", F.col("ts_us").cast("string"), F.col("seq").cast("string"), F.col("kind"))
+    sig = chunked.running_last(sig, ["component"], ORDER_COLUMNS, {"segment": F.when(starts, start_id)})
+    sig = sig.drop("prev_ts", chunked.CHUNK)
 
     seg_entities = sig.select("component", "segment", "entity").distinct()
     rel = related_pairs(edges, max_hops).filter(F.col("a") != F.col("b"))
