@@ -124,8 +124,11 @@ def series_baselines(points: DataFrame, alpha: float = 0.1, warmup: int = 20, wa
                         finish=_baseline_finish(warmup, min_std))
 
 
-def metric_signals(anomalies: DataFrame) -> DataFrame:
-    """Anomalies in the common signal schema; the text is what remediation rules search."""
+def metric_signals(anomalies: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Anomalies in the common signal schema; the text is what remediation rules search.
+
+    ``carry`` names further columns to pass through.
+    """
     description = F.concat(
         F.col("metric"), F.lit(" = "), fixed_decimals(F.col("value"), 2),
         F.lit(" (z="), fixed_decimals(F.col("z_score"), 2),
@@ -134,7 +137,7 @@ def metric_signals(anomalies: DataFrame) -> DataFrame:
     return anomalies.select(
         F.lit("metric").alias("kind"), "seq", "entity", description.alias("description"), "severity",
         F.abs(F.col("z_score")).alias("score"), "ts",
-        F.concat(F.col("entity"), F.lit(":"), F.col("metric")).alias("source_id"))
+        F.concat(F.col("entity"), F.lit(":"), F.col("metric")).alias("source_id"), *carry)
 
 
 # DuckDB statement for the detector: a recursive walk down each series from its

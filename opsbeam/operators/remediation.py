@@ -62,11 +62,11 @@ def _map_literal(params: dict | None) -> Column:
     return F.create_map(*[F.lit(x) for kv in items for x in kv])
 
 
-def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first rule (by priority) that each timeline row satisfies.
+def rule_book_column(rules: DataFrame, timeline: DataFrame) -> Column | None:
+    """The first rule by priority that a timeline row satisfies, as a struct column (NULL for none).
 
-    ``timeline`` carries incident_id, the signal order columns, the signal's
-    description and the incident state after the signal.
+    The rule book is configuration: it is read once, and refused above
+    ``MAX_RULES`` rules.
     """
     n_rules = rules.count()
     if n_rules > MAX_RULES:
@@ -82,13 +82,28 @@ def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
             cond = cond & F.col("severity").isin(list(r["severities"]))
         if r["entity_prefix"]:
             cond = cond & F.col("probable_root_cause").startswith(r["entity_prefix"])
-        if r["description_contains"]:
+        if r["description_contains"] and "seen_terms" in timeline.columns:
+            cond = cond & F.array_contains(F.col("seen_terms"), r["description_contains"].lower())
+        elif r["description_contains"]:
             hit = F.coalesce(text.contains(r["description_contains"].lower()), F.lit(False))
             cond = cond & F.max(hit).over(w)
         cooldown = r["cooldown_s"] if r["cooldown_s"] is not None else DEFAULT_COOLDOWN_S
         value = F.struct(F.lit(r["name"]).alias("rule_name"), F.lit(r["action"]).alias("action"),
                          F.lit(cooldown).cast("int").alias("cooldown_s"), _map_literal(r["params"]).alias("params"))
         chosen = F.when(cond, value) if chosen is None else chosen.when(cond, value)
+    return chosen
+
+
+def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
+    """The first rule (by priority) that each timeline row satisfies.
+
+    ``timeline`` carries incident_id, the signal order columns, the signal's
+    description and the incident state after the signal. When it also has
+    ``seen_terms`` (the lower-cased rule texts found so far in the incident's
+    descriptions, as a stream keeps them) that column replaces the running
+    window, which a stream cannot evaluate.
+    """
+    chosen = rule_book_column(rules, timeline)
     if chosen is None:
         return timeline.limit(0).select(
             "incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "ts_us", "kind_rank",
@@ -99,6 +114,11 @@ def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
                           "kind_rank", "rule.rule_name", "rule.action", "rule.cooldown_s", "rule.params")
 
 
+def rule_terms(rules: DataFrame) -> list[str]:
+    """The lower-cased description texts the rule book searches for."""
+    return sorted({r[0].lower() for r in rules.select("description_contains").collect() if r[0]})
+
+
 MATCH_COLUMNS = ["incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "rule_name", "action",
                  "cooldown_s"]
 

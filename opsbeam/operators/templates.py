@@ -93,10 +93,16 @@ def template_catalog(mined: DataFrame) -> DataFrame:
         F.max("ts").alias("last_seen"))
 
 
-def log_signals(mined: DataFrame, rare_max: int = 3, text_len: int = 160) -> DataFrame:
-    """Signals for error and critical lines whose template is new or still rare fleet-wide."""
-    notable = mined.filter(F.col("severity").isin("error", "critical")
-                           & (F.col("is_new_template") | (F.col("occurrence_count") <= rare_max)))
+def log_signals(mined: DataFrame, rare_max: int = 3, text_len: int = 160, carry: list[str] = (),
+                keep_rows=None) -> DataFrame:
+    """Signals for error and critical lines whose template is new or still rare fleet-wide.
+
+    ``carry`` names further columns to pass through; ``keep_rows`` wraps the
+    filter condition (a stream uses it to let its heartbeats through).
+    """
+    cond = (F.col("severity").isin("error", "critical")
+            & (F.col("is_new_template") | (F.col("occurrence_count") <= rare_max)))
+    notable = mined.filter(keep_rows(cond) if keep_rows is not None else cond)
     prefix = F.when(F.col("is_new_template"), F.lit("new log pattern: ")).otherwise(F.lit("rare log pattern: "))
     return notable.select(
         F.lit("log").alias("kind"), "seq", "entity",
@@ -104,4 +110,4 @@ def log_signals(mined: DataFrame, rare_max: int = 3, text_len: int = 160) -> Dat
         "severity",
         F.when(F.col("severity") == "critical", F.lit(4.0)).otherwise(F.lit(3.0)).alias("score"),
         "ts",
-        F.concat(F.lit("template-"), F.col("template_id").cast("string")).alias("source_id"))
+        F.concat(F.lit("template-"), F.col("template_id").cast("string")).alias("source_id"), *carry)

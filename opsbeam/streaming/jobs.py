@@ -23,13 +23,19 @@ from opsbeam.operators import fleet, logs, metrics, templates
 from opsbeam.operators.scan import cooldown_step
 from opsbeam.sources.ingest import log_reject_reason, metric_reject_reason
 from opsbeam.sources.tables import SCHEMAS
-from opsbeam.streaming.ordered import HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
+from opsbeam.streaming.ordered import EMITTED, HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
 
 US = 1_000_000
 # Acceptance window of streamed metric and log rows, relative to their ingest time.
 ACCEPT_LATE_S = 6 * 3600
 ACCEPT_FUTURE_S = 5 * 60
 
+# Tables written by the detector streams with ``progress``.
+ANOMALY_OUTPUT_SCHEMA = ("seq long, entity string, metric string, ts timestamp, value double, baseline_mean double, "
+                         "baseline_std double, z_score double, severity string, emitted_us long")
+TEMPLATE_OUTPUT_SCHEMA = ("seq long, entity string, ts timestamp, template_id long, template string, "
+                          "occurrence_count long, is_new_template boolean, severity string, emitted_us long")
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A file stream of one table with its fixed schema."""
@@ -61,11 +67,12 @@ def _ingest_accept(raw: DataFrame, reason: Callable[[DataFrame], Column], column
     }
 
 
-def stream_ewma(raw: DataFrame, **params) -> dict[str, DataFrame]:
+def stream_ewma(raw: DataFrame, progress: bool = False, **params) -> dict[str, DataFrame]:
     """Moving-baseline anomalies of streamed metric points, final when emitted.
 
     An optional ``control`` column holding ``reset`` restarts a series' warm-up
-    at that point.
+    at that point. With ``progress`` the anomalies carry ``emitted_us`` and
+    progress rows (NULL ``seq``) for a downstream stream (see ``ordered_release``).
     """
     parts = _ingest_accept(raw, metric_reject_reason, ["seq", "entity", "metric", "value", "ts"]
                            + (["control"] if "control" in raw.columns else []))
@@ -76,14 +83,15 @@ def stream_ewma(raw: DataFrame, **params) -> dict[str, DataFrame]:
     step = metrics._ewma_step(params.get("alpha", 0.1), params.get("warmup", 20), params.get("warn", 3.0),
                               params.get("crit", 5.0), params.get("min_std", 1e-6), params.get("damping", 0.1), True)
     scored = ordered_release(acc.select(*cols), ["entity", "metric"], ["ts_us", "seq"], "ts_us",
-                             metrics.ANOMALY_SCHEMA, batch_step(step), dedupe="seq")
+                             metrics.ANOMALY_SCHEMA, batch_step(step), dedupe="seq", progress=progress)
     parts["anomalies"] = scored.select("seq", "entity", "metric", F.timestamp_micros("ts_us").alias("ts"), "value",
-                                       "baseline_mean", "baseline_std", "z_score", "severity")
+                                       "baseline_mean", "baseline_std", "z_score", "severity",
+                                       *([EMITTED] if progress else []))
     del parts["accepted"]
     return parts
 
 
-def stream_templates(raw: DataFrame, threshold: float = 0.5) -> dict[str, DataFrame]:
+def stream_templates(raw: DataFrame, threshold: float = 0.5, progress: bool = False) -> dict[str, DataFrame]:
     """Each streamed log line's template as of that line, mined fleet-wide in (ts, seq) order."""
     parts = _ingest_accept(raw, log_reject_reason, ["seq", "entity", "message", "ts"])
     acc = parts.pop("accepted")
@@ -93,9 +101,11 @@ def stream_templates(raw: DataFrame, threshold: float = 0.5) -> dict[str, DataFr
     prepared = prepared.select("*", F.size("tokens").alias("n_tokens"),
                                F.coalesce(F.get(F.col("tokens"), 0), F.lit("")).alias("first_token"))
     mined = ordered_release(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"], "ts_us",
-                            templates.TEMPLATE_SCHEMA, batch_step(templates._mine_bucket(threshold)), dedupe="seq")
+                            templates.TEMPLATE_SCHEMA, batch_step(templates._mine_bucket(threshold)), dedupe="seq",
+                            progress=progress)
     parts["templates"] = mined.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id",
-                                      "template", "occurrence_count", "is_new_template", "severity")
+                                      "template", "occurrence_count", "is_new_template", "severity",
+                                      *([EMITTED] if progress else []))
     return parts
 
 

@@ -9,6 +9,17 @@ buffered row wakes the key up when the watermark moves past it.
 Rows whose key columns are NULL act as heartbeats: they move event time (and
 so the watermark) forward and are otherwise ignored. A finite test input ends
 with one far-future heartbeat to release everything still buffered.
+
+A row counts as late (and is released at once) when its event time is below
+the watermark, as in Spark; a row at exactly the watermark may still be
+preceded by another and waits for the next batch.
+
+With ``progress``, every output row carries ``emitted_us``, the watermark of
+the batch that emitted it, and the heartbeat key emits one row holding only
+``emitted_us`` each time the watermark moves. Every row released by a batch
+lies below its ``emitted_us``, and every row below it has been released, so a
+downstream query can read the output as a stream with a watermark on
+``emitted_us`` and release rows below it in exact order.
 """
 
 from __future__ import annotations
@@ -26,6 +37,7 @@ from opsbeam.session import ship_package
 
 STATE_SCHEMA = "blob binary"
 HEARTBEAT = "_heartbeat"
+EMITTED = "emitted_us"
 
 
 def mark_heartbeats(stream: DataFrame, event_col: str, delay: str, id_col: str) -> DataFrame:
@@ -50,7 +62,7 @@ StreamStep = Callable[[tuple, Any, pd.DataFrame, int], tuple[Any, Any]]
 def ordered_release(stream: DataFrame, keys: list[str], order: list[str], release_col: str,
                     schema: T.StructType | str, step: StreamStep,
                     wake: Callable[[Any], int | None] | None = None, dedupe: str | None = None,
-                    heartbeat: str | None = HEARTBEAT) -> DataFrame:
+                    heartbeat: str | None = HEARTBEAT, progress: bool = False) -> DataFrame:
     """Apply ``step`` to each key's rows in ``order`` as the watermark releases them.
 
     ``stream`` must carry a watermark. ``release_col`` (microseconds) says when
@@ -64,11 +76,22 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
     if isinstance(schema, str):
         from pyspark.sql.types import _parse_datatype_string
         schema = _parse_datatype_string(schema)
+    if progress:
+        schema = T.StructType(list(schema.fields) + [T.StructField(EMITTED, T.LongType())])
     out_columns = [f.name for f in schema.fields]
     ship_package(stream.sparkSession)
     idle_ms = 1000 * 60 * 60 * 24 * 365
 
     def run(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if progress and all(pd.isna(k) for k in key):
+            for _ in pdfs:
+                pass
+            wm_ms = state.getCurrentWatermarkMs()
+            if not state.exists:
+                state.update((pickle.dumps(None),))
+            state.setTimeoutTimestamp(wm_ms + 1)
+            yield pd.DataFrame({c: [wm_ms * 1000 if c == EMITTED else None] for c in out_columns})
+            return
         buffered, inner, recent = pickle.loads(state.get[0]) if state.exists else (None, None, {})
         frames = [] if buffered is None else [buffered]
         if not state.hasTimedOut:
@@ -85,7 +108,7 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
                 rows = rows.drop_duplicates(subset=[dedupe], keep="first")
                 if recent:
                     rows = rows[~rows[dedupe].isin(list(recent))]
-            ready_mask = rows[release_col].to_numpy() <= wm_us
+            ready_mask = rows[release_col].to_numpy() < wm_us
             ready = rows[ready_mask].sort_values(order, kind="stable").reset_index(drop=True)
             rest = rows[~ready_mask].reset_index(drop=True)
         else:
@@ -105,12 +128,25 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
                 wakes.append(int(w // 1000))
         state.setTimeoutTimestamp(max(min(wakes), wm_ms + 1) if wakes else wm_ms + idle_ms)
         if out is not None and len(out):
+            if progress:
+                out = out.assign(**{EMITTED: wm_us})
             yield out[out_columns]
 
     return stream.groupBy(*keys).applyInPandasWithState(
         run, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def read_progressive(spark, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stream of another stream's ``progress`` output, watermarked on its emission time.
+
+    Files are read as the writing query commits them, all at once per trigger.
+    """
+    from pyspark.sql import functions as F
+    stream = spark.readStream.schema(schema).parquet(path)
+    return stream.withColumn("emitted_at", F.timestamp_micros(F.col(EMITTED))).withWatermark("emitted_at",
+                                                                                            "0 seconds")
+
+
 def batch_step(step) -> StreamStep:
     """Adapt a batch scan step (key, state, rows) to the streaming signature."""
     def adapted(key, state, rows, wm_us):

@@ -100,3 +100,37 @@ def test_ewma_stream_reset_restarts_warmup(spark):
     flagged = spark.read.parquet(paths["anomalies"]).collect()
     # Without the reset the new level would be flagged; with it only the final jump is.
     assert [r.seq for r in flagged] == [41]
+
+
+def test_incident_stream_chain_equals_batch_over_restart(spark, odd_dir):
+    from opsbeam.plans import incidents as plans
+    from opsbeam.streaming import incidents as incident_streams
+
+    root = tempfile.mkdtemp(prefix="opsbeam-incidents-")
+    tables = {t: read_table(spark, odd_dir, t) for t in ("metric_points", "log_lines")}
+    inboxes = {t: f"{root}/inbox_{t}" for t in tables}
+    chunks = {t: _write_parts(df, inboxes[t], 4) for t, df in tables.items()}
+    edges = read_table(spark, odd_dir, "service_edges")
+    rules = read_table(spark, odd_dir, "remediation_rules")
+    for t in tables:
+        _append(chunks[t][:2], inboxes[t])
+    incident_streams.run_incident_streams(spark, inboxes["metric_points"], inboxes["log_lines"], edges, rules,
+                                          root + "/job")
+    for t in tables:
+        _append(chunks[t][2:] + [_heartbeat(spark, t)], inboxes[t])
+    paths = incident_streams.run_incident_streams(spark, inboxes["metric_points"], inboxes["log_lines"], edges,
+                                                  rules, root + "/job")
+    log = spark.read.parquet(paths["incident_log"])
+
+    points = valid_metric_points(_accepted(tables["metric_points"]))
+    lines = valid_log_lines(_accepted(tables["log_lines"]))
+    st = plans.correlate(plans.detector_signals(points, lines), edges)
+    table = incident_streams.incident_table(log)
+    assert spark_rows(table) == spark_rows(st.with_status().select(*table.columns))
+    got = incident_streams.correlated(log)
+    assert spark_rows(got) == spark_rows(st.assigned.select(*got.columns))
+    records = spark.read.parquet(paths["remediations"])
+    assert records.count() > 0
+    assert spark_rows(records) == spark_rows(st.records(rules).select(*records.columns))
+    # Each signal is assigned once: no signal row repeats across batches and the restart.
+    assert log.filter("rtype = 'signal'").groupBy("kind", "seq").count().filter("count > 1").count() == 0
