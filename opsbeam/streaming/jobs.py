@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsbeam.functions.text import classify_severity, mask_variables, tokenize
-from opsbeam.operators import fleet, logs, metrics, templates
+from opsbeam.operators import fleet, forest, logs, metrics, templates
+from opsbeam.operators.features import DEFAULT_FEATURES
 from opsbeam.operators.scan import cooldown_step
 from opsbeam.sources.ingest import log_reject_reason, metric_reject_reason
 from opsbeam.sources.tables import SCHEMAS
@@ -271,6 +272,92 @@ def stream_request_monitors(raw: DataFrame, lateness: str = "24 hours", env: str
     return {"states": states, "notifications": notes}
 
 
+class ForestState:
+    """One entity's latest feature values, recent vectors and current model epoch."""
+
+    def __init__(self, dims: int, window: int):
+        self.latest = [None] * dims
+        self.n = 0
+        self.recent: list[list[float]] = []
+        self.window = window
+        self.epoch: int | None = None
+        self.train: np.ndarray | None = None
+
+
+def _forest_step(features: list[str], window: int, min_fit: int, retrain: int, contamination: float, trees: int,
+                 seed: int, subsample: int):
+    import zlib
+    index = {f: i for i, f in enumerate(features)}
+    period = retrain + 1
+
+    def score(entity, epoch, train, targets):
+        rng = np.random.default_rng([seed, zlib.crc32(str(entity).encode("utf-8")), epoch])
+        scores = forest.isolation_scores(train, np.array([t[3] for t in targets], dtype=np.float64), trees, rng,
+                                         subsample)
+        threshold = float(np.quantile(scores[: len(train)], 1.0 - contamination))
+        out = []
+        for t, sc in zip(targets, scores[len(train):].tolist()):
+            if sc > threshold:
+                out.append((t[0], entity, t[1], t[2], sc, threshold))
+        return out
+
+    def step(key, state, rows: pd.DataFrame):
+        st = state if state is not None else ForestState(len(features), window)
+        entity = key[0]
+        flagged = []
+        targets = []
+        for seq, ts_us, metric, value in rows[["seq", "ts_us", "metric", "value"]].itertuples(index=False, name=None):
+            i = index.get(metric)
+            if i is not None:
+                st.latest[i] = float(value)
+            if any(v is None for v in st.latest):
+                continue
+            st.n += 1
+            vec = list(st.latest)
+            st.recent.append(vec)
+            if len(st.recent) > window:
+                del st.recent[0]
+            if st.n < min_fit:
+                continue
+            k = (st.n - min_fit) // period
+            if k != st.epoch:
+                if targets:
+                    flagged.extend(score(entity, st.epoch, st.train, targets))
+                    targets = []
+                st.epoch = k
+                st.train = np.array(st.recent, dtype=np.float64)
+            targets.append((int(seq), int(ts_us), k, vec))
+        if targets:
+            flagged.extend(score(entity, st.epoch, st.train, targets))
+        return st, pd.DataFrame(flagged, columns=["seq", "entity", "ts_us", "epoch", "score", "threshold"])
+    return step
+
+
+def stream_forest(raw: DataFrame, features=DEFAULT_FEATURES, window: int = 200, min_fit: int = 30,
+                  retrain: int = 50, contamination: float = 0.05, trees: int = 100, seed: int = 42,
+                  subsample: int = 256) -> dict[str, DataFrame]:
+    """Isolation-forest outliers of streamed metric points, per entity, as the points are released.
+
+    Accepted points (the rule of ``stream_ewma``) reach each entity in (ts,
+    seq) order. The entity keeps its latest value per feature, its last
+    ``window`` vectors and the training window of the current epoch; it refits
+    at the same observations as the batch detector and scores each vector
+    with the forest of its epoch, grown again from the stored training window
+    and the epoch's seed, so the result equals the batch detector's.
+    """
+    features = list(features)
+    parts = _ingest_accept(raw, metric_reject_reason, ["seq", "entity", "metric", "value", "ts"])
+    acc = parts.pop("accepted")
+    rows = acc.select("seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), "received_at",
+                      HEARTBEAT)
+    step = _forest_step(features, window, min_fit, retrain, contamination, trees, seed, subsample)
+    out = ordered_release(rows, ["entity"], ["ts_us", "seq"], "ts_us", forest.FOREST_SCHEMA, batch_step(step),
+                          dedupe="seq")
+    parts["outliers"] = out.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "epoch", "score",
+                                   "threshold")
+    return parts
+
+
 def run_streams(streams: dict[str, DataFrame], out_dir: str, checkpoint_root: str,
                 available_now: bool = True) -> dict[str, str]:
     """Write each named stream to ``out_dir/<name>`` with its own checkpoint; wait for all.

@@ -134,3 +134,15 @@ def test_incident_stream_chain_equals_batch_over_restart(spark, odd_dir):
     assert spark_rows(records) == spark_rows(st.records(rules).select(*records.columns))
     # Each signal is assigned once: no signal row repeats across batches and the restart.
     assert log.filter("rtype = 'signal'").groupBy("kind", "seq").count().filter("count > 1").count() == 0
+
+
+def test_forest_stream_equals_batch_over_restart(spark, odd_dir):
+    from opsbeam.operators import features, forest
+
+    raw = read_table(spark, odd_dir, "metric_points")
+    out = _replay(spark, raw, "metric_points", lambda s: jobs.stream_forest(s, min_fit=10, retrain=7, window=25))
+    got = out["outliers"]
+    vectors = features.align_features(valid_metric_points(_accepted(raw)))
+    want = forest.forest_anomalies(vectors, min_fit=10, retrain=7, window=25)
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
