@@ -57,3 +57,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_records(spark: SparkSession, path: str, name: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
+    """Read payload records (JSON lines or CSV with a header) of one table with its fixed schema.
+
+    Returns (records, malformed). Records have the table's columns; a field
+    that fails to parse is NULL, and a line that is no record at all is a row
+    of NULLs, so validation rejects both. Malformed holds the raw text of
+    every line that did not parse whole, with its file, for inspection.
+    """
+    from pyspark.sql import functions as F
+
+    def reader(schema):
+        r = spark.read.schema(schema).option("mode", "PERMISSIVE")
+        if fmt == "json":
+            return r.option("columnNameOfCorruptRecord", CORRUPT).json(path)
+        if fmt == "csv":
+            return r.option("columnNameOfCorruptRecord", CORRUPT).option("header", True).csv(path)
+        raise ValueError(f"unsupported record format: {fmt}")
+
+    records = reader(SCHEMAS[name])
+    with_raw = reader(T.StructType(list(SCHEMAS[name].fields) + [T.StructField(CORRUPT, _S, True)]))
+    # Spark refuses a query that reads only the corrupt-record column, so the
+    # first data column rides along.
+    first = SCHEMAS[name].fields[0].name
+    malformed = with_raw.filter(F.col(CORRUPT).isNotNull()).select(
+        F.col(CORRUPT).alias("raw"), F.col("_metadata.file_path").alias("file_path"),
+        F.col(first).alias(f"parsed_{first}"))
+    return records, malformed

@@ -38,10 +38,19 @@ TEMPLATE_OUTPUT_SCHEMA = ("seq long, entity string, ts timestamp, template_id lo
                           "occurrence_count long, is_new_template boolean, severity string, emitted_us long")
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of one table with its fixed schema."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1,
+                fmt: str = "parquet") -> DataFrame:
+    """A file stream of one table with its fixed schema, from Parquet files or JSON-lines payloads.
+
+    JSON fields that fail to parse arrive as NULL, so the acceptance split
+    sends such rows to the invalid side table.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported stream format: {fmt}")
+    return reader.parquet(path)
 
 
 def _ingest_accept(raw: DataFrame, reason: Callable[[DataFrame], Column], columns: list[str]) -> dict:
