@@ -44,9 +44,16 @@ def upstream_pairs(edges: DataFrame, max_hops: int = 3) -> DataFrame:
                        F.col("hops").cast("int").alias("hops"))
 
 
-def related_pairs(edges: DataFrame, max_hops: int = 2) -> DataFrame:
-    """Ordered pairs (a, b) where either reaches the other within ``max_hops``; symmetric."""
-    up = upstream_pairs(edges, max_hops).select(F.col("upstream").alias("a"), F.col("downstream").alias("b"))
+def related_pairs(edges: DataFrame, max_hops: int = 2, upstream: DataFrame | None = None) -> DataFrame:
+    """Ordered pairs (a, b) where either reaches the other within ``max_hops``; symmetric.
+
+    ``upstream`` may be an ``upstream_pairs`` table of at least ``max_hops``
+    hops (shortest hop counts), which saves walking the graph again.
+    """
+    if upstream is None:
+        upstream = upstream_pairs(edges, max_hops)
+    up = upstream.filter(F.col("hops") <= max_hops).select(F.col("upstream").alias("a"),
+                                                            F.col("downstream").alias("b"))
     return up.union(up.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 

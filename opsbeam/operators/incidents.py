@@ -101,8 +101,12 @@ def _assign_step(window_us: int, close_us: int):
 
 
 def assign_incidents(signals: DataFrame, edges: DataFrame, window_s: int = 120, close_after_s: int = 300,
-                     max_hops: int = 2, chunk_us: int = chunked.HOUR_US) -> DataFrame:
-    """Every signal with its incident_id, plus the order columns ts_us and kind_rank."""
+                     max_hops: int = 2, chunk_us: int = chunked.HOUR_US,
+                     upstream: DataFrame | None = None) -> DataFrame:
+    """Every signal with its incident_id, plus the order columns ts_us and kind_rank.
+
+    ``upstream`` may carry a reachability table of at least ``max_hops`` hops.
+    """
     sig = with_order(signals)
     comps = weak_components(edges)
     sig = (sig.join(comps, sig["entity"] == comps["node"], "left")
@@ -116,7 +120,7 @@ def assign_incidents(signals: DataFrame, edges: DataFrame, window_s: int = 120,
     sig = sig.drop("prev_ts", chunked.CHUNK)
 
     seg_entities = sig.select("component", "segment", "entity").distinct()
-    rel = related_pairs(edges, max_hops).filter(F.col("a") != F.col("b"))
+    rel = related_pairs(edges, max_hops, upstream).filter(F.col("a") != F.col("b"))
     pairs = (seg_entities.join(rel, seg_entities["entity"] == rel["a"]).select("component", "segment", "a", "b")
              .join(seg_entities.select("component", "segment", F.col("entity").alias("b")),
                    ["component", "segment", "b"]))

@@ -82,8 +82,9 @@ def correlate(signals: DataFrame, edges: DataFrame, window_s: int = 120, close_a
               max_hops: int = 2) -> IncidentState:
     spark = signals.sparkSession
     checkpoint_dir(spark)
-    assigned = inc.assign_incidents(signals, edges, window_s, close_after_s, max_hops).checkpoint()
-    upstream = upstream_pairs(edges, ROOT_CAUSE_HOPS).checkpoint()
+    walk = upstream_pairs(edges, max(ROOT_CAUSE_HOPS, max_hops)).checkpoint()
+    upstream = walk.filter(F.col("hops") <= ROOT_CAUSE_HOPS)
+    assigned = inc.assign_incidents(signals, edges, window_s, close_after_s, max_hops, upstream=walk).checkpoint()
     return IncidentState(assigned, upstream)
 
 

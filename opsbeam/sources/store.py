@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from opsbeam.session import checkpoint_dir
 
 
 def version_path(root: str, name: str) -> str:
@@ -43,10 +42,19 @@ def append_new_keys(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     table after the append.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    stored = read_stored(spark, path, batch.schema)
-    fresh = batch.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti")
-    # The anti-join reads the target, so materialise the new rows before appending.
-    fresh = fresh.checkpoint(eager=True)
+    fresh = batch.dropDuplicates(keys)
+    if path_exists(spark, path):
+        # The stored files are listed when this read is planned and new files
+        # appear only when the append commits, so the anti-join never sees
+        # rows of the same write, also when failed tasks are retried.
+        stored = spark.read.schema(batch.schema).parquet(path)
+        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(batch.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -23,8 +23,6 @@ incident keeps the union of its members' sets instead of any pair table.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +66,9 @@ def graph_profile(edges: DataFrame) -> DataFrame:
 
 def fixed_profile(spark: SparkSession, edges: DataFrame, checkpoint_root: str) -> DataFrame:
     """The graph profile of the checkpoint: computed and stored on the first run, read afterwards."""
+    from opsbeam.sources.store import path_exists
     path = f"{checkpoint_root}/graph_profile"
-    done = f"{path}/_SUCCESS"
-    local = done[len("file:"):] if done.startswith("file:") else done
-    if "://" in done and not done.startswith("file:"):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(done)
-        exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-    else:
-        exists = os.path.exists(local)
-    if not exists:
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         graph_profile(edges).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
