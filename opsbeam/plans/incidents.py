@@ -82,6 +82,9 @@ def correlate(signals: DataFrame, edges: DataFrame, window_s: int = 120, close_a
               max_hops: int = 2) -> IncidentState:
     spark = signals.sparkSession
     checkpoint_dir(spark)
+    # Assignment reads the signals twice (members and the ordered scan); the
+    # detectors behind them are Python scans, so they run once, here.
+    signals = signals.checkpoint()
     walk = upstream_pairs(edges, max(ROOT_CAUSE_HOPS, max_hops)).checkpoint()
     upstream = walk.filter(F.col("hops") <= ROOT_CAUSE_HOPS)
     assigned = inc.assign_incidents(signals, edges, window_s, close_after_s, max_hops, upstream=walk).checkpoint()
