@@ -309,3 +309,28 @@ def upsert_incidents(stored: DataFrame, updates: DataFrame) -> DataFrame:
             val = F.when(in_updates, F.col(f"u_{c}")).otherwise(F.col(f"s_{c}"))
         out.append(val.alias(c))
     return both.select("incident_id", *out)
+
+
+def recovery_times(incidents: DataFrame, records: DataFrame) -> DataFrame:
+    """Recovery figures per probable root cause and opening day (UTC).
+
+    ``active_s`` is the time from an incident's first to its last signal and
+    ``to_action_s`` the time from its first signal to its first planned
+    remediation. Incidents without any planned action count in ``incidents``
+    but not in the action figures. Both inputs are keyed by incident, so the
+    join and the first-action aggregate shuffle on ``incident_id`` and the
+    final aggregate combines partially before its shuffle.
+    """
+    first_action = records.groupBy("incident_id").agg(F.min("executed_at").alias("first_action_at"))
+    opened = F.unix_micros(F.col("opened_at"))
+    per_incident = incidents.join(first_action, "incident_id", "left").select(
+        F.col("probable_root_cause").alias("service"), F.to_date("opened_at").alias("day"),
+        ((F.unix_micros(F.col("last_seen_at")) - opened) / 1e6).alias("active_s"),
+        ((F.unix_micros(F.col("first_action_at")) - opened) / 1e6).alias("to_action_s"))
+    return per_incident.groupBy("service", "day").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.avg("active_s").alias("mean_active_s"),
+        F.max("active_s").alias("max_active_s"),
+        F.count("to_action_s").alias("incidents_with_action"),
+        F.avg("to_action_s").alias("mean_to_action_s"),
+        F.max("to_action_s").alias("max_to_action_s"))

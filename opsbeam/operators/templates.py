@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opsbeam.functions.text import WILDCARD, classify_severity, mask_variables, tokenize
 from opsbeam.operators.scan import ordered_scan
+from opsbeam.session import checkpoint_dir
 
 TEMPLATE_SCHEMA = ("seq long, entity string, ts_us long, template_id long, template string, "
                    "occurrence_count long, is_new_template boolean, severity string")
@@ -111,3 +112,52 @@ def log_signals(mined: DataFrame, rare_max: int = 3, text_len: int = 160, carry:
         F.when(F.col("severity") == "critical", F.lit(4.0)).otherwise(F.lit(3.0)).alias("score"),
         "ts",
         F.concat(F.lit("template-"), F.col("template_id").cast("string")).alias("source_id"), *carry)
+
+
+def template_drift(mined: DataFrame, min_change: float = 0.05) -> DataFrame:
+    """Templates whose share of all lines moves by at least ``min_change`` from one hour to the next.
+
+    The share of a template in an hour is its lines over all mined lines of
+    that hour, fleet-wide. Each hour is compared with the calendar hour
+    before it when both hold lines; a template missing from one of the two
+    has share 0 there, so new patterns show as ``appeared`` and patterns that
+    stop as ``vanished``. Counts per (template, hour) are combined map-side
+    before the shuffle, so a template holding most lines is no hot group.
+    The template text is the template's final text over the whole input.
+    """
+    if not 0 < min_change <= 1:
+        raise ValueError("min_change must be in (0, 1]")
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    counts = mined.groupBy("template_id", F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max_by("template", "occurrence_count").alias("text"),
+        F.max("occurrence_count").alias("occurrences"))
+    # Five branches read the counts; checkpointing them (templates x hours,
+    # far fewer rows than lines) keeps the mining scan to one run.
+    checkpoint_dir(mined.sparkSession)
+    counts = counts.checkpoint()
+    totals = counts.groupBy("hour_start").agg(F.sum("lines").alias("hour_lines"))
+    # Hours that hold lines and follow an hour that holds lines.
+    comparable = totals.join(totals.select((F.col("hour_start") + one_hour).alias("hour_start")), "hour_start",
+                             "left_semi")
+    shares = counts.join(totals, "hour_start").select(
+        "template_id", "hour_start", "lines", (F.col("lines") / F.col("hour_lines")).alias("share"))
+    # Every share stands for its own hour and, as the previous share, for the next one.
+    both = shares.select("template_id", "hour_start", "lines", "share", F.lit(0.0).alias("prev_share")).unionByName(
+        shares.select("template_id", (F.col("hour_start") + one_hour).alias("hour_start"),
+                      F.lit(0).cast("long").alias("lines"), F.lit(0.0).alias("share"),
+                      F.col("share").alias("prev_share")))
+    paired = both.groupBy("template_id", "hour_start").agg(
+        F.sum("lines").alias("lines"), F.sum("share").alias("share"), F.sum("prev_share").alias("prev_share"))
+    change = F.col("share") - F.col("prev_share")
+    drift = (paired.join(comparable, "hour_start")
+             .withColumn("change", change)
+             .filter(F.abs(F.col("change")) >= min_change))
+    texts = counts.groupBy("template_id").agg(F.max_by("text", "occurrences").alias("template"))
+    direction = (F.when(F.col("prev_share") == 0, F.lit("appeared"))
+                 .when(F.col("share") == 0, F.lit("vanished"))
+                 .when(F.col("change") > 0, F.lit("rose"))
+                 .otherwise(F.lit("fell")))
+    return drift.join(texts, "template_id").select(
+        "template_id", "template", "hour_start", "lines", "hour_lines", "share", "prev_share", "change",
+        direction.alias("direction"))

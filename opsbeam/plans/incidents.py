@@ -163,6 +163,12 @@ def remediation_plan(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return append_new_keys(records, f"{out_dir}/remediations", ["incident_id", "rule_name", "executed_at"])
 
 
+def incident_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery-time report: per root-cause service and day, time to quiet and to a first planned action."""
+    st = incident_state(spark, data_dir)
+    return inc.recovery_times(st.summary(), st.records(_rules(spark, data_dir)))
+
+
 def incident_details(spark: SparkSession, data_dir: str) -> DataFrame:
     st = incident_state(spark, data_dir)
     records = st.records(_rules(spark, data_dir))

@@ -72,3 +72,61 @@ def test_signal_count_law(case):
     d, st, edges, rules, sigs, ids = case
     total = st.summary().agg(F.sum("signal_count")).first()[0]
     assert total == len(sigs)
+
+
+def _recovery_brute_force(incidents, records):
+    first = {}
+    for r in records:
+        first[r["incident_id"]] = min(first.get(r["incident_id"], r["executed_at"]), r["executed_at"])
+    groups = {}
+    for i in incidents:
+        key = (i["probable_root_cause"], i["opened_at"].date())
+        active = (i["last_seen_at"] - i["opened_at"]).total_seconds()
+        act = first.get(i["incident_id"])
+        groups.setdefault(key, []).append((active, None if act is None else (act - i["opened_at"]).total_seconds()))
+    out = {}
+    for key, vals in groups.items():
+        acts = [a for _, a in vals if a is not None]
+        out[key] = (len(vals), round(sum(v for v, _ in vals) / len(vals), 6), max(v for v, _ in vals), len(acts),
+                    round(sum(acts) / len(acts), 6) if acts else None, max(acts) if acts else None)
+    return out
+
+
+def test_recovery_times_match_brute_force(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, 23, 58)
+    s = dt.timedelta(seconds=1)
+    # Made-up incidents: one crosses midnight, one has no action, one has
+    # repeated actions, one has no root cause, two share a service and day.
+    incidents = [
+        {"incident_id": 1, "probable_root_cause": "db", "opened_at": t0, "last_seen_at": t0 + 90 * s},
+        {"incident_id": 2, "probable_root_cause": "db", "opened_at": t0 + 30 * s, "last_seen_at": t0 + 30 * s},
+        {"incident_id": 3, "probable_root_cause": "db", "opened_at": t0 + 200 * s, "last_seen_at": t0 + 260 * s},
+        {"incident_id": 4, "probable_root_cause": "api", "opened_at": t0 + 5 * s, "last_seen_at": t0 + 65 * s},
+        {"incident_id": 5, "probable_root_cause": None, "opened_at": t0, "last_seen_at": t0 + 10 * s},
+    ]
+    records = [
+        {"incident_id": 1, "executed_at": t0 + 40 * s}, {"incident_id": 1, "executed_at": t0 + 20 * s},
+        {"incident_id": 3, "executed_at": t0 + 200 * s}, {"incident_id": 3, "executed_at": t0 + 200 * s},
+        {"incident_id": 4, "executed_at": t0 + 65 * s}, {"incident_id": 5, "executed_at": t0 + 10 * s},
+    ]
+    inc_df = spark.createDataFrame(
+        [(i["incident_id"], i["probable_root_cause"], i["opened_at"], i["last_seen_at"]) for i in incidents],
+        "incident_id long, probable_root_cause string, opened_at timestamp, last_seen_at timestamp")
+    rec_df = spark.createDataFrame([(r["incident_id"], r["executed_at"]) for r in records],
+                                   "incident_id long, executed_at timestamp")
+    got = {(r.service, r.day): (r.incidents, round(r.mean_active_s, 6), r.max_active_s, r.incidents_with_action,
+                                None if r.mean_to_action_s is None else round(r.mean_to_action_s, 6),
+                                r.max_to_action_s)
+           for r in inc.recovery_times(inc_df, rec_df).collect()}
+    assert got == _recovery_brute_force(incidents, records)
+    assert got[("db", dt.date(2026, 3, 3))] == (1, 60.0, 60.0, 1, 0.0, 0.0)
+    assert got[("db", dt.date(2026, 3, 2))][3] == 1
+
+
+def test_incident_mttr_covers_every_incident(spark, small_dir):
+    st = plans.incident_state(spark, small_dir)
+    report = plans.incident_mttr(spark, small_dir)
+    assert report.agg(F.sum("incidents")).first()[0] == st.summary().count() > 0
+    assert report.filter(F.col("incidents_with_action") > F.col("incidents")).count() == 0
+    assert report.filter((F.col("mean_active_s") < 0) | (F.col("mean_to_action_s") < 0)).count() == 0

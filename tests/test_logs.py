@@ -1,6 +1,8 @@
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsbeam.operators import logs as ops
 from opsbeam.plans import logs
@@ -97,3 +99,63 @@ def test_template_catalog_counts(spark, small_dir):
     cat = logs.template_catalog(spark, small_dir)
     assert cat.count() == mined.filter("is_new_template").count()
     assert cat.agg({"occurrences": "sum"}).first()[0] == mined.count()
+
+
+def _drift_brute_force(rows, min_change):
+    counts, totals, text = {}, {}, {}
+    for seq, ts, tid, tpl, occ in rows:
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        counts[(tid, hour)] = counts.get((tid, hour), 0) + 1
+        totals[hour] = totals.get(hour, 0) + 1
+        if tid not in text or occ > text[tid][0]:
+            text[tid] = (occ, tpl)
+    out = {}
+    one = dt.timedelta(hours=1)
+    for hour in totals:
+        if hour - one not in totals:
+            continue
+        for tid in text:
+            share = counts.get((tid, hour), 0) / totals[hour]
+            prev = counts.get((tid, hour - one), 0) / totals[hour - one]
+            if abs(share - prev) >= min_change:
+                direction = ("appeared" if prev == 0 else "vanished" if share == 0
+                             else "rose" if share > prev else "fell")
+                out[(tid, hour)] = (text[tid][1], counts.get((tid, hour), 0), round(share, 9), round(prev, 9),
+                                    direction)
+    return out
+
+
+def test_template_drift_matches_brute_force(spark):
+    from opsbeam.operators import templates
+    h = dt.datetime(2026, 3, 2, 10)
+    m = dt.timedelta(minutes=1)
+    # Made-up mined lines: template 1 steady, 2 fades out, 3 appears late,
+    # an hour with no lines breaks the chain, and a template text that was
+    # generalised keeps its final (most absorbed) form.
+    rows = []
+    seq = 0
+    plan = {0: [1, 1, 2, 2], 1: [1, 1, 1, 2], 2: [1, 1, 3, 3, 3], 4: [1, 3], 5: [3, 3, 3, 1]}
+    occ = {}
+    for hour, tids in plan.items():
+        for i, tid in enumerate(tids):
+            seq += 1
+            occ[tid] = occ.get(tid, 0) + 1
+            tpl = f"tpl {tid} <*>" if occ[tid] > 1 else f"tpl {tid} first"
+            rows.append((seq, h + hour * 60 * m + i * m, tid, tpl, occ[tid]))
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, template_id long, template string, "
+                                     "occurrence_count long")
+    want = _drift_brute_force(rows, 0.05)
+    got = {(r.template_id, r.hour_start): (r.template, r.lines, round(r.share, 9), round(r.prev_share, 9),
+                                           r.direction)
+           for r in templates.template_drift(df, 0.05).collect()}
+    assert got == want
+    assert {v[4] for v in got.values()} >= {"appeared", "vanished", "rose", "fell"}
+    assert all(k[1] != h + dt.timedelta(hours=4) for k in got)
+
+
+def test_template_drift_shares_are_whole(spark, small_dir):
+    mined = logs.mine_templates(spark, small_dir)
+    hours = mined.select(F.date_trunc("hour", "ts").alias("h")).distinct().count()
+    drift = logs.template_drift(spark, small_dir)
+    assert drift.filter((F.col("share") < 0) | (F.col("share") > 1) | (F.col("prev_share") > 1)).count() == 0
+    assert drift.select("hour_start").distinct().count() <= max(hours - 1, 0)
