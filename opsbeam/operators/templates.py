@@ -37,7 +37,14 @@ def _similarity(template: list, tokens: list) -> float:
 
 def _mine_bucket(threshold: float):
     def step(key, state, rows: pd.DataFrame):
-        templates = state if state is not None else []  # [template_id, tokens, count]
+        # State: the bucket's templates ([template_id, tokens, count]), the
+        # previous line's tokens and the index of the template it joined.
+        if state is None:
+            templates, last_tokens, last_index = [], None, -1
+        elif isinstance(state, list):
+            templates, last_tokens, last_index = state, None, -1
+        else:
+            templates, last_tokens, last_index = state
         seqs = rows["seq"].to_numpy(dtype=np.int64)
         out_id = np.empty(len(rows), dtype=np.int64)
         out_text = []
@@ -45,19 +52,28 @@ def _mine_bucket(threshold: float):
         out_new = np.zeros(len(rows), dtype=bool)
         for i, toks in enumerate(rows["tokens"]):
             tokens = list(toks) if toks is not None else []
-            best, best_sim = None, -1.0
-            for tpl in templates:
-                sim = _similarity(tpl[1], tokens)
-                if sim > best_sim:
-                    best, best_sim = tpl, sim
-            if best is not None and best_sim >= threshold and best_sim > 0:
-                best[1] = [t if t == x else WILDCARD for t, x in zip(best[1], tokens)]
-                best[2] += 1
-                chosen = best
+            if tokens == last_tokens:
+                # A repeat of the previous line: the template it joined now
+                # covers it exactly and every earlier template scored lower,
+                # so it is chosen again and its tokens stay as they are.
+                chosen = templates[last_index]
+                chosen[2] += 1
             else:
-                chosen = [int(seqs[i]), tokens, 1]
-                templates.append(chosen)
-                out_new[i] = True
+                best, best_index, best_sim = None, -1, -1.0
+                for j, tpl in enumerate(templates):
+                    sim = _similarity(tpl[1], tokens)
+                    if sim > best_sim:
+                        best, best_index, best_sim = tpl, j, sim
+                if best is not None and best_sim >= threshold and best_sim > 0:
+                    best[1] = [t if t == x else WILDCARD for t, x in zip(best[1], tokens)]
+                    best[2] += 1
+                    chosen, last_index = best, best_index
+                else:
+                    chosen = [int(seqs[i]), tokens, 1]
+                    templates.append(chosen)
+                    last_index = len(templates) - 1
+                    out_new[i] = True
+                last_tokens = tokens
             out_id[i] = chosen[0]
             out_text.append(" ".join(chosen[1]))
             out_count[i] = chosen[2]
@@ -65,7 +81,7 @@ def _mine_bucket(threshold: float):
             "seq": seqs, "entity": rows["entity"].to_numpy(), "ts_us": rows["ts_us"].to_numpy(dtype=np.int64),
             "template_id": out_id, "template": out_text, "occurrence_count": out_count,
             "is_new_template": out_new, "severity": rows["severity"].to_numpy()})
-        return templates, out
+        return (templates, last_tokens, last_index), out
     return step
 
 

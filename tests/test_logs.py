@@ -94,6 +94,23 @@ def test_mine_templates_matches_sequential_miner(spark, request, which):
     assert got == want
 
 
+def test_repeated_lines_match_sequential_miner(spark):
+    from opsbeam.operators import templates
+    t0 = dt.datetime(2026, 3, 2, 10)
+    # Made-up lines of one bucket: runs of repeats after a new template, after
+    # a generalisation, across ties and split over many small batches.
+    texts = ["go a b c", "go x y z", "go x y z", "go a y z", "go a y z", "go a b z", "go a b z", "go a b z",
+             "go q r s", "go a b c", "go a b c", "go x y z", "go", "go", "stop", "stop", "go q r s"]
+    rows = [(i + 1, "svc", "job", text, t0 + dt.timedelta(seconds=i // 2), t0) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "seq long, entity string, job string, message string, ts timestamp, "
+                                     "received_at timestamp").repartition(3)
+    lines = [(seq, ts, text.split(" ")) for seq, _, _, text, ts, _ in rows]
+    want = _brute_templates(lines)
+    got = {r.seq: (r.template_id, r.template, r.occurrence_count, r.is_new_template)
+           for r in templates.mine_templates(df).collect()}
+    assert got == want
+
+
 def test_template_catalog_counts(spark, small_dir):
     mined = logs.mine_templates(spark, small_dir)
     cat = logs.template_catalog(spark, small_dir)
