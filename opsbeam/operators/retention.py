@@ -92,6 +92,31 @@ def reconcile_archive(files: DataFrame) -> DataFrame:
             .unionByName(remote.join(local, keys, "left_anti").withColumn("side", F.lit("remote_only"))))
 
 
+def reconcile_tables(primary: DataFrame, replica: DataFrame) -> DataFrame:
+    """Rows held a different number of times by a primary table and its replica.
+
+    Both tables must have the same columns. Each side's copies of every
+    distinct row (NULLs equal, as in ``exceptAll``) are counted in one
+    aggregate keyed by all columns; it combines map-side, so a row repeated
+    millions of times is one partial count per task, not a hot group. Rows
+    held equally often on both sides are left out. ``side`` names the
+    difference: ``primary_only``, ``replica_only``, or ``fewer_on_replica`` /
+    ``more_on_replica`` when both hold the row.
+    """
+    cols = primary.columns
+    if sorted(cols) != sorted(replica.columns):
+        raise ValueError("primary and replica must have the same columns")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    tagged = primary.select(*cols, one.alias("_primary"), zero.alias("_replica")).unionByName(
+        replica.select(*cols, zero.alias("_primary"), one.alias("_replica")))
+    counts = tagged.groupBy(*cols).agg(F.sum("_primary").alias("primary_copies"),
+                                       F.sum("_replica").alias("replica_copies"))
+    p, r = F.col("primary_copies"), F.col("replica_copies")
+    side = (F.when(r == 0, F.lit("primary_only")).when(p == 0, F.lit("replica_only"))
+            .when(p > r, F.lit("fewer_on_replica")).otherwise(F.lit("more_on_replica")))
+    return counts.filter(p != r).withColumn("side", side)
+
+
 def merge_topology(stored: DataFrame | None, posted: DataFrame) -> DataFrame:
     """The stored edge set grown by the posted edges, with the first time each pair was added."""
     new = posted.select("upstream", "downstream", F.col("added_at").alias("first_added_at"))

@@ -37,3 +37,28 @@ def test_merge_is_idempotent(spark, small_dir):
     once = ops.merge_topology(None, posted)
     twice = ops.merge_topology(once, posted.sample(0.5, seed=3))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_reconcile_tables_matches_counts(spark):
+    from collections import Counter
+
+    from opsbeam.operators.retention import reconcile_tables
+    # Made-up rows: a row missing on the replica, one only there, a repeated
+    # row held fewer and more times, NULLs that must compare equal.
+    primary = [(1, "a", 1.5), (1, "a", 1.5), (2, None, None), (3, "c", 0.0), (4, "d", 2.0), (5, None, 7.0)]
+    replica = [(1, "a", 1.5), (2, None, None), (2, None, None), (3, "c", 0.0), (6, "f", 1.0), (5, None, 7.0)]
+    schema = "id long, name string, v double"
+    got = {(r.id, r.name, r.v): (r.primary_copies, r.replica_copies, r.side)
+           for r in reconcile_tables(spark.createDataFrame(primary, schema),
+                                     spark.createDataFrame(replica, schema)).collect()}
+    p, r = Counter(primary), Counter(replica)
+    want = {}
+    for row in set(p) | set(r):
+        if p[row] != r[row]:
+            side = ("primary_only" if r[row] == 0 else "replica_only" if p[row] == 0
+                    else "fewer_on_replica" if p[row] > r[row] else "more_on_replica")
+            want[row] = (p[row], r[row], side)
+    assert got == want
+    assert {v[2] for v in got.values()} == {"primary_only", "replica_only", "fewer_on_replica", "more_on_replica"}
+    same = spark.createDataFrame(primary, schema)
+    assert reconcile_tables(same, same).count() == 0
