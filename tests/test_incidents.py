@@ -124,9 +124,11 @@ def test_recovery_times_match_brute_force(spark):
     assert got[("db", dt.date(2026, 3, 2))][3] == 1
 
 
-def test_incident_mttr_covers_every_incident(spark, small_dir):
-    st = plans.incident_state(spark, small_dir)
-    report = plans.incident_mttr(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_incident_mttr_covers_every_incident(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    st = plans.incident_state(spark, data_dir)
+    report = plans.incident_mttr(spark, data_dir)
     assert report.agg(F.sum("incidents")).first()[0] == st.summary().count() > 0
     assert report.filter(F.col("incidents_with_action") > F.col("incidents")).count() == 0
     assert report.filter((F.col("mean_active_s") < 0) | (F.col("mean_to_action_s") < 0)).count() == 0

@@ -170,9 +170,11 @@ def test_template_drift_matches_brute_force(spark):
     assert all(k[1] != h + dt.timedelta(hours=4) for k in got)
 
 
-def test_template_drift_shares_are_whole(spark, small_dir):
-    mined = logs.mine_templates(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_template_drift_shares_are_whole(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    mined = logs.mine_templates(spark, data_dir)
     hours = mined.select(F.date_trunc("hour", "ts").alias("h")).distinct().count()
-    drift = logs.template_drift(spark, small_dir)
+    drift = logs.template_drift(spark, data_dir)
     assert drift.filter((F.col("share") < 0) | (F.col("share") > 1) | (F.col("prev_share") > 1)).count() == 0
     assert drift.select("hour_start").distinct().count() <= max(hours - 1, 0)
