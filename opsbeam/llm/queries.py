@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from opsbeam.llm.byte_pairs import token_digests
+from opsbeam.llm.quality import judge
+from opsbeam.llm.secrets import secret_report
 from opsbeam.llm.suffix_array import remove_repeated_bytes
 from opsbeam.llm.suffix_tree import remove_repeated_words
 from opsbeam.sources.tables import table_path
@@ -21,3 +26,23 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat 100 bytes or more of earlier text, and what is left."""
     return remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document, and those that its source alone holds."""
+    return secret_report(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs fitted to the labelled ones per language."""
+    return judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")).drop("row_key")
+
+
+def rank_file() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of the bytes they decode to."""
+    return token_digests(_table(spark, data_dir, "documents"), rank_file())
