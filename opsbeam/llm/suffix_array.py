@@ -106,17 +106,22 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, top: int)
 
 
 def _by_doubling(text: np.ndarray) -> np.ndarray:
-    rank, reach = np.unique(text, return_inverse=True)[1].astype(np.int64), 1
+    """Sorts by ever longer prefixes; only suffixes that still tie are sorted again."""
+    order = np.argsort(text, kind="stable")
+    keys, at, items = text[order], np.arange(len(text)), order.copy()
+    rank, tied, reach = np.empty(len(text), np.int64), np.ones(len(text), bool), 1
     while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-reach] = rank[reach:] + 1
-        both = rank * (len(rank) + 1) + after
-        order = np.argsort(both, kind="stable")
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.append(False, np.diff(both[order]) != 0))
-        reach *= 2
-        if rank[order[-1]] == len(rank) - 1 or reach >= len(rank):
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(heads, len(keys)))
+        rank[items] = np.repeat(at[heads], sizes)
+        tied[at] = np.repeat(sizes > 1, sizes)
+        at = at[tied[at]]
+        if not len(at):
             return order
+        keys = rank[order[at]] * len(text) + rank[np.minimum(order[at] + reach, len(text) - 1)]
+        again = np.argsort(keys, kind="stable")
+        order[at] = items = order[at][again]
+        keys, reach = keys[again], 2 * reach
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, gap: int) -> np.ndarray:
