@@ -156,12 +156,12 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, allowed: float = 0.02, e
     counts = (measures.join(known, "doc_id").select("stratum", steps.alias("s"), "quality")
               .groupBy("stratum", "s.rule", "s.step")
               .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
-    counts = counts.join(F.broadcast(counts.agg(F.count_distinct("stratum").alias("strata"))))
+    tests = len(RULES) * max(1, measures.select("stratum").distinct().count())
 
     def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         good, bad = np.zeros(GRID + 1, np.int64), np.zeros(GRID + 1, np.int64)
         good[rows["step"]], bad[rows["step"]] = rows["good"], rows["bad"]
-        cutoff = choose_cutoff(good, bad, allowed / len(RULES), error / len(RULES) / int(rows["strata"].iloc[0]))
+        cutoff = choose_cutoff(good, bad, allowed / len(RULES), error / tests)
         return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [cutoff]})
 
     return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")

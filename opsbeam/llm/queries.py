@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from opsbeam.llm.byte_pairs import token_digests
+from opsbeam.llm.near_copies import group_near_copies
 from opsbeam.llm.quality import judge
 from opsbeam.llm.secrets import secret_report
 from opsbeam.llm.suffix_array import remove_repeated_bytes
@@ -46,3 +47,8 @@ def rank_file() -> str:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, with digests of its ids and of the bytes they decode to."""
     return token_digests(_table(spark, data_dir, "documents"), rank_file())
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one of each to keep."""
+    return group_near_copies(_table(spark, data_dir, "documents"), size=3, percent=85).drop("id")
