@@ -26,9 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     links, state = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        # stored, so that a node with very many links can be split over tasks in the join
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).checkpoint()
         links = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("root"))
+        least = links.groupBy("a").agg(F.min("b").alias("root")).checkpoint()
         tied = links.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b"))))
             .alias("link")).select("link.*")
