@@ -24,7 +24,7 @@ from opsbeam.operators.features import DEFAULT_FEATURES
 from opsbeam.operators.scan import cooldown_step
 from opsbeam.sources.ingest import log_reject_reason, metric_reject_reason
 from opsbeam.sources.tables import SCHEMAS
-from opsbeam.streaming.ordered import EMITTED, HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
+from opsbeam.streaming.ordered import CLOCK, EMITTED, HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
 
 US = 1_000_000
 # Acceptance window of streamed metric and log rows, relative to their ingest time.
@@ -56,11 +56,11 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: i
 def _ingest_accept(raw: DataFrame, reason: Callable[[DataFrame], Column], columns: list[str]) -> dict:
     """Split raw metric or log rows into accepted, late-or-future and invalid streams.
 
-    The watermark follows ingest time; a row is accepted when its event time
-    (after defaulting) lies within [received_at - 6 h, received_at + 5 min].
-    Rows without ``seq`` are heartbeats and only move event time forward.
+    A row is accepted when its event time (after defaulting) lies within
+    [received_at - 6 h, received_at + 5 min]. Rows without ``seq`` are
+    heartbeats: every row with an event time before theirs has been delivered.
     """
-    w = mark_heartbeats(raw, "received_at", f"{ACCEPT_LATE_S} seconds", "seq")
+    w = mark_heartbeats(raw, "received_at", "seq")
     tagged = (w.withColumn("reason", reason(w))
               .withColumn("ts_defaulted", F.col("ts").isNull())
               .withColumn("ts", F.coalesce(F.col("ts"), F.col("received_at"))))
@@ -68,12 +68,11 @@ def _ingest_accept(raw: DataFrame, reason: Callable[[DataFrame], Column], column
     in_bounds = (lag <= ACCEPT_LATE_S * US) & (lag >= -ACCEPT_FUTURE_S * US)
     data = ~F.col(HEARTBEAT)
     return {
-        "accepted": tagged.filter(keep(F.col("reason").isNull() & in_bounds)).select(*columns, "received_at",
-                                                                                       HEARTBEAT),
-        "late": tagged.filter(data & F.col("reason").isNull() & ~in_bounds).drop("reason", HEARTBEAT)
-                      .dropDuplicatesWithinWatermark(["seq"]),
-        "invalid": tagged.filter(data & F.col("reason").isNotNull()).drop(HEARTBEAT)
-                         .dropDuplicatesWithinWatermark(["seq"]),
+        "accepted": tagged.filter(keep(F.col("reason").isNull() & in_bounds)).select(*columns, CLOCK, HEARTBEAT),
+        "late": tagged.filter(data & F.col("reason").isNull() & ~in_bounds).drop("reason", HEARTBEAT, CLOCK)
+                      .dropDuplicates(["seq"]),
+        "invalid": tagged.filter(data & F.col("reason").isNotNull()).drop(HEARTBEAT, CLOCK)
+                         .dropDuplicates(["seq"]),
     }
 
 
@@ -87,7 +86,7 @@ def stream_ewma(raw: DataFrame, progress: bool = False, **params) -> dict[str, D
     parts = _ingest_accept(raw, metric_reject_reason, ["seq", "entity", "metric", "value", "ts"]
                            + (["control"] if "control" in raw.columns else []))
     acc = parts["accepted"]
-    cols = ["seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), "received_at", HEARTBEAT]
+    cols = ["seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), CLOCK, HEARTBEAT]
     if "control" in acc.columns:
         cols.append("control")
     step = metrics._ewma_step(params.get("alpha", 0.1), params.get("warmup", 20), params.get("warn", 3.0),
@@ -105,11 +104,12 @@ def stream_templates(raw: DataFrame, threshold: float = 0.5, progress: bool = Fa
     """Each streamed log line's template as of that line, mined fleet-wide in (ts, seq) order."""
     parts = _ingest_accept(raw, log_reject_reason, ["seq", "entity", "message", "ts"])
     acc = parts.pop("accepted")
-    prepared = acc.select("seq", "entity", F.unix_micros("ts").alias("ts_us"), "received_at", HEARTBEAT,
+    prepared = acc.select("seq", "entity", F.unix_micros("ts").alias("ts_us"), CLOCK, HEARTBEAT,
                           tokenize(mask_variables(F.col("message"))).alias("tokens"),
                           classify_severity(F.col("message")).alias("severity"))
     prepared = prepared.select("*", F.size("tokens").alias("n_tokens"),
-                               F.coalesce(F.get(F.col("tokens"), 0), F.lit("")).alias("first_token"))
+                               F.when(~F.col(HEARTBEAT), F.coalesce(F.get(F.col("tokens"), 0), F.lit("")))
+                               .alias("first_token"))
     mined = ordered_release(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"], "ts_us",
                             templates.TEMPLATE_SCHEMA, batch_step(templates._mine_bucket(threshold)), dedupe="seq",
                             progress=progress)
@@ -132,24 +132,23 @@ def _uptime_step(key, state, rows: pd.DataFrame):
                                "seq": sel["seq"].to_numpy(dtype=np.int64), "event": events})
 
 
-def stream_uptime(raw: DataFrame, lateness: str = "2 hours") -> dict[str, DataFrame]:
+def stream_uptime(raw: DataFrame) -> dict[str, DataFrame]:
     """Down and recovery transitions of streamed health probes.
 
-    Probes may arrive after later-stamped ones, up to ``lateness`` behind the
-    newest probe; within that bound none is dropped and none is reordered.
+    Probes may arrive in any order; each counts once a heartbeat has passed it.
     """
-    w = mark_heartbeats(raw, "ts", lateness, "seq").filter(keep(F.col("reachable").isNotNull()))
-    probes = w.select("server", "seq", "reachable", "ts", F.unix_micros("ts").alias("ts_us"), HEARTBEAT)
+    w = mark_heartbeats(raw, "ts", "seq").filter(keep(F.col("reachable").isNotNull()))
+    probes = w.select("server", "seq", "reachable", CLOCK, F.unix_micros("ts").alias("ts_us"), HEARTBEAT)
     out = ordered_release(probes, ["server"], ["ts_us", "seq"], "ts_us",
                           "server string, ts_us long, seq long, event string", batch_step(_uptime_step), dedupe="seq")
     return {"transitions": out.select("server", F.timestamp_micros("ts_us").alias("ts"), "seq", "event")}
 
 
-def stream_scaling_decisions(raw: DataFrame, cooldown_s: int = 60, lateness: str = "1 hour") -> dict[str, DataFrame]:
+def stream_scaling_decisions(raw: DataFrame, cooldown_s: int = 60) -> dict[str, DataFrame]:
     """Applied scaling changes of streamed autoscaler ticks, honouring the per-queue cooldown."""
-    w = mark_heartbeats(raw, "ts", lateness, "seq")
+    w = mark_heartbeats(raw, "ts", "seq")
     cap = fleet.capacity_columns(w).filter(keep(F.col("direction").isin("up", "down")))
-    rows = cap.select("queue", "seq", "ts", F.unix_micros("ts").alias("ts_us"), HEARTBEAT,
+    rows = cap.select("queue", "seq", CLOCK, F.unix_micros("ts").alias("ts_us"), HEARTBEAT,
                       F.col("current_replicas").alias("from_replicas"), F.col("desired").alias("to_replicas"),
                       "direction", F.lit(cooldown_s * US).alias("cooldown_us"))
     schema = ("queue string, seq long, ts_us long, from_replicas int, to_replicas int, direction string, "
@@ -196,7 +195,7 @@ def stream_log_volume(raw: DataFrame, first_end: dt.datetime, last_end: dt.datet
     acc = parts.pop("accepted")
     noisy = (F.col("job") == logs.APP_JOB) & F.col("message").rlike(logs.NOISY_CONTAINERS)
     shipped = logs.extract_labels(acc.filter(keep((F.col("job") == logs.APP_JOB) & ~noisy)))
-    rows = shipped.select("container", "seq", F.unix_micros("ts").alias("ts_us"), "received_at", HEARTBEAT)
+    rows = shipped.select("container", "seq", F.unix_micros("ts").alias("ts_us"), CLOCK, HEARTBEAT)
     first_us = int(first_end.timestamp() * US)
     last_us = int(last_end.timestamp() * US)
     out = ordered_release(rows, ["container"], ["ts_us", "seq"], "ts_us",
@@ -258,15 +257,15 @@ def _monitor_step(lookback_latency_us: int, lookback_errors_us: int, warn: float
     return step
 
 
-def stream_request_monitors(raw: DataFrame, lateness: str = "24 hours", env: str = "prod", warn: float = 1.0,
+def stream_request_monitors(raw: DataFrame, env: str = "prod", warn: float = 1.0,
                             crit: float = 1.5, error_crit: float = 0.05, renotify_s: int = 1800) -> dict[str, DataFrame]:
     """Latency and error-rate monitor states per service minute, and latency notifications.
 
-    Spans may arrive in any order within ``lateness``; repeated spans count
-    once. A minute is evaluated once the watermark has passed its end.
+    Spans may arrive in any order; repeated spans count once. A minute is
+    evaluated once a heartbeat has passed its end.
     """
-    w = mark_heartbeats(raw, "ts", lateness, "span_id").filter(keep(F.col("env") == env))
-    rows = w.select("service", "span_id", "ts", F.unix_micros("ts").alias("ts_us"), "duration_s", "is_error",
+    w = mark_heartbeats(raw, "ts", "span_id").filter(keep(F.col("env") == env))
+    rows = w.select("service", "span_id", CLOCK, F.unix_micros("ts").alias("ts_us"), "duration_s", "is_error",
                     HEARTBEAT)
     minute = 60 * US
     out = ordered_release(
@@ -357,7 +356,7 @@ def stream_forest(raw: DataFrame, features=DEFAULT_FEATURES, window: int = 200,
     features = list(features)
     parts = _ingest_accept(raw, metric_reject_reason, ["seq", "entity", "metric", "value", "ts"])
     acc = parts.pop("accepted")
-    rows = acc.select("seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), "received_at",
+    rows = acc.select("seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), CLOCK,
                       HEARTBEAT)
     step = _forest_step(features, window, min_fit, retrain, contamination, trees, seed, subsample)
     out = ordered_release(rows, ["entity"], ["ts_us", "seq"], "ts_us", forest.FOREST_SCHEMA, batch_step(step),

@@ -1,18 +1,19 @@
 """Ordered release of streamed rows into a per-key step function.
 
-A watermark does not sort rows. Each key's rows are buffered in the state
-store and released in order once the watermark has passed them, so the step
-function sees exactly the order it would see in batch, and its results are
-final when emitted (never retracted). An event-time timer set to the oldest
-buffered row wakes the key up when the watermark moves past it.
+Each key's rows are buffered in the state store until the input is known to be
+complete up to their time, then released in order, so the step function sees
+exactly the order it would see in batch and its results are final when emitted
+(never retracted).
 
-Rows whose key columns are NULL act as heartbeats: they move event time (and
-so the watermark) forward and are otherwise ignored. A finite test input ends
-with one far-future heartbeat to release everything still buffered.
+Only heartbeats say that the input is complete: rows without an id, whose time
+is the bound below which every row has been delivered. Data rows don't move the
+watermark and carry no event time of their own, so Spark never drops one for
+lateness, whatever the order of files and batches. Send heartbeats as often as
+results are wanted; the buffers hold what came since the last one. A finite
+input ends with one far-future heartbeat to release everything still buffered.
 
-A row counts as late (and is released at once) when its event time is below
-the watermark, as in Spark; a row at exactly the watermark may still be
-preceded by another and waits for the next batch.
+A row at or before the last one released to its key can only be a repeated
+delivery, since the input was complete there, and is not counted again.
 
 With ``progress``, every output row carries ``emitted_us``, the watermark of
 the batch that emitted it, and the heartbeat key emits one row holding only
@@ -38,12 +39,15 @@ from opsbeam.session import ship_package
 STATE_SCHEMA = "blob binary"
 HEARTBEAT = "_heartbeat"
 EMITTED = "emitted_us"
+CLOCK = "complete_until"
 
 
-def mark_heartbeats(stream: DataFrame, event_col: str, delay: str, id_col: str) -> DataFrame:
-    """Watermark ``stream`` on ``event_col`` and flag rows without ``id_col`` as heartbeats."""
+def mark_heartbeats(stream: DataFrame, event_col: str, id_col: str) -> DataFrame:
+    """Flag rows without ``id_col`` as heartbeats and let their time, ``CLOCK``, alone move the watermark."""
     from pyspark.sql import functions as F
-    return stream.withWatermark(event_col, delay).withColumn(HEARTBEAT, F.col(id_col).isNull())
+    beat = F.col(id_col).isNull()
+    return (stream.withColumn(HEARTBEAT, beat).withColumn(CLOCK, F.when(beat, F.col(event_col)))
+            .withWatermark(CLOCK, "0 seconds"))
 
 
 def keep(cond) -> "Column":
@@ -69,9 +73,8 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
     a row can no longer be preceded by a later arrival: it is released once the
     watermark reaches it. ``wake(state)`` may name a further event time (in
     microseconds) at which the step wants to run again without new rows, for
-    example to close a time bucket. With ``dedupe``, rows repeating a value
-    of that column are dropped: against the buffer, and against released rows
-    that a copy could still follow (those not yet behind the watermark).
+    example to close a time bucket. With ``dedupe``, the id column that ends
+    ``order``, repeated deliveries are dropped, before and after their release.
     """
     if isinstance(schema, str):
         from pyspark.sql.types import _parse_datatype_string
@@ -92,7 +95,7 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
             state.setTimeoutTimestamp(wm_ms + 1)
             yield pd.DataFrame({c: [wm_ms * 1000 if c == EMITTED else None] for c in out_columns})
             return
-        buffered, inner, recent = pickle.loads(state.get[0]) if state.exists else (None, None, {})
+        buffered, inner, last = pickle.loads(state.get[0]) if state.exists else (None, None, None)
         frames = [] if buffered is None else [buffered]
         if not state.hasTimedOut:
             for p in pdfs:
@@ -106,19 +109,18 @@ def ordered_release(stream: DataFrame, keys: list[str], order: list[str], releas
             rows = pd.concat(frames, ignore_index=True)
             if dedupe is not None:
                 rows = rows.drop_duplicates(subset=[dedupe], keep="first")
-                if recent:
-                    rows = rows[~rows[dedupe].isin(list(recent))]
+                if last is not None:
+                    first, second = (rows[c] for c in order)
+                    rows = rows[(first > last[0]) | ((first == last[0]) & (second > last[1]))]
             ready_mask = rows[release_col].to_numpy() < wm_us
             ready = rows[ready_mask].sort_values(order, kind="stable").reset_index(drop=True)
             rest = rows[~ready_mask].reset_index(drop=True)
         else:
             ready, rest = pd.DataFrame(), None
         inner, out = step(key, inner, ready, wm_us)
-        if dedupe is not None:
-            if len(ready):
-                recent.update(zip(ready[dedupe].tolist(), ready[release_col].tolist()))
-            recent = {k: v for k, v in recent.items() if v >= wm_us}
-        state.update((pickle.dumps((rest if rest is not None and len(rest) else None, inner, recent)),))
+        if len(ready):
+            last = tuple(ready[order].iloc[-1])
+        state.update((pickle.dumps((rest if rest is not None and len(rest) else None, inner, last)),))
         wakes = []
         if rest is not None and len(rest):
             wakes.append(int(rest[release_col].min() // 1000))

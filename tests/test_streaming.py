@@ -4,6 +4,7 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsbeam.operators import fleet, metrics, templates
 from opsbeam.sources.ingest import valid_log_lines, valid_metric_points
@@ -15,9 +16,9 @@ UTC = dt.timezone.utc
 FAR = dt.datetime(2100, 1, 1, tzinfo=UTC)
 
 
-def _heartbeat(spark, table):
+def _heartbeat(spark, table, time=FAR):
     schema = SCHEMAS[table]
-    row = tuple(FAR if f.name in ("ts", "received_at") else None for f in schema.fields)
+    row = tuple(time if f.name in ("ts", "received_at") else None for f in schema.fields)
     return spark.createDataFrame([row], schema)
 
 
@@ -78,7 +79,7 @@ def test_template_stream_equals_batch(spark, small_dir):
 
 def test_ewma_stream_reset_restarts_warmup(spark):
     base = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    schema = SCHEMAS["metric_points"].add("control", "string")
+    schema = StructType([*SCHEMAS["metric_points"].fields, StructField("control", StringType())])
     rows = []
     # Made-up series: 20 steady points, a reset, 20 new-level points, then a jump.
     for i in range(20):
@@ -146,3 +147,57 @@ def test_forest_stream_equals_batch_over_restart(spark, odd_dir):
     want = forest.forest_anomalies(vectors, min_fit=10, retrain=7, window=25)
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+BASE = dt.datetime(2026, 3, 2, tzinfo=UTC)
+
+
+def _run(spark, table, build, *parts):
+    """Made-up rows as files in the order given, the stream stopped and resumed after each."""
+    root = tempfile.mkdtemp(prefix="opsbeam-late-")
+    for part in parts:
+        part = part if hasattr(part, "coalesce") else spark.createDataFrame(part, SCHEMAS[table])
+        _append([part], root + "/inbox")
+        paths = jobs.run_streams(build(jobs.read_stream(spark, root + "/inbox", table)), root + "/out", root + "/ck")
+    return {k: spark.read.schema(build(jobs.read_stream(spark, root + "/inbox", table))[k].schema).parquet(v)
+            for k, v in paths.items()}
+
+
+def test_probe_hours_late_counts(spark):
+    def probe(seq, hours, up):
+        return ("db", BASE + dt.timedelta(hours=hours), seq, up, None, None, None)
+    parts = [[probe(1, 0, True)], [probe(2, 5, True)], [probe(3, 1.5, False)]]
+    out = _run(spark, "db_checks", jobs.stream_uptime, *parts, _heartbeat(spark, "db_checks"))["transitions"]
+    assert sorted((r.seq, r.event) for r in out.collect()) == [(2, "recovered"), (3, "down")]
+
+
+def _points(times, value=lambda i: 10.0 + i % 2):
+    return [(i, "svc", "m", value(i), BASE + dt.timedelta(minutes=i), BASE + dt.timedelta(minutes=i)) for i in times]
+
+
+def test_newest_file_first_gives_the_same(spark):
+    value = lambda i: 500.0 if i in (50, 900) else 10.0 + i % 2
+    late = [(2000, "svc", "m", 1.0, BASE, BASE + dt.timedelta(hours=9))]
+    old, new = _points(range(500), value) + late, _points(range(500, 1000), value)
+    out = _run(spark, "metric_points", jobs.stream_ewma, new, old, _heartbeat(spark, "metric_points"))
+    want = metrics.ewma_anomalies(valid_metric_points(spark.createDataFrame(old[:-1] + new, SCHEMAS["metric_points"])))
+    assert spark_rows(out["anomalies"]) == spark_rows(want)
+    assert {50, 900} <= {r.seq for r in out["anomalies"].collect()}
+    assert [r.seq for r in out["late"].collect()] == [2000]
+
+
+def test_point_delivered_again_after_release_counts_once(spark):
+    value = lambda i: 500.0 if i in (40, 90) else 10.0 + i % 2
+    points = _points(range(100), value)
+    middle = _heartbeat(spark, "metric_points", BASE + dt.timedelta(minutes=50))
+    out = _run(spark, "metric_points", jobs.stream_ewma, points[:60], middle, points[35:45] + points[60:],
+               _heartbeat(spark, "metric_points"))["anomalies"]
+    want = metrics.ewma_anomalies(valid_metric_points(spark.createDataFrame(points, SCHEMAS["metric_points"])))
+    assert spark_rows(out) == spark_rows(want)
+
+
+def test_quiet_logs_send_progress(spark):
+    """Without it, incidents that only metrics feed would wait for the next log line."""
+    build = lambda s: {"templates": jobs.stream_templates(s, progress=True)["templates"]}
+    out = _run(spark, "log_lines", build, _heartbeat(spark, "log_lines", BASE))["templates"]
+    assert {(r.seq, r.emitted_us) for r in out.collect()} >= {(None, int(BASE.timestamp() * 1e6))}
