@@ -36,29 +36,41 @@ def align_features(points: DataFrame, features=DEFAULT_FEATURES) -> DataFrame:
         "seq", "entity", "ts", F.array(*[F.col(f"f{i}") for i in range(len(features))]).alias("features"))
 
 
-def feature_attribution(vectors: DataFrame, features=DEFAULT_FEATURES, window: int = 200, k: int = 3) -> DataFrame:
+def feature_attribution(vectors: DataFrame, features=DEFAULT_FEATURES, window: int = 200, k: int = 3,
+                        block: int = 10_000) -> DataFrame:
     """Top ``k`` features by |x - window mean| / window population σ (0 replaced by 1e-9).
 
     The window is the entity's last ``window`` vectors ending with this one;
-    ties keep feature order.
+    ties keep feature order. An entity's vectors are split into blocks of
+    ``block``, each with the ``window - 1`` vectors before it, so a busy
+    entity is many tasks.
     """
     features = list(features)
-    w = Window.partitionBy("entity").orderBy("ts", "seq").rowsBetween(-(window - 1), 0)
+    block = max(block, window)
+    staged = chunked.with_chunk(vectors.select("seq", "entity", "ts", "features"), F.unix_micros("ts"))
+    numbered = chunked.row_numbers(staged, ["entity"], ["ts", "seq"], "n").withColumn("n", F.col("n") - 1)
+    own = F.floor(F.col("n") / block)
+    tail = F.col("n") % block > block - window
+    placed = numbered.withColumn("own", own).withColumn(
+        "block", F.explode(F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))))
+    w = Window.partitionBy("entity", "block").orderBy("n").rowsBetween(-(window - 1), 0)
     x = [F.col("features")[i] for i in range(len(features))]
-    stats = vectors.select(
-        "seq", "entity", "ts", "features", F.count(F.lit(1)).over(w).alias("window_size"),
+    stats = placed.select(
+        "seq", "entity", "ts", "features", "own", "block", F.least(F.col("n") + 1, F.lit(window)).alias("window_size"),
         *[F.avg(x[i]).over(w).alias(f"m{i}") for i in range(len(features))],
-        *[F.stddev_pop(x[i]).over(w).alias(f"s{i}") for i in range(len(features))])
+        *[F.stddev_pop(x[i]).over(w).alias(f"s{i}") for i in range(len(features))],
+        # a mean of equal values can differ from them in the last bit, which a tiny σ would magnify
+        *[(F.min(x[i]).over(w) == F.max(x[i]).over(w)).alias(f"c{i}") for i in range(len(features))])
     devs = []
     for i, name in enumerate(features):
         sd = F.when(F.col(f"s{i}") == 0, F.lit(MIN_SD)).otherwise(F.col(f"s{i}"))
-        dev = F.abs(F.col("features")[i] - F.col(f"m{i}")) / sd
+        dev = F.when(F.col(f"c{i}"), F.lit(0.0)).otherwise(F.abs(F.col("features")[i] - F.col(f"m{i}")) / sd)
         devs.append(F.struct((-dev).alias("neg"), F.lit(i).alias("idx"), F.lit(name).alias("feature"),
                              dev.alias("deviation")))
     ranked = F.slice(F.array_sort(F.array(*devs)), 1, k)
     top = F.transform(ranked, lambda s: F.struct(s["feature"].alias("feature"), s["deviation"].alias("deviation")))
-    return stats.select("seq", "entity", "ts", F.col("window_size").cast("long").alias("window_size"),
-                        top.alias("top_features"))
+    return stats.filter(F.col("own") == F.col("block")).select(
+        "seq", "entity", "ts", F.col("window_size").cast("long").alias("window_size"), top.alias("top_features"))
 
 
 # DuckDB statement for feature alignment over the raw metric_points view.

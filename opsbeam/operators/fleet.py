@@ -39,29 +39,27 @@ def active_query_counts(processes: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(_is_active(F.col("command")), F.lit(False))).alias("active")))
 
 
-def _session_listing(sessions: DataFrame, cond: Column, text_len: int, with_state: bool) -> DataFrame:
+def _session_listing(processes: DataFrame, cond: Column, text_len: int, with_state: bool) -> DataFrame:
     cols = [F.col("server"), F.col("snapshot_ts"), F.col("id"),
             F.concat(F.col("db_user"), F.lit("@"), F.col("host")).alias("user_host"), F.col("time_s")]
     if with_state:
         cols.append(F.col("state"))
     cols.append(F.coalesce(F.substring(F.col("info"), 1, text_len), F.lit(NULL_QUERY_TEXT)).alias("query"))
-    return (sessions.filter(cond).select(*cols)
+    return (distinct_sessions(processes.filter(cond)).select(*cols)
             .orderBy("server", "snapshot_ts", F.desc("time_s"), "id"))
 
 
 def slow_queries(processes: DataFrame, threshold_s: int = 60) -> DataFrame:
     """Active sessions running at least ``threshold_s`` that are not lock-waiting."""
-    s = distinct_sessions(processes)
     cond = (_is_active(F.col("command")) & (F.col("time_s") >= threshold_s)
             & F.col("state").isNotNull() & ~_in_lock_state(F.col("state")))
-    return _session_listing(s, cond, 30, True)
+    return _session_listing(processes, cond, 30, True)
 
 
 def locked_queries(processes: DataFrame) -> DataFrame:
     """Active sessions in a lock state, at any age."""
-    s = distinct_sessions(processes)
     cond = _is_active(F.col("command")) & F.col("state").isNotNull() & _in_lock_state(F.col("state"))
-    return _session_listing(s, cond, 40, False)
+    return _session_listing(processes, cond, 40, False)
 
 
 def lock_chains(lock_waits: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def related_pairs(edges: DataFrame, max_hops: int = 2, upstream: DataFrame | Non
     return up.union(up.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def weak_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def weak_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest name of the node's weakly connected component.
 
     Minimum-label propagation: each round every node takes the smallest label
@@ -71,7 +71,8 @@ def weak_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     e = distinct_edges(edges).filter(F.col("src") != F.col("dst"))
     und = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().cache()
     labels = graph_nodes(edges).select("node", F.col("node").alias("label"))
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         offers = (und.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         hop = labels.join(offers, "node", "left").select(
@@ -84,8 +85,6 @@ def weak_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
         updated = updated.checkpoint()
         changed = updated.filter(F.col("changed")).count()
         labels = updated.select("node", "label")
-        if changed == 0:
-            break
     und.unpersist()
     return labels.withColumnRenamed("label", "component")
 

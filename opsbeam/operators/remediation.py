@@ -1,10 +1,8 @@
 """Remediation planning: rules matched after every signal, cooldowns, action messages.
 
-Rules run against each incident as it stood after each of its signals. The
-rule book is configuration of bounded size, so each rule becomes a set of
-column expressions: a case-insensitive substring hit per signal, carried as a
-running "seen so far" flag per incident instead of carrying every description
-on every row. The first rule by priority wins. Cooldowns are a per-key
+Rules run against each incident as it stood after each of its signals. A rule's
+text counts from the first signal of the incident that holds it, which is kept
+instead of every description. The first rule by priority wins. Cooldowns are a per-key
 recurrence and run as an ordered scan. Plans are data: no action is executed.
 """
 
@@ -12,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsbeam.operators.scan import cooldown_filter
 
 DEFAULT_COOLDOWN_S = 600
-MAX_RULES = 1000
 DRY_RUN_PREFIX = "[DRY RUN] would "
 
 ActionBuilder = Callable[[Column, Column], Column]
@@ -55,61 +52,61 @@ def register_action(name: str, builder: ActionBuilder) -> None:
     ACTIONS[name] = builder
 
 
-def _map_literal(params: dict | None) -> Column:
-    items = sorted((params or {}).items())
-    if not items:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in items for x in kv])
+def _text(column: str) -> Column:
+    return F.lower(F.coalesce(F.col(column), F.lit("")))
 
 
-def rule_book_column(rules: DataFrame, timeline: DataFrame) -> Column | None:
-    """The first rule by priority that a timeline row satisfies, as a struct column (NULL for none).
+def with_first_rule(timeline: DataFrame, rules: DataFrame) -> DataFrame:
+    """``timeline`` with the first rule by priority that each row satisfies as the struct ``rule``, or NULL.
 
-    The rule book is configuration: it is read once, and refused above
-    ``MAX_RULES`` rules.
+    The whole book is one row beside the timeline, and each row looks for its
+    first fitting rule in it. ``timeline`` has ``seen_terms``, the lower-cased
+    rule texts found so far in the incident's descriptions.
     """
-    n_rules = rules.count()
-    if n_rules > MAX_RULES:
-        raise ValueError(f"rule book has {n_rules} rules; at most {MAX_RULES} are supported")
-    book = rules.orderBy("priority", "name").collect()
-    w = Window.partitionBy("incident_id").orderBy("ts_us", "seq", "kind_rank", "kind") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    text = F.lower(F.col("description"))
-    chosen = None
-    for r in book:
-        cond = F.lit(True)
-        if r["severities"]:
-            cond = cond & F.col("severity").isin(list(r["severities"]))
-        if r["entity_prefix"]:
-            cond = cond & F.col("probable_root_cause").startswith(r["entity_prefix"])
-        if r["description_contains"] and "seen_terms" in timeline.columns:
-            cond = cond & F.array_contains(F.col("seen_terms"), r["description_contains"].lower())
-        elif r["description_contains"]:
-            hit = F.coalesce(text.contains(r["description_contains"].lower()), F.lit(False))
-            cond = cond & F.max(hit).over(w)
-        cooldown = r["cooldown_s"] if r["cooldown_s"] is not None else DEFAULT_COOLDOWN_S
-        value = F.struct(F.lit(r["name"]).alias("rule_name"), F.lit(r["action"]).alias("action"),
-                         F.lit(cooldown).cast("int").alias("cooldown_s"), _map_literal(r["params"]).alias("params"))
-        chosen = F.when(cond, value) if chosen is None else chosen.when(cond, value)
-    return chosen
+    book = rules.select(F.struct(
+        "priority", "name", "action", F.coalesce("cooldown_s", F.lit(DEFAULT_COOLDOWN_S)).alias("cooldown_s"),
+        F.coalesce("severities", F.array().cast("array<string>")).alias("severities"),
+        F.coalesce("entity_prefix", F.lit("")).alias("prefix"), _text("description_contains").alias("term"),
+        F.sort_array(F.map_entries(F.coalesce("params", F.create_map().cast("map<string,string>")))).alias("params"))
+        .alias("r")).agg(F.sort_array(F.collect_list("r")).alias("rule_book"))
+
+    def fits(r: Column) -> Column:
+        return (((F.size(r["severities"]) == 0) | F.array_contains(r["severities"], F.col("severity")))
+                & ((r["prefix"] == "") | F.startswith("probable_root_cause", r["prefix"]))
+                & ((r["term"] == "") | F.array_contains("seen_terms", r["term"])))
+
+    first = F.get(F.filter("rule_book", fits), F.lit(0))
+    chosen = F.when(first.isNotNull(), F.struct(
+        first["name"].alias("rule_name"), first["action"].alias("action"),
+        first["cooldown_s"].cast("int").alias("cooldown_s"), F.map_from_entries(first["params"]).alias("params")))
+    return timeline.join(F.broadcast(book)).withColumn("rule", chosen).drop("rule_book")
+
+
+def _with_seen_terms(timeline: DataFrame, rules: DataFrame) -> DataFrame:
+    """``timeline`` with the rule texts found in its incident's descriptions up to each row.
+
+    Only the first row of each text per incident is kept, not every description.
+    """
+    at = F.struct("ts_us", "seq", "kind_rank", "kind")
+    terms = rules.select(_text("description_contains").alias("term")).filter("term <> ''").agg(
+        F.collect_set("term").alias("terms"))
+    found = (timeline.select("incident_id", at.alias("at"), F.lower("description").alias("text"))
+             .join(F.broadcast(terms))
+             .select("incident_id", "at", F.explode(F.filter("terms", lambda t: F.contains(F.col("text"), t))).alias("term"))
+             .groupBy("incident_id", "term").agg(F.min("at").alias("at"))
+             .groupBy("incident_id").agg(F.collect_list(F.struct("term", "at")).alias("found")))
+    seen = F.transform(F.filter("found", lambda x: x["at"] <= at), lambda x: x["term"])
+    return timeline.join(found, "incident_id", "left").withColumn(
+        "seen_terms", F.coalesce(seen, F.array().cast("array<string>"))).drop("found")
 
 
 def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
     """The first rule (by priority) that each timeline row satisfies.
 
     ``timeline`` carries incident_id, the signal order columns, the signal's
-    description and the incident state after the signal. When it also has
-    ``seen_terms`` (the lower-cased rule texts found so far in the incident's
-    descriptions, as a stream keeps them) that column replaces the running
-    window, which a stream cannot evaluate.
+    description and the incident state after the signal.
     """
-    chosen = rule_book_column(rules, timeline)
-    if chosen is None:
-        return timeline.limit(0).select(
-            "incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "ts_us", "kind_rank",
-            F.lit(None).cast("string").alias("rule_name"), F.lit(None).cast("string").alias("action"),
-            F.lit(None).cast("int").alias("cooldown_s"), F.lit(None).cast("map<string,string>").alias("params"))
-    matched = timeline.withColumn("rule", chosen).filter(F.col("rule").isNotNull())
+    matched = with_first_rule(_with_seen_terms(timeline, rules), rules).filter(F.col("rule").isNotNull())
     return matched.select("incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "ts_us",
                           "kind_rank", "rule.rule_name", "rule.action", "rule.cooldown_s", "rule.params")
 

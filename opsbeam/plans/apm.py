@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsbeam.operators import monitors
-from opsbeam.session import work_dir
+from opsbeam.session import checkpoint_dir, work_dir
 from opsbeam.sources.store import write_version
 from opsbeam.sources.tables import read_table
 
@@ -14,6 +15,11 @@ def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "spans")
 
 
+def _monitored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of the monitored environment, filtered before repeated deliveries are removed."""
+    return _spans(spark, data_dir).filter(F.col("env") == monitors.PROD)
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.latency_percentiles(_spans(spark, data_dir))
 
@@ -31,15 +37,15 @@ def service_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.latency_monitor(monitors.latency_percentiles(_spans(spark, data_dir)))
+    return monitors.latency_monitor(monitors.latency_percentiles(_monitored(spark, data_dir)))
 
 
 def error_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.error_rate_monitor(monitors.request_counts(_spans(spark, data_dir)))
+    return monitors.error_rate_monitor(monitors.request_counts(_monitored(spark, data_dir)))
 
 
 def throughput_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.throughput_monitor(monitors.request_counts(_spans(spark, data_dir)))
+    return monitors.throughput_monitor(monitors.request_counts(_monitored(spark, data_dir)))
 
 
 def monitor_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +55,11 @@ def monitor_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def apm_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The request-monitor job: writes monitor states and latency notifications, returns the states."""
     out_dir = out_dir or work_dir(spark, "apm_monitors")
-    spans = _spans(spark, data_dir)
-    counts = monitors.request_counts(spans)
-    latency = monitors.latency_monitor(monitors.latency_percentiles(spans))
+    checkpoint_dir(spark)
+    spans = _monitored(spark, data_dir)
+    # a few rows per service and minute, read by several monitors
+    counts = monitors.request_counts(spans).checkpoint()
+    latency = monitors.latency_monitor(monitors.latency_percentiles(spans)).checkpoint()
     states = write_version(monitors.monitor_states(latency, monitors.error_rate_monitor(counts),
                                                    monitors.throughput_monitor(counts)), out_dir, "monitor_states")
     write_version(monitors.monitor_notifications(latency), out_dir, "monitor_notifications")

@@ -16,6 +16,11 @@ METRIC_COLUMNS = ["seq", "entity", "metric", "value", "ts", "ts_defaulted"]
 LOG_COLUMNS = ["seq", "entity", "job", "message", "ts", "ts_defaulted"]
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """One row per ``seq``. Repeated deliveries are identical, so filter and project before."""
+    return rows.dropDuplicates(["seq"])
+
+
 def _finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
@@ -31,13 +36,16 @@ def log_reject_reason(df: DataFrame) -> Column:
             .when(F.col("message").isNull(), F.lit("message")))
 
 
+def _deliveries(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    return (tagged.filter(F.col("reason").isNull())
+            .withColumn("ts_defaulted", F.col("ts").isNull())
+            .withColumn("ts", F.coalesce(F.col("ts"), F.col("received_at")))
+            .select(*columns))
+
+
 def _split(raw: DataFrame, reason: Column, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     tagged = raw.withColumn("reason", reason)
-    valid = (tagged.filter(F.col("reason").isNull())
-             .withColumn("ts_defaulted", F.col("ts").isNull())
-             .withColumn("ts", F.coalesce(F.col("ts"), F.col("received_at")))
-             .select(*columns)
-             .dropDuplicates(["seq"]))
+    valid = once(_deliveries(tagged, columns))
     rejects = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
     return valid, rejects
 
@@ -52,6 +60,11 @@ def validate_log_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(raw, log_reject_reason(raw), LOG_COLUMNS)
 
 
+def delivered_log_lines(raw: DataFrame) -> DataFrame:
+    """Valid log lines with repeated deliveries, for jobs that narrow them down first (see ``once``)."""
+    return _deliveries(raw.withColumn("reason", log_reject_reason(raw)), LOG_COLUMNS)
+
+
 def valid_metric_points(raw: DataFrame) -> DataFrame:
     return validate_metric_points(raw)[0]
 

@@ -255,10 +255,7 @@ def stream_cooldown(spark: SparkSession, log_path: str, rules: DataFrame, dry_ru
     timeline = log.select(
         "incident_id", "kind", "seq", "ts_us", "kind_rank", "description", "severity", "probable_root_cause",
         "seen_terms", F.timestamp_micros("last_seen_us").alias("last_seen_at"), HEARTBEAT, "emitted_at")
-    book = remediation.rule_book_column(rules, timeline)
-    if book is None:
-        book = F.lit(None).cast("struct<rule_name:string,action:string,cooldown_s:int,params:map<string,string>>")
-    cand = timeline.withColumn("rule", book).filter(keep(F.col("rule").isNotNull()))
+    cand = remediation.with_first_rule(timeline, rules).filter(keep(F.col("rule").isNotNull()))
     rows = cand.select(
         F.when(~F.col(HEARTBEAT), F.col("rule.rule_name")).alias("rule_name"),
         F.when(~F.col(HEARTBEAT), F.col("probable_root_cause")).alias("probable_root_cause"),

@@ -43,14 +43,10 @@ def test_align_and_attribution_match_brute_force(spark, request, which):
         win = np.array(h[-200:])
         mean, sd = win.mean(axis=0), win.std(axis=0)
         sd[sd == 0] = 1e-9
-        dev = np.abs(np.array(r.features) - mean) / sd
+        dev = np.where(np.ptp(win, axis=0) == 0, 0, np.abs(np.array(r.features) - mean) / sd)
         order = sorted(range(3), key=lambda i: (-dev[i], i))
         a = attr[r.seq]
         assert a.window_size == len(win)
-        # Windows of near-identical vectors have a spread at rounding level, where one-pass
-        # and two-pass formulas legitimately disagree; compare the well-conditioned ones.
-        if np.any(win.std(axis=0) < 1e-9 * (1 + np.abs(mean))):
-            continue
         assert [t.feature for t in a.top_features] == [FEATS[i] for i in order]
         assert np.allclose([t.deviation for t in a.top_features], [dev[i] for i in order], rtol=1e-6, atol=1e-6)
 
