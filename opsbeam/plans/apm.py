@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsbeam.operators import monitors
+from opsbeam.operators import monitors, traces
 from opsbeam.session import checkpoint_dir, work_dir
 from opsbeam.sources.store import write_version
 from opsbeam.sources.tables import read_table
@@ -64,3 +64,11 @@ def apm_monitors(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                                                    monitors.throughput_monitor(counts)), out_dir, "monitor_states")
     write_version(monitors.monitor_notifications(latency), out_dir, "monitor_notifications")
     return states
+
+
+def check_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traces.check_topology(read_table(spark, data_dir, "service_edges"), _spans(spark, data_dir))
+
+
+def request_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traces.request_bottlenecks(_spans(spark, data_dir))

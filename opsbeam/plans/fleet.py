@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsbeam.operators import fleet
+from opsbeam.operators import failover, fleet
 from opsbeam.session import work_dir
 from opsbeam.sources.store import write_version
 from opsbeam.sources.tables import read_table
@@ -61,3 +61,33 @@ def required_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.scaling_decisions(fleet.required_capacity(read_table(spark, data_dir, "scaling_ticks")))
+
+
+def scaling_rollouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the pods followed each applied scaling change. Failed rollouts are written as alerts."""
+    out_dir = out_dir or work_dir(spark, "scaling_rollouts")
+    rollouts = write_version(failover.scaling_rollouts(scaling_decisions(spark, data_dir),
+                                                       read_table(spark, data_dir, "pod_runs")), out_dir, "rollouts")
+    write_version(rollouts.filter("status = 'failed'"), out_dir, "alerts")
+    return rollouts
+
+
+def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failover.head_blockers(read_table(spark, data_dir, "db_lock_waits"),
+                                  read_table(spark, data_dir, "db_transactions"))
+
+
+def failover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failover.failover_report(read_table(spark, data_dir, "db_checks"))
+
+
+def restorable_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failover.restorable_ranges(read_table(spark, data_dir, "archive_files"))
+
+
+def merge_split_brain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the merged payments and a table of conflicting copies, and returns the merged ones."""
+    out_dir = out_dir or work_dir(spark, "merge_split_brain")
+    merged, conflicts = failover.merge_split_brain(read_table(spark, data_dir, "server_payments"))
+    write_version(conflicts, out_dir, "conflicts")
+    return write_version(merged, out_dir, "payments")

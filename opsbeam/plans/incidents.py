@@ -20,7 +20,7 @@ from opsbeam.operators import metrics, remediation, templates
 from opsbeam.operators.graph import upstream_pairs
 from opsbeam.session import checkpoint_dir, work_dir
 from opsbeam.sources.ingest import validate_log_lines, validate_metric_points
-from opsbeam.sources.store import append_new_keys, write_version
+from opsbeam.sources.store import append_new_keys, current_version, next_version, path_exists, read_version, write_version
 from opsbeam.sources.tables import read_table
 
 ROOT_CAUSE_HOPS = 3
@@ -187,7 +187,8 @@ def run_incident_job(spark: SparkSession, raw_points: DataFrame | None, raw_line
     is what makes a resumed run equal one uninterrupted run even when late
     rows land before the stop. The signal table (with incident ids), the
     incident table and the remediation audit table are written as new
-    versions. Returns the stored incident table.
+    versions. Edges and outside signals are stored too and kept in runs that
+    don't pass them. Returns the stored incident table.
     """
     points = lines = None
     if raw_points is not None:
@@ -198,16 +199,47 @@ def run_incident_job(spark: SparkSession, raw_points: DataFrame | None, raw_line
         valid, bad = validate_log_lines(raw_lines)
         append_new_keys(bad, f"{out_dir}/quarantine_logs", ["seq"])
         lines = append_new_keys(valid, f"{out_dir}/logs", ["seq"])
+    spark = edges.sparkSession
+    edges = append_new_keys(edges.filter("upstream is not null and downstream is not null"), f"{out_dir}/edges",
+                            ["upstream", "downstream"])
+    outside = f"{out_dir}/outside_signals"
+    if extra_signals is not None:
+        extra_signals = append_new_keys(extra_signals.select(*inc.SIGNAL_COLUMNS), outside, ["kind", "seq"])
+    elif path_exists(spark, outside):
+        extra_signals = spark.read.parquet(outside)
     signals = detector_signals(points, lines, extra=extra_signals, features=features)
     st = correlate(signals, edges)
-    write_version(st.assigned.select(*inc.SIGNAL_COLUMNS, "incident_id"), out_dir, "signals")
-    records = write_version(st.records(rules), out_dir, "remediations")
+    version = next_version(spark, out_dir, "signals", "remediations", "incidents")
+    write_version(st.assigned.select(*inc.SIGNAL_COLUMNS, "incident_id"), out_dir, "signals", version)
+    records = write_version(st.records(rules), out_dir, "remediations", version)
     planned = records.groupBy("incident_id").agg(F.count(F.lit(1)).alias("actions_planned"))
     incidents = (st.with_status().join(planned, "incident_id", "left")
                  .withColumn("actions_planned", F.coalesce(F.col("actions_planned"), F.lit(0)).cast("long"))
                  .select("incident_id", "status", "severity", "entities", "probable_root_cause", "opened_at",
                          "last_seen_at", "signal_count", "actions_planned"))
-    return write_version(incidents, out_dir, "incidents")
+    return write_version(incidents, out_dir, "incidents", version)
+
+
+def stored_incidents(spark: SparkSession, out_dir: str, status: str | None = None, limit: int = 100) -> DataFrame:
+    """The most recently active incidents that the last finished job run stored."""
+    return inc.list_incidents(read_version(spark, out_dir, "incidents"), status, limit)
+
+
+def fetch_incidents(spark: SparkSession, out_dir: str, ids: DataFrame) -> DataFrame:
+    """Stored incidents by id, with their signals and planned actions nested inside.
+
+    ``ids`` has a column ``incident_id``. One row per distinct id, ``found`` or not; an
+    unknown id has NULL in all other columns. Nothing is detected again.
+    """
+    version = current_version(spark, out_dir, "incidents")
+    ids = ids.select("incident_id").distinct()
+    incidents, signals, records = (read_version(spark, out_dir, name, version).join(ids, "incident_id", "left_semi")
+                                   for name in ("incidents", "signals", "remediations"))
+    signals = (signals.withColumn("ts_us", F.unix_micros("ts")).withColumn("kind_rank", inc.kind_rank(F.col("kind"))))
+    details = inc.incident_details(incidents, signals, records)
+    return ids.join(details.withColumn("found", F.lit(True)), "incident_id", "left").select(
+        "incident_id", F.coalesce("found", F.lit(False)).alias("found"), "status", "severity", "probable_root_cause",
+        "signals", "remediations")
 
 
 def incident_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "opsbeam",
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200, app_name: str = "opsbeam",
                   extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
@@ -37,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in local runs and tests,
-    a fresh folder is made and registered as the checkpoint folder.
+    checkpoint folder). When neither is set, a local session gets a fresh
+    folder; on a cluster, where executors don't share local folders, that is
+    an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="opsbeam-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -53,11 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a job."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "opsbeam", job, uuid.uuid4().hex)
-    return path
+    return f"{checkpoint_dir(spark)}/opsbeam/{job}/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()

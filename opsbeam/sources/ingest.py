@@ -36,7 +36,8 @@ def log_reject_reason(df: DataFrame) -> Column:
             .when(F.col("message").isNull(), F.lit("message")))
 
 
-def _deliveries(tagged: DataFrame, columns: list[str]) -> DataFrame:
+def delivered(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """The typed rows among those with a ``reason`` column, repeated deliveries included."""
     return (tagged.filter(F.col("reason").isNull())
             .withColumn("ts_defaulted", F.col("ts").isNull())
             .withColumn("ts", F.coalesce(F.col("ts"), F.col("received_at")))
@@ -45,7 +46,7 @@ def _deliveries(tagged: DataFrame, columns: list[str]) -> DataFrame:
 
 def _split(raw: DataFrame, reason: Column, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     tagged = raw.withColumn("reason", reason)
-    valid = once(_deliveries(tagged, columns))
+    valid = once(delivered(tagged, columns))
     rejects = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
     return valid, rejects
 
@@ -62,7 +63,7 @@ def validate_log_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def delivered_log_lines(raw: DataFrame) -> DataFrame:
     """Valid log lines with repeated deliveries, for jobs that narrow them down first (see ``once``)."""
-    return _deliveries(raw.withColumn("reason", log_reject_reason(raw)), LOG_COLUMNS)
+    return delivered(raw.withColumn("reason", log_reject_reason(raw)), LOG_COLUMNS)
 
 
 def valid_metric_points(raw: DataFrame) -> DataFrame:

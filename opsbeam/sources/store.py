@@ -2,36 +2,53 @@
 
 Parquet has no row-level update, so every write either adds a new version
 folder (``write_version``) or appends only keys not yet stored
-(``append_new_keys``), which makes retried batches harmless.
+(``append_new_keys``), which makes retried batches harmless. Versions are
+numbered, and the current one is the last that was written to its end. A job
+writes all of its tables under one number and the table that readers start
+from last, so a stopped run leaves the versions before it current.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
+def version_path(root: str, name: str, version: int) -> str:
+    return f"{root}/{name}/v-{version:08d}"
+
+
+def _versions(spark: SparkSession, root: str, name: str, complete: bool) -> list[int]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [x.getPath() for x in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(p.getName()[2:]) for p in found
+                  if p.getName().startswith("v-") and (not complete or path_exists(spark, f"{p}/_SUCCESS")))
+
+
+def next_version(spark: SparkSession, root: str, *names: str) -> int:
+    """A number that no version of these tables has, not even one left by a stopped run."""
+    return 1 + max((v for name in names for v in _versions(spark, root, name, False)), default=0)
+
 
-def version_path(root: str, name: str) -> str:
-    return os.path.join(root, name, f"v-{uuid.uuid4().hex}")
+def current_version(spark: SparkSession, root: str, name: str) -> int:
+    """The number of the last complete version."""
+    found = _versions(spark, root, name, True)
+    if not found:
+        raise ValueError(f"no version of {name} is stored in {root}")
+    return found[-1]
 
 
-def write_version(df: DataFrame, root: str, name: str) -> DataFrame:
+def write_version(df: DataFrame, root: str, name: str, version: int | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return the stored rows."""
-    path = version_path(root, name)
+    spark = df.sparkSession
+    path = version_path(root, name, version or next_version(spark, root, name))
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table at ``path``, or an empty one when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_version(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """The current version of table ``name``, or the one asked for."""
+    return spark.read.parquet(version_path(root, name, version or current_version(spark, root, name)))
 
 
 def append_new_keys(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:

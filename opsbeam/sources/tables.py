@@ -43,6 +43,9 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("updated_at", _TS)),
     "archive_files": _schema(("server", _S), ("location", _S), ("file_name", _S), ("size_bytes", _L),
                              ("modified_at", _TS)),
+    "pod_runs": _schema(("pod_id", _L), ("queue", _S), ("requested_at", _TS), ("ready_at", _TS), ("ended_at", _TS)),
+    "server_payments": _schema(("payment_id", _L), ("server", _S), ("account", _S), ("amount_cents", _L),
+                               ("status", _S), ("updated_at", _TS)),
 }
 
 

@@ -17,12 +17,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opsbeam.functions.text import classify_severity, mask_variables, tokenize
 from opsbeam.operators import fleet, forest, logs, metrics, templates
 from opsbeam.operators.features import DEFAULT_FEATURES
 from opsbeam.operators.scan import cooldown_step
-from opsbeam.sources.ingest import log_reject_reason, metric_reject_reason
+from opsbeam.sources.ingest import (LOG_COLUMNS, METRIC_COLUMNS, delivered, log_reject_reason,
+                                    metric_reject_reason)
 from opsbeam.sources.tables import SCHEMAS
 from opsbeam.streaming.ordered import CLOCK, EMITTED, HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
 
@@ -39,13 +41,17 @@ TEMPLATE_OUTPUT_SCHEMA = ("seq long, entity string, ts timestamp, template_id lo
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", control: bool = False) -> DataFrame:
     """A file stream of one table with its fixed schema, from Parquet files or JSON-lines payloads.
 
+    ``control`` adds the text column of that name, by which metric points can
+    reset their series (see ``stream_ewma``).
+
     JSON fields that fail to parse arrive as NULL, so the acceptance split
     sends such rows to the invalid side table.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+    schema = StructType([*SCHEMAS[table].fields, *[StructField("control", StringType())] * control])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "json":
         return reader.option("mode", "PERMISSIVE").json(path)
     if fmt != "parquet":
@@ -53,6 +59,19 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: i
     return reader.parquet(path)
 
 
+def stream_ingest(raw: DataFrame, table: str) -> dict[str, DataFrame]:
+    """Typed rows and rejected rows of a streamed raw table, each ``seq`` once however late it comes again.
+
+    ``table`` is ``metric_points`` or ``log_lines``. Results equal those of the batch
+    ingest over all rows. The state holds every ``seq``, as any may be delivered again.
+    """
+    reason, columns = {"metric_points": (metric_reject_reason, METRIC_COLUMNS),
+                       "log_lines": (log_reject_reason, LOG_COLUMNS)}[table]
+    tagged = raw.filter(F.col("seq").isNotNull()).withColumn("reason", reason(raw))
+    return {f"{table}_typed": delivered(tagged, columns).dropDuplicates(["seq"]),
+            f"{table}_rejected": tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])}
+
+
 def _ingest_accept(raw: DataFrame, reason: Callable[[DataFrame], Column], columns: list[str]) -> dict:
     """Split raw metric or log rows into accepted, late-or-future and invalid streams.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from opsbeam.operators import fleet, metrics, templates
-from opsbeam.sources.ingest import valid_log_lines, valid_metric_points
+from opsbeam.sources.ingest import valid_log_lines, valid_metric_points, validate_log_lines, validate_metric_points
 from opsbeam.sources.tables import SCHEMAS, read_table
 from opsbeam.streaming import jobs
 from tests.compare import spark_rows
@@ -96,7 +96,7 @@ def test_ewma_stream_reset_restarts_warmup(spark):
     time.sleep(1.1)
     hb = spark.createDataFrame([(None, None, None, None, FAR, FAR, None)], schema)
     hb.coalesce(1).write.mode("append").parquet(root + "/inbox")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root + "/inbox")
+    stream = jobs.read_stream(spark, root + "/inbox", "metric_points", control=True)
     paths = jobs.run_streams(jobs.stream_ewma(stream), root + "/out", root + "/ck")
     flagged = spark.read.parquet(paths["anomalies"]).collect()
     # Without the reset the new level would be flagged; with it only the final jump is.
@@ -201,3 +201,13 @@ def test_quiet_logs_send_progress(spark):
     build = lambda s: {"templates": jobs.stream_templates(s, progress=True)["templates"]}
     out = _run(spark, "log_lines", build, _heartbeat(spark, "log_lines", BASE))["templates"]
     assert {(r.seq, r.emitted_us) for r in out.collect()} >= {(None, int(BASE.timestamp() * 1e6))}
+
+
+@pytest.mark.parametrize("table", ["metric_points", "log_lines"])
+def test_streamed_ingest_equals_batch(spark, odd_dir, table):
+    raw = read_table(spark, odd_dir, table)
+    half = F.col("seq") % 2 == 0
+    out = _run(spark, table, lambda s: jobs.stream_ingest(s, table), raw.filter(~half), raw)
+    valid, rejects = (validate_metric_points if table == "metric_points" else validate_log_lines)(raw)
+    assert spark_rows(out[f"{table}_typed"]) == spark_rows(valid)
+    assert spark_rows(out[f"{table}_rejected"]) == spark_rows(rejects)
