@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsbeam.operators.scan import cooldown_filter
+from opsbeam.session import checkpoint_dir
 
 DEFAULT_COOLDOWN_S = 600
 DRY_RUN_PREFIX = "[DRY RUN] would "
@@ -106,6 +107,10 @@ def match_rules(timeline: DataFrame, rules: DataFrame) -> DataFrame:
     ``timeline`` carries incident_id, the signal order columns, the signal's
     description and the incident state after the signal.
     """
+    checkpoint_dir(timeline.sparkSession)
+    # read twice below, and costly to derive
+    timeline = timeline.select("incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "ts_us", "kind_rank",
+                               "description", "severity").checkpoint()
     matched = with_first_rule(_with_seen_terms(timeline, rules), rules).filter(F.col("rule").isNotNull())
     return matched.select("incident_id", "kind", "seq", "last_seen_at", "probable_root_cause", "ts_us",
                           "kind_rank", "rule.rule_name", "rule.action", "rule.cooldown_s", "rule.params")
