@@ -31,6 +31,9 @@ PIECE = 1 << 18
 # looks back, so a text encodes alike in one piece or cut there.
 _SAFE = re.compile(r"\S(?=[ \n])")
 
+# Python counts four control characters as white space that the pattern doesn't.
+_SPACE = r"[^\S\x1c-\x1f]"
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -50,7 +53,19 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
 
 
 def encode(text: str, bpe: tiktoken.Encoding, size: int = PIECE) -> np.ndarray:
-    return np.concatenate([bpe.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text, size)])
+    """The ids of a text of any length.
+
+    The library's pattern search fails on very long white space, so that is merged without
+    it. It is one match, less its last character if more text follows.
+    """
+    ids, done = [], 0
+    for run in re.finditer(f"{_SPACE}{{{max(size, 2)},}}", text):
+        end = run.end() - (run.end() < len(text))
+        ids += [bpe.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[done:run.start()], size)]
+        ids.append(np.array(bpe._encode_single_piece(text[run.start():end]), np.uint32))
+        done = end
+    ids += [bpe.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text[done:], size)]
+    return np.concatenate(ids)
 
 
 class _Decimals:

@@ -29,6 +29,14 @@ def test_pieces_encode_like_the_whole(bpe):
             assert encode(text, bpe, size).tolist() == bpe.encode_ordinary(text)
 
 
+def test_very_long_white_space(bpe):
+    for space in ("\n", " ", "\t "):
+        text = f"a{space * 1_200_000}b c"
+        ids = encode(text, bpe)
+        assert bpe.decode_bytes(ids.tolist()) == text.encode()
+        assert ids[-2:].tolist() == bpe.encode_ordinary(f"a{space * 9}b c")[-2:]
+
+
 def test_round_trip_and_digests(spark, rank_file, bpe):
     df = spark.createDataFrame([(i, t, 5, "x") for i, t in enumerate(TEXTS)] + [(1, "", 5, "x")],
                                "doc_id long, text string, ids int, bytes string")
