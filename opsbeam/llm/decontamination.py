@@ -199,5 +199,5 @@ def _search(docs: DataFrame, index: Index, threshold: float, overlap: float) ->
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no test item is found, unchanged."""
     leaks = find_test_items(docs, items).select(F.col("doc_id").alias("leak_doc"), F.col("row_key").alias("leak_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("leak_doc")) & (F.xxhash64("text") == F.col("leak_key"))
-    return docs.join(leaks, same, "left_anti")
+    same = F.col("row.doc_id").eqNullSafe(F.col("leak_doc")) & (F.xxhash64("row.text") == F.col("leak_key"))
+    return docs.select(F.struct("*").alias("row")).join(leaks, same, "left_anti").select("row.*")

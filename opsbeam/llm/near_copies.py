@@ -232,6 +232,6 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     Of rows that repeat a ``doc_id`` one stays.
     """
-    kept = group_near_copies(docs, size, percent).filter("kept").select(F.col("id").alias("near_copy_id")).distinct()
-    name = "near_copy_id"
-    return docs.withColumn(name, _id()).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
+    kept = group_near_copies(docs, size, percent).filter("kept").select("id").distinct()
+    rows = docs.select(_id().alias("id"), F.struct("*").alias("row"))
+    return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")

@@ -192,5 +192,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Data
     """The rows of ``docs`` that the rules keep, unchanged."""
     bad = (judge(docs, labels, stratum).filter(~F.col("kept"))
            .select(F.col("doc_id").alias("bad_doc"), F.col("row_key").alias("bad_key")))
-    same = F.col("doc_id").eqNullSafe(F.col("bad_doc")) & (F.xxhash64("text") == F.col("bad_key"))
-    return docs.join(bad, same, "left_anti")
+    same = F.col("row.doc_id").eqNullSafe(F.col("bad_doc")) & (F.xxhash64("row.text") == F.col("bad_key"))
+    return docs.select(F.struct("*").alias("row")).join(bad, same, "left_anti").select("row.*")

@@ -121,17 +121,17 @@ def redact(docs: DataFrame, owner: str = "source", repository: str = "doc_id", m
     # the text between spans, which may overlap: each adds what lies between the last end and its start
     def step(done: Column, span: Column) -> Column:
         ahead = span["start"] >= done["at"]
-        text = F.when(ahead, F.concat(done["text"], F.substring("text", done["at"] + 1, span["start"] - done["at"]),
+        text = F.when(ahead, F.concat(done["text"], F.substring("row.text", done["at"] + 1, span["start"] - done["at"]),
                                       F.lit(mask))).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
     masked = F.aggregate("live_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step,
-                         lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    same = F.col("doc_id").eqNullSafe(F.col("live_doc")) & (F.xxhash64("text") == F.col("live_key"))
-    out = docs.join(found, same, "left").withColumn("text", F.when(F.col("live_spans").isNull(), F.col("text"))
-                                                    .otherwise(masked))
+                         lambda done: F.concat(done["text"], F.substring("row.text", done["at"] + 1, F.length("row.text"))))
+    same = F.col("row.doc_id").eqNullSafe(F.col("live_doc")) & (F.xxhash64("row.text") == F.col("live_key"))
+    none = F.col("live_spans").isNull()
+    out = docs.select(F.struct("*").alias("row")).join(found, same, "left").withColumn(
+        "row", F.col("row").withField("text", F.when(none, F.col("row.text")).otherwise(masked)))
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("live_spans").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast(kind)))
-    return out.select(*docs.columns)
+        length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("row", F.col("row").withField("n_chars", F.when(none, F.col("row.n_chars")).otherwise(length)))
+    return out.select("row.*")

@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from opsbeam.llm.byte_pairs import decode_ids
 from opsbeam.llm.queries import rank_file
@@ -25,3 +27,21 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert sorted(got) == [1, 6, 7] and os.path.exists(rank_file())
     assert got[1] == clean and got[7] == docs[6][1]
     assert got[6] == docs[5][1].replace("password=hunter2345", "[removed]")
+
+
+def test_other_columns_pass_unchanged_whatever_their_names(spark, tmp_path):
+    names = ["row", "id", "row_key", "kept", "spans", "quality", "bad_doc", "leak_doc", "live_spans", "item_id", "stratum"]
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text + " token=a1b2c3d4", "en", "s"), (2, text, "en", "s"), (3, None, None, None)],
+                                 "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "some other words")], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    for rows, left in ((docs, {1: [1, 2], 2: [1, 3], 3: [1, 2, 3], 4: [1, 2, 3]}), (docs.limit(0), {})):
+        for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4], 1):
+            out = stage(spark, rows, str(tmp_path))
+            assert out.schema.names == docs.schema.names
+            got = out.collect()
+            assert sorted(r.doc_id for r in got) == left.get(number, [])
+            assert all(r[name] == name for r in got for name in names)
