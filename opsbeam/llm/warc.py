@@ -15,8 +15,8 @@ from opsbeam.session import checkpoint_dir, ship_package
 
 #: Payloads from this size on are stored once; others aren't worth a reference.
 SHARED_BYTES = 100
-#: Records in a file, so that a file fits in a task's memory.
-FILE_RECORDS = 20_000
+#: About the size of a file, which a task reads whole, and of a record's headers.
+FILE_BYTES, HEADER_BYTES = 64 << 20, 600
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -36,6 +36,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     has their payload. Rows that repeat the smallest id are responses too.
     """
     checkpoint_dir(pages.sparkSession)
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
@@ -62,7 +63,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     # a record ends with two empty lines, which the writer puts after each row
     (rows.withColumn("http", http).withColumn("block", block)
      .select(F.concat(head, F.lit("\r\n\r\n"), "block").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .write.option("lineSep", "\r\n\r\n")
+     .option("maxRecordsPerFile", max(1, int(FILE_BYTES / (HEADER_BYTES + mean)))).text(path))
 
 
 def _record(data: bytes, start: int) -> tuple[dict, int] | str:
