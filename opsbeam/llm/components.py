@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,26 @@ def components(links: DataFrame) -> DataFrame:
     node hangs directly on its root. Minima are combined before the shuffle, so a node with
     very many neighbours is no more work than others.
     """
-    checkpoint_dir(links.sparkSession)
+    spark = links.sparkSession
+    folder = f"{checkpoint_dir(spark)}/components-{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame) -> DataFrame:
+        # a table has a known size, so joins with small ones need no shuffle, and large ones can be split
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def settled(df: DataFrame) -> tuple[DataFrame, tuple]:
-        df = df.filter("a <> b").distinct().checkpoint()
+        df = stored(df.filter("a <> b").distinct())
         return df, tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     # every link runs from the larger node a to the smaller b
     links, state = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # stored, so that a node with very many links can be split over tasks in the join
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).checkpoint()
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")))
         links = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("root")).checkpoint()
+        least = stored(links.groupBy("a").agg(F.min("b").alias("root")))
         tied = links.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b"))))
             .alias("link")).select("link.*")
