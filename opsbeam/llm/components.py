@@ -18,23 +18,26 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
 
-    def settled(df: DataFrame) -> tuple[DataFrame, tuple]:
-        df = df.filter("a <> b").distinct().checkpoint()
-        return df, tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+    def ends(df: DataFrame, one: tuple, other: tuple) -> DataFrame:
+        return df.select(F.explode(F.array(F.struct(*one), F.struct(*other))).alias("end")).select("end.*")
+
+    def stored(df: DataFrame) -> DataFrame:
+        return df.filter("a <> b").distinct().checkpoint()
+
+    def settled() -> bool:
+        """Whether each node but the roots has one link, which leads to its root."""
+        up, down = (F.col("a").alias("node"), F.lit(1).alias("up")), (F.col("b").alias("node"), F.lit(0).alias("up"))
+        nodes = ends(links, up, down).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+        return nodes.filter("up > 0 and n > 1").isEmpty()
 
     # every link runs from the larger node a to the smaller b
-    links, state = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    while state[0]:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while not settled():
+        both = ends(links, (F.col("a"), F.col("b")), (F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        links = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("root"))
-        tied = links.join(least, "a").select(F.explode(F.array(
-            F.struct(F.col("a"), F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b"))))
-            .alias("link")).select("link.*")
-        before = state
-        links, state = settled(tied)
-        if state == before:
-            break
+        near = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        least = near.groupBy("a").agg(F.min("b").alias("root"))
+        links = stored(ends(near.join(least, "a"), (F.col("a"), F.col("root").alias("b")),
+                            (F.col("b").alias("a"), F.col("root").alias("b"))))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

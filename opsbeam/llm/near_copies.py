@@ -218,10 +218,14 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, chunk:
             F.pmod(F.xxhash64("id", F.lit(2)), "blocks").alias("block"))
         again = confirmed(everything.unionByName(asked).distinct().withColumn("shared", F.lit(False)))
         links = links.unionByName(again)
-    # rows that share an id tie their classes together
-    tied = full.join(classes, ["set_a", "set_b", "n_shingles"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = components(links.select("a", "b").unionByName(tied))
-    out = sets.select("id", "n_shingles").join(found.withColumnRenamed("node", "id"), "id", "left")
+    # an id with several texts ties their classes together
+    key = ["set_a", "set_b", "n_shingles"]
+    several = full.groupBy("id").agg(F.min(F.struct(*key)).alias("one"), F.max(F.struct(*key)).alias("other"))
+    tied = full.join(several.filter("one <> other"), "id", "left_semi").join(classes, key)
+    found = components(links.select("a", "b").unionByName(tied.select(F.col("id").alias("a"), F.col("first").alias("b"))))
+    rooted = classes.join(found.withColumnRenamed("node", "first"), "first", "left")
+    roots = full.join(rooted.select(*key, F.coalesce("root", "first").alias("root")), key).select("id", "root").distinct()
+    out = sets.select("id", "n_shingles").join(roots, "id", "left")
     root = F.coalesce("root", "id")
     return out.select("id", F.when(F.col("id") < NO_ID, F.col("id")).alias("doc_id"), "n_shingles",
                       F.when(root < NO_ID, root).alias("component_id"), (F.col("id") == root).alias("kept"))

@@ -67,6 +67,13 @@ def test_one_of_each_group_stays(spark):
     assert drop_near_copies(df.limit(0)).count() == 0
 
 
+def test_rows_of_one_id_have_the_links_of_all(spark):
+    rows = [(1, "a b c"), (2, "A b c"), (2, "x y z"), (2, None), (3, "x y z"), (4, "x y"), (5, None)]
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [
+        (1, 1, 1), (2, 0, 1), (2, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 4), (5, 0, 5)]
+
+
 def test_estimate():
     rng = np.random.default_rng(0)
     a, b = (rng.integers(0, 2**63, 900, dtype=np.uint64) for _ in range(2))
