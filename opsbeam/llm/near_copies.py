@@ -11,7 +11,8 @@
 3. The texts of a cluster meet in one task, which estimates the similarity from registers,
    corrected for equal registers of different hashes, and confirms it on the full sets.
    A cluster too large for a task is split into chunks that all hold the same few members.
-   What no such member links to is then compared with every chunk, so no link is lost.
+   A link missed between chunks either joins two of the components found so far, or changes
+   nothing. So all members but those of the largest are then compared with every chunk.
 """
 
 from __future__ import annotations
@@ -158,10 +159,8 @@ def link_all(ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, percent:
 def _confirm(size: int, percent: int):
     def confirm(table: pa.Table) -> pa.Table:
         hashes, offsets = shingles(table["text"], size)
-        ids = table["id"].to_numpy()
-        root = link_all(ids, hashes, offsets, percent)
-        met = np.isin(root, root[table["shared"].to_numpy()])
-        return pa.table({"a": table["id"], "b": pa.array(root), "met": pa.array(met)})
+        root = link_all(table["id"].to_numpy(), hashes, offsets, percent)
+        return pa.table({"a": table["id"], "b": pa.array(root)})
     return confirm
 
 
@@ -201,23 +200,26 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, chunk:
 
     def confirmed(rows: DataFrame) -> DataFrame:
         texts = keyed.join(rows, "id")
-        return texts.groupBy("root", "chunk", "block").applyInArrow(_confirm(size, percent), "a long, b long, met boolean")
+        return texts.groupBy("root", "chunk", "block").applyInArrow(_confirm(size, percent), "a long, b long")
 
     everywhere = F.when(F.col("shared"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array("chunk"))
-    links = confirmed(members.select("id", "root", F.explode(everywhere).alias("chunk"), F.lit(0).alias("block"),
-                                     "shared")).checkpoint()
+    links = confirmed(members.select("id", "root", F.explode(everywhere).alias("chunk"), F.lit(0).alias("block"))).checkpoint()
     split = members.filter("chunks > 1")
-    alone = split.join(links.filter("not met").select(F.col("a").alias("id")).distinct(), "id", "left_semi")
-    if not alone.isEmpty():
-        # blocks of those that no shared member reached, against every chunk of their cluster
-        counted = alone.join(sizes, "id").groupBy("root").agg(F.ceil(F.sum("n") / chunk).alias("blocks"))
+    if not split.isEmpty():
+        met = components(links.join(split.select(F.col("id").alias("a")), "a", "left_semi"))
+        parts = (split.join(sizes, "id").join(met.select(F.col("node").alias("id"), F.col("root").alias("part")), "id", "left")
+                 .withColumn("part", F.coalesce("part", "id")))
+        largest = (parts.groupBy("root", "part").agg(F.sum("n").alias("n"))
+                   .groupBy("root").agg(F.max(F.struct("n", "part")).alias("most")).select("root", "most.part"))
+        # blocks of those outside the largest component, against every chunk of their cluster
+        apart = parts.join(largest, ["root", "part"], "left_anti").checkpoint()
+        counted = apart.groupBy("root").agg(F.ceil(F.sum("n") / chunk).alias("blocks"))
         everything = split.join(counted, "root").select(
             "id", "root", "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-        asked = alone.join(counted, "root").select(
+        asked = apart.join(counted, "root").select(
             "id", "root", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
             F.pmod(F.xxhash64("id", F.lit(2)), "blocks").alias("block"))
-        again = confirmed(everything.unionByName(asked).distinct().withColumn("shared", F.lit(False)))
-        links = links.unionByName(again)
+        links = links.unionByName(confirmed(everything.unionByName(asked).distinct()))
     # an id with several texts ties their classes together
     key = ["set_a", "set_b", "n_shingles"]
     several = full.groupBy("id").agg(F.min(F.struct(*key)).alias("one"), F.max(F.struct(*key)).alias("other"))

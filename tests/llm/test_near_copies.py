@@ -55,6 +55,15 @@ def test_same_as_comparing_every_pair(spark, size, percent, chunk):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == plain_groups(docs, size, percent)
 
 
+def test_a_single_link_between_chunks_is_found(spark):
+    """Each text of a chain is linked with the next one only, and most such links run between chunks."""
+    docs = [(i, " ".join(f"w{j}" for j in range(8 * i, 8 * i + 100))) for i in range(400)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = group_near_copies(df, 3, 80, 8000).collect()
+    assert len(got) == 400
+    assert {r.component_id for r in got} == {0}
+
+
 def test_one_of_each_group_stays(spark):
     text = "some words that make up a short invented text"
     rows = [(None, text, 1), (7, text, 2), (7, text, 2), (8, text.upper(), 3), (None, "other", 4), (None, "other", 5),
