@@ -2,9 +2,9 @@
 
 Pages that a rule decides are the labelled examples. Their host's paths form a tree in
 which segments that vary become wildcards, so ``/en/17.html`` and ``/en/18.html`` are one
-template. A template whose share of blocked pages doesn't differ from that of its sibling
-branches by more than chance is merged with them. Pages without a rule are blocked if the
-smoothed share of their template is high.
+template. Templates of one branch that have examples are judged together if their shares of
+blocked pages differ by no more than chance. Pages without a rule are blocked if the
+smoothed share of their template is high; without any example of it, they are allowed.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 #: A path segment with a smaller share of its host's pages, at its depth, is a wildcard.
 FIXED_SHARE = 0.02
-#: Pages' worth of the surrounding branch's share that is added to a template's own.
-PRIOR = 5.0
-#: Standard errors by which a branch must differ from its siblings to stand alone.
+#: The share of blocked pages where nothing is known, and how many pages' worth of it each template gets.
+NEUTRAL, PRIOR = 0.49, 5.0
+#: Standard errors by which the shares of two templates must differ to be judged apart.
 DIFFERENT = 1.96
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,6 +62,12 @@ def _templates(paths: DataFrame) -> DataFrame:
                 F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))), "/"))))
 
 
+def _alike(hits: Column, n: Column, other_hits: Column, other_n: Column) -> Column:
+    """Whether two shares, ``hits`` of ``n`` each, differ by no more than chance."""
+    both = (hits + other_hits) / (n + other_n)
+    return F.abs(hits / n - other_hits / other_n) <= DIFFERENT * F.sqrt(both * (1 - both) * (1 / n + 1 / other_n))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
 
@@ -79,20 +85,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         F.count_if(F.col("by_rule.verdict") == "block").alias("blocked"))
     placed = _templates(paths).select("host", "path", "branch", "template", "labelled", "blocked")
     sums = F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
-    own = placed.groupBy("host", "branch", "template").agg(*sums)
-    around = own.groupBy("host", "branch").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"))
-    hosts = around.groupBy("host").agg(F.sum("all").alias("host_all"), F.sum("bad").alias("host_bad"))
-    # smoothed from the host down to the template; half is the share that nothing is known about
-    host_share = (F.col("host_bad") + 0.49 * PRIOR) / (F.col("host_all") + PRIOR)
-    branch_share = (F.col("bad") + PRIOR * F.col("host_share")) / (F.col("all") + PRIOR)
-    error = F.sqrt(F.col("branch_share") * (1 - F.col("branch_share")) / F.col("labelled"))
-    differs = (F.col("labelled") > 0) & (F.abs(F.try_divide("blocked", "labelled") - F.col("branch_share")) > DIFFERENT * error)
-    share = F.when(differs, (F.col("blocked") + PRIOR * F.col("branch_share")) / (F.col("labelled") + PRIOR)).otherwise(
-        F.col("branch_share"))
-    verdicts = (own.join(around, ["host", "branch"]).join(hosts, "host").withColumn("host_share", host_share)
-                .withColumn("branch_share", branch_share)
-                .select("host", "template", F.when(share >= 0.5, "block").otherwise("allow").alias("learned")))
-    known = placed.select("host", "path", "template").join(verdicts, ["host", "template"])
+    own = placed.groupBy("host", "branch", "template").agg(*sums).filter("labelled > 0")
+    # a branch has few templates, as a host has few fixed segments at a depth
+    siblings = own.groupBy("host", "branch").agg(F.collect_list(F.struct("labelled", "blocked")).alias("siblings"))
+    pooled = F.filter("siblings", lambda s: _alike(F.col("blocked"), F.col("labelled"), s["blocked"], s["labelled"]))
+
+    def total(column: str) -> Column:
+        return F.aggregate(F.transform("pooled", lambda s: s[column]), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    share = (total("blocked") + PRIOR * NEUTRAL) / (total("labelled") + PRIOR)
+    learned = (own.join(siblings, ["host", "branch"]).withColumn("pooled", pooled)
+               .select("host", "template", share.alias("share")))
+    known = placed.select("host", "path", "template").join(learned, ["host", "template"], "left").withColumn(
+        "learned", F.when(F.coalesce("share", F.lit(NEUTRAL)) >= 0.5, "block").otherwise("allow"))
     return (ruled.join(known, ["host", "path"])
             .select("page_id", "host", "path", "by_rule.rule",
                     F.coalesce("by_rule.verdict", "learned").alias("verdict"), "template"))

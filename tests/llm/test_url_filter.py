@@ -43,3 +43,21 @@ def test_templates_follow_their_examples(spark):
     got = {urls[r.page_id]: (r.template, r.verdict) for r in judge_urls(df, rules).collect()}
     assert got["http://a.com/ads/z7"] == ("/ads/*", "block")
     assert got["http://a.com/news/z7"] == ("/news/*", "allow")
+
+
+def test_templates_without_examples_are_allowed(spark):
+    """A blocked path says nothing of the other paths of its host."""
+    urls = [f"http://example.com/{part}/{i}" for part in ("de", "en", "fr") for i in range(40)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for n in (1, 120):
+        got = judge_urls(df, RULES if n > 1 else [("block", "example.com/de/7")]).collect()
+        assert {r.verdict for r in got if "/de/" not in r.path} == {"allow"}
+        assert {r.verdict for r in got if "/de/" in r.path} == {"block"}
+
+
+def test_only_alike_siblings_are_judged_together(spark):
+    rules = [("block", "a.com/x/ads/1"), ("allow", "a.com/x/news/1"), ("allow", "a.com/x/blog/1")]
+    urls = [f"http://a.com/x/{part}?{i}" for part in ("ads/1", "news/1", "blog/1", "ads/2", "news/2", "blog/2") for i in range(9)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.path: r.verdict for r in judge_urls(df, rules).collect()}
+    assert got["/x/ads/2"] == "block" and got["/x/news/2"] == got["/x/blog/2"] == "allow"
