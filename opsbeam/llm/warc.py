@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -21,6 +22,7 @@ FILE_BYTES, HEADER_BYTES = 64 << 20, 600
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
+_DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 
 
 def _lines(*lines: Column | str) -> Column:
@@ -67,6 +69,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", max(1, int(FILE_BYTES / (HEADER_BYTES + mean)))).text(path))
 
 
+def _differs(labelled: str, payload: bytes) -> bool:
+    """Whether a digest like ``sha1:2JMJ...`` isn't that of the payload; false if it can't be told.
+
+    Archives write digests in base 32, 16 or 64, which differ in length.
+    """
+    name, _, value = labelled.partition(":")
+    name, value = name.lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in _DIGESTS:
+        return False
+    found = hashlib.new(name, payload).digest()
+    for own, given in ((found.hex(), value.lower()), (base64.b32encode(found).decode().rstrip("="), value.upper()),
+                       (base64.b64encode(found).decode().rstrip("="), value)):
+        if len(own) == len(given):
+            return own != given
+    return False
+
+
 def _record(data: bytes, start: int) -> tuple[dict, int] | str:
     """The record at ``start`` with its end, or why it doesn't count as one."""
     if not _VERSION.match(data, start):
@@ -83,14 +102,19 @@ def _record(data: bytes, start: int) -> tuple[dict, int] | str:
     end = head + 4 + int(fields["content-length"])
     if end > len(data) or data[end:end + 4] not in (_END, b"") or data[end:end + 4] == b"" and end != len(data):
         return "length doesn't fit"
-    http, _, payload = data[head + 4:end].partition(_END)
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").partition(":")[2]
-    size = len(payload)
+    http, payload = b"", data[head + 4:end]
+    # only HTTP messages have headers of their own; a block without a type is one if it starts like one
+    if fields.get("content-type", "application/http" if payload.startswith(b"HTTP/") else "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(_END)
+    kind, labelled = fields.get("warc-type"), fields.get("warc-payload-digest", "")
+    size, digest = len(payload), labelled.removeprefix("sha256:")
     if kind == "revisit":
         sized = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
         size = int(sized[1]) if sized else None
-    elif digest and hashlib.sha256(payload).hexdigest() != digest:
-        return "payload differs from its digest"
+    else:
+        if _differs(labelled, payload):
+            return "payload differs from its digest"
+        digest = ""
     return {"record_type": kind, "record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri"),
             "refers_to": fields.get("warc-refers-to"), "payload_bytes": size,
             "payload_digest": digest or hashlib.sha256(payload).hexdigest(), "payload": payload}, min(end + 4, len(data))
@@ -149,7 +173,8 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     """The records of all archives under ``path``, plain or gzipped, and what had to be skipped.
 
     Records have their ``record_type``, ``record_id``, ``url``, ``refers_to``, ``payload_bytes``,
-    ``payload_digest`` (SHA-256) and, if asked for, ``payload``. Skipped stretches of bytes have a
+    ``payload_digest`` (SHA-256; revisits keep another one as written) and, if asked for,
+    ``payload``, which is the whole block unless that is an HTTP message. Skipped stretches of bytes have a
     ``reason``, a ``position`` and a ``length`` instead; for gzipped records the position is
     that of their member.
     """

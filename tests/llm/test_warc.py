@@ -1,9 +1,12 @@
 """Archives written and read back, and read after being damaged on purpose."""
 
+import base64
 import gzip
 import hashlib
 import random
 
+import pytest
+
 from opsbeam.llm.warc import page_records, read_archives, salvage, write_archives
 
 
@@ -60,3 +63,28 @@ def test_odd_archives():
     assert list(salvage(b"")) == []
     assert [x["reason"] for x in salvage(b"no archive at all")] == ["no version line"]
     assert [x.get("record_id") for x in salvage(b"\r\n\r\n" + record(1, b"x"))] == [None, "<urn:page:1>"]
+
+
+def written(kind: str, content_type: str, digest: str, block: bytes) -> bytes:
+    return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\nWARC-Payload-Digest: {digest}\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("name", ["sha1", "md5", "sha256", "sha-256"])
+def test_digests_of_other_writers(name):
+    payload, http = b"<p>\r\n\r\n</p>", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    found = hashlib.new(name.replace("-", ""), payload).digest()
+    for value in (found.hex(), base64.b32encode(found).decode(), base64.b64encode(found).decode()):
+        good, = salvage(written("response", "application/http; msgtype=response", f"{name}:{value}", http + payload))
+        assert (good["payload"], good["payload_digest"]) == (payload, hashlib.sha256(payload).hexdigest())
+        bad, = salvage(written("response", "application/http", f"{name}:{value}", http + payload + b"x"))
+        assert bad["reason"] == "payload differs from its digest"
+    unknown, = salvage(written("response", "application/http", "tiger:ABC", http + payload))
+    assert unknown["payload"] == payload
+
+
+def test_only_http_blocks_have_headers():
+    text = b"First paragraph.\r\n\r\nSecond one."
+    for kind, content_type in (("conversion", "text/plain"), ("resource", "text/html"), ("metadata", "application/warc-fields")):
+        found, = salvage(written(kind, content_type, "sha1:" + base64.b32encode(hashlib.sha1(text).digest()).decode(), text))
+        assert (found["payload"], found["payload_bytes"]) == (text, len(text))
