@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 Each rule rejects documents whose measure is above a cutoff. Per stratum (a language,
-say) the cutoff is chosen on labelled documents. Cutoffs are tried from the mildest
-down, each by an exact binomial test of "more than the allowed share of good documents
-is rejected", and the first that the test does not clear ends the search. As the order
-is fixed in advance, the trials of one rule need no correction; the error rate is divided
-by the number of rules and strata. Among the cleared cutoffs the one that best separates
-good from bad documents is used, which the guarantee covers, as it holds for all of them
-at once. A rule without a cleared cutoff in a stratum rejects nothing there.
+say) the cutoffs are chosen on labelled documents. From none at all on, one cutoff after
+the other is lowered by a step, and each time an exact binomial test asks whether all
+rules together reject more than the allowed share of good documents. The first set of
+cutoffs that the test does not clear ends the search. The order of steps is set by other
+documents than those tested, so the trials need no correction; the error rate is divided
+by the number of strata only. Among the cleared sets the one that best separates good from
+bad documents is used, which the guarantee covers, as it holds for all of them at once.
+A stratum with too few labelled good documents to clear any cutoff rejects nothing.
 """
 
 from __future__ import annotations
@@ -120,14 +121,14 @@ def at_most(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, error: float) -> int:
-    """A cutoff in 1 to GRID steps that rejects at most the allowed share of good documents, or GRID + 1.
+    """A cutoff from 1 on that rejects at most the allowed share of good documents, or one above all steps.
 
-    ``good`` and ``bad`` count labelled documents by measure; a document of step i is
+    ``good`` and ``bad`` count labelled documents by step, from 0 on; a document of step i is
     rejected by cutoffs up to i. The share holds but for a probability of ``error``.
     """
     all_good, all_bad = int(good.sum()), max(1, int(bad.sum()))
-    best, gain = GRID + 1, 0.0
-    for cutoff in range(GRID, 0, -1):
+    best, gain = len(good), 0.0
+    for cutoff in range(len(good) - 1, 0, -1):
         lost = int(good[cutoff:].sum())
         if all_good == 0 or at_most(lost, all_good, allowed) > error:
             break
@@ -138,6 +139,22 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, error: floa
     return best
 
 
+def order_steps(bad: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The turn of each rule's steps, a row per rule: high ones come first, and 0 never.
+
+    ``bad`` and ``other`` count documents by rule and step. The rule whose cutoffs reject the
+    most bad documents for each other one is lowered first, as far as that pays best.
+    """
+    above = [np.cumsum(x[:, ::-1], axis=1)[:, ::-1] for x in (bad, other)]
+    worth = above[0] / ((above[1] + 1) / (other.sum(axis=1, keepdims=True) + 1))
+    worth = np.maximum.accumulate(worth[:, 1:], axis=1)
+    rule, step = np.indices(worth.shape)
+    turns = np.zeros(bad.shape, np.int64)
+    order = np.lexsort((-step.ravel(), rule.ravel(), -worth.ravel()))
+    turns[rule.ravel()[order], step.ravel()[order] + 1] = np.arange(worth.size, 0, -1)
+    return turns
+
+
 def _step(part: str, whole: str) -> Column:
     """The share in grid steps; without words it is 0."""
     return F.least(F.floor(F.coalesce(F.try_divide(part, whole), F.lit(0.0)) * GRID), F.lit(GRID)).cast("int")
@@ -150,21 +167,38 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, allowed: float = 0.02, e
     stratum, but for a probability of ``error`` overall. Labels of unknown documents and
     null labels are ignored; a document labelled both ways counts as good.
     """
+    names = list(RULES)
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    steps = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), _step(*share).alias("step"))
-                                for name, share in RULES.items())))
-    counts = (measures.join(known, "doc_id").select("stratum", steps.alias("s"), "quality")
-              .groupBy("stratum", "s.rule", "s.step")
-              .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
-    tests = len(RULES) * max(1, measures.select("stratum").distinct().count())
+    # documents without a label set the order of steps, with a tenth of the good ones in case all have labels
+    aside = F.col("quality").isNull() | (F.col("quality") > 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0)
+    steps = (measures.join(known, "doc_id", "left")
+             .select("stratum", F.array(*(_step(*share) for share in RULES.values())).alias("steps"),
+                     F.when(aside, "other").when(F.col("quality") > 0, "good").otherwise("bad").alias("part")))
+    counts = (steps.filter("part <> 'good'").select("stratum", "part", F.posexplode("steps").alias("rule", "step"))
+              .groupBy("stratum", "rule", "step")
+              .agg(F.count_if(F.col("part") == "bad").alias("bad"), F.count_if(F.col("part") == "other").alias("other")))
+
+    def order(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bad, other = np.zeros((2, len(names), GRID + 1), np.int64)
+        bad[rows["rule"], rows["step"]], other[rows["rule"], rows["step"]] = rows["bad"], rows["other"]
+        return pd.DataFrame({"stratum": [key[0]], "turns": [order_steps(bad, other).ravel().tolist()]})
+
+    turns = counts.groupBy("stratum").applyInPandas(order, "stratum string, turns array<long>").checkpoint()
+    # a document is rejected from the turn on at which the first of its rules rejects it
+    turn = F.array_max(F.transform("steps", lambda s, i: F.get("turns", i * (GRID + 1) + s)))
+    tested = (steps.filter("part <> 'other'").join(turns, "stratum").groupBy("stratum", turn.alias("turn"))
+              .agg(F.count_if(F.col("part") == "good").alias("good"), F.count_if(F.col("part") == "bad").alias("bad"))
+              .join(turns, "stratum").checkpoint())
+    tests = max(1, tested.filter("good > 0").select("stratum").distinct().count())
 
     def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = np.zeros(GRID + 1, np.int64), np.zeros(GRID + 1, np.int64)
-        good[rows["step"]], bad[rows["step"]] = rows["good"], rows["bad"]
-        cutoff = choose_cutoff(good, bad, allowed / len(RULES), error / tests)
-        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]], "cutoff": [cutoff]})
+        good, bad = np.zeros((2, len(names) * GRID + 1), np.int64)
+        good[rows["turn"]], bad[rows["turn"]] = rows["good"], rows["bad"]
+        chosen = choose_cutoff(good, bad, allowed, error / tests)
+        cutoffs = GRID + 1 - (np.reshape(rows["turns"].iloc[0], (len(names), GRID + 1)) >= chosen).sum(axis=1)
+        return pd.DataFrame({"stratum": key[0], "rule": names, "cutoff": cutoffs})
 
-    return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff int")
+    return tested.groupBy("stratum").applyInPandas(choose, "stratum string, rule string, cutoff int")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", allowed: float = 0.02,

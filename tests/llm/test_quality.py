@@ -73,3 +73,18 @@ def test_held_out_accuracy(spark):
     assert kept.columns == df.columns
     ids = {r.doc_id for r in kept.collect()}
     assert ids == {i for i in range(6000) if i % 5 or i % 50 == 0}
+
+
+def test_a_few_hundred_labels_are_enough(spark):
+    """Four languages with 300 good documents each get cutoffs, which all rules share."""
+    rng = random.Random(3)
+    docs = []
+    for i in range(2800):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+        bad = i % 7 == 0
+        docs.append((i, " ".join(w + "##" if bad and i % 2 else w.upper() if bad else w for w in words), f"l{i // 7 % 4}"))
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    for labelled in (docs, [d for d in docs if d[0] // 28 % 2]):
+        labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i, _, _ in labelled], "doc_id long, quality int")
+        kept = {r.doc_id for r in keep_good(df, labels).collect()}
+        assert kept == {i for i in range(2800) if i % 7}
