@@ -2,7 +2,8 @@
 
 A credential in a manual, a sample file or a template is copied by many owners. One that
 a single owner holds, however often, is likely to be live. So candidate values are
-counted over the whole corpus by distinct owners and repositories.
+counted over the whole corpus by distinct owners and repositories. A few others may have
+quoted a live one, so only what many have stays readable.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Long runs that look random, wherever they stand: only reported if one owner alone has them.
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
 
+#: Distinct owners and repositories from which on a credential is an example, which needs no mask.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 5, 10
+
 KINDS = ("assign", "access", "hex", "owned")
 SPAN = "struct<kind:int,start:int,end:int,value:string>"
 
@@ -109,12 +113,16 @@ def secret_report(docs: DataFrame, owner: str = "source", repository: str = "doc
 
 
 def redact(docs: DataFrame, owner: str = "source", repository: str = "doc_id", mask: str = "[removed]") -> DataFrame:
-    """The same rows and columns, with each live credential in ``text`` replaced by ``mask``.
+    """The same rows and columns, with each credential in ``text`` replaced by ``mask``.
 
-    Examples that several owners share stay as they are. ``n_chars``, if there, follows.
+    Examples, which EXAMPLE_OWNERS and EXAMPLE_REPOSITORIES or more have, stay as they are.
+    ``n_chars``, if there, follows.
     """
+    def secret(span: Column) -> Column:
+        return (span["owners"] < EXAMPLE_OWNERS) | (span["repositories"] < EXAMPLE_REPOSITORIES)
+
     found = (scan(docs, owner, repository)
-             .select("doc_id", "row_key", F.filter("spans", lambda s: s["live"]).alias("spans"))
+             .select("doc_id", "row_key", F.filter("spans", secret).alias("spans"))
              .filter(F.size("spans") > 0).groupBy("doc_id", "row_key").agg(F.first("spans").alias("live_spans"))
              .select(F.col("doc_id").alias("live_doc"), F.col("row_key").alias("live_key"), "live_spans"))
 

@@ -45,8 +45,15 @@ def test_patterns_and_ownership(spark):
 def test_redaction_keeps_examples(spark):
     docs = [(1, f"a token={KEY} b 🙂 AKIA{'Q7' * 8}.", "o1", 0), (2, "x password=example1 y", "o1", 21),
             (3, "x password=example1 z", "o2", 21), (4, None, "o2", None), (2, "x password=example1 y", "o1", 21)]
+    docs += [(i, "password=example1", f"o{i % 5}", 17) for i in range(10, 20)]
     df = spark.createDataFrame(docs, "doc_id long, text string, source string, n_chars long")
     got = redact(df)
     assert got.columns == df.columns
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         [(1, "a [removed] b 🙂 [removed].", "o1", 26)] + docs[1:])
+
+
+def test_a_quoted_credential_is_masked(spark):
+    docs = [(1, f"key {KEY}", "o1"), (2, f"they leaked {KEY}!", "o2"), (3, f"again {KEY}", "o3")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    assert {r.text for r in redact(df).collect()} == {"key [removed]", "they leaked [removed]!", "again [removed]"}
