@@ -6,9 +6,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsbeam.llm.byte_pairs import token_digests
 from opsbeam.llm.decontamination import find_test_items
+from opsbeam.llm.languages import fit, identify
 from opsbeam.llm.licences import find_licences
 from opsbeam.llm.near_copies import group_near_copies
 from opsbeam.llm.quality import judge
@@ -83,3 +85,10 @@ def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licences the documents name."""
     return find_licences(_table(spark, data_dir, "documents"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return identify(docs, fit(docs.filter(~held_out)), F.col("doc_id"), held_out.alias("held_out"))
