@@ -29,7 +29,9 @@ AT_END = tuple(INSERT * len(roles) for roles in LAST)
 MUST_GO = 8  # the kind of blank and repeated rows; others have 2 * (place of their role in ROLES) + truncated
 ROLES = "sua"
 
-TRACE = ("chunk int, place long, role string, lines string, edits string, cost long, illegal long, new_turn int")
+KEY = ("key_0", "key_1")  # two hashes of a whole message
+
+TRACE = ("key_0 long, key_1 long, chunk int, place long, role string, lines string, edits string, cost long, illegal long, new_turn int")
 
 
 @lru_cache(maxsize=None)
@@ -161,8 +163,8 @@ def _trace(costs: dict[int, tuple[int, ...]], states: dict[int, int], previous:
                 out["new_turn"].append(int(turns[i] is not None and turns[i] != before_turn))
                 before_role, before_turn = roles[i], turns[i]
         types = {"role": pa.string(), "lines": pa.string(), "edits": pa.string(), "new_turn": pa.int32()}
-        table = pa.table({"id": rows["id"], "conv_id": rows["conv_id"], "chunk": rows["chunk"],
-                          "place": pa.array(range(len(conv)), pa.int64())}
+        table = pa.table({c: rows[c] for c in ("conv_id", *KEY, "chunk")}
+                         | {"place": pa.array(range(len(conv)), pa.int64())}
                          | {c: pa.array(v, types.get(c, pa.int64())) for c, v in out.items()})
         yield from table.to_batches(max_chunksize=10_000)
     return run
@@ -171,18 +173,21 @@ def _trace(costs: dict[int, tuple[int, ...]], states: dict[int, int], previous:
 def _sorted_rows(messages: DataFrame) -> DataFrame:
     """One row per distinct message of a conversation in order, with its faults, in chunks that stay as they are."""
     blank, cut = ~F.col("text").rlike(r"[^\x20\x09-\x0D]"), ~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z")
-    rows = (messages.select("id", blank.alias("blank"), cut.alias("cut"))
-            .groupBy("id", "blank", "cut").agg(F.count("*").alias("copies"))
-            .withColumn("said", F.struct("id.conv_id", "id.role", "id.text_key")))
-    first = (rows.groupBy("said").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-             .select(F.col("said").alias("said_before"), "first"))
-    rows = rows.join(first, F.col("said") == F.col("said_before"), "left").withColumn(
-        "again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
-    place = F.instr(F.lit(ROLES), F.substring("id.role", 1, 1))
-    role = F.when((F.substring("id.role", 1, 1) == "") | (place == 0), 3).otherwise(place - 1)
+    said = [F.xxhash64(F.lit(n), "conv_id", "role", "text").alias(f"said_{n}") for n in (0, 1)]
+    rows = (messages.select("conv_id", "turn", "role", *KEY, *said, blank.alias("blank"), cut.alias("cut"))
+            .groupBy("conv_id", "turn", "role", *KEY, "said_0", "said_1", "blank", "cut").agg(F.count("*").alias("copies")))
+    # of equal messages in several turns, the first is the one without a turn or with the smallest
+    first = (rows.groupBy(F.col("said_0").alias("of_0"), F.col("said_1").alias("of_1"))
+             .agg(F.min("turn").alias("first"), F.max(F.col("turn").isNull()).alias("untimed"), F.count("*").alias("n"))
+             .filter("n > 1"))
+    later = F.col("turn").isNotNull() & (F.col("untimed") | (F.col("turn") > F.col("first")))
+    rows = rows.join(first, (F.col("said_0") == F.col("of_0")) & (F.col("said_1") == F.col("of_1")), "left").withColumn(
+        "again", F.coalesce(later, F.lit(False)))
+    place = F.instr(F.lit(ROLES), F.substring("role", 1, 1))
+    role = F.when((F.col("role") == "") | (place == 0), 3).otherwise(place - 1)
     kind = F.when(F.col("blank") | F.col("again"), MUST_GO).otherwise(2 * role + F.col("cut").cast("int"))
-    return (rows.select("id", "id.conv_id", "id.turn", "id.role", kind.alias("kind"), "copies", "blank", "again", "cut")
-            .orderBy("id").withColumn("chunk", F.spark_partition_id()).checkpoint())
+    return (rows.select("conv_id", "turn", "role", *KEY, kind.alias("kind"), "copies", "blank", "again", "cut")
+            .orderBy("conv_id", "turn", "role", *KEY).withColumn("chunk", F.spark_partition_id()).checkpoint())
 
 
 def _edits(rows: DataFrame) -> DataFrame:
@@ -211,9 +216,8 @@ def _edits(rows: DataFrame) -> DataFrame:
     for c in sorted(costs):
         states[follows[c].chunk] = left[c][states.get(c, 0) if ends[c].single else 0]
     previous = {r.chunk: (ends[c].role, ends[c].turn) for c, r in follows.items()}
-    return (rows.select("id", "conv_id", "turn", "role", "kind", "copies", "chunk")
-            .mapInArrow(_trace(costs, states, previous),
-                        f"id {rows.schema['id'].dataType.simpleString()}, conv_id {conv}, {TRACE}").checkpoint())
+    return (rows.select("conv_id", *KEY, "turn", "role", "kind", "copies", "chunk")
+            .mapInArrow(_trace(costs, states, previous), f"conv_id {conv}, {TRACE}").checkpoint())
 
 
 def _normal(costs: tuple[int, ...]) -> tuple[int, ...]:
@@ -239,9 +243,8 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     ship_package(conversations.sparkSession)
     checkpoint_dir(conversations.sparkSession)
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("role", "text"))
-    messages = conversations.select(
-        F.struct("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), F.md5(text).alias("text_key"))
-        .alias("id"), text.alias("text"))
+    messages = conversations.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
+    messages = messages.select("*", *(F.xxhash64(F.lit(n), *messages.columns).alias(k) for n, k in enumerate(KEY)))
     rows = _sorted_rows(messages)
     edits = _edits(rows)
 
@@ -264,9 +267,9 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
         "cost", "audit")
 
     lines = edits.filter("lines <> ''").select(
-        "id", "conv_id", "chunk", "place", "role", F.posexplode(F.split("lines", "")).alias("line", "what"))
-    texts = messages.groupBy("id").agg(F.first("text").alias("text"))
-    kept = lines.filter("what = '*'").join(texts, "id").select("conv_id", "chunk", "place", "line", "role", "text")
+        *KEY, "conv_id", "chunk", "place", "role", F.posexplode(F.split("lines", "")).alias("line", "what"))
+    texts = messages.groupBy(*KEY).agg(F.first("text").alias("text"))
+    kept = lines.filter("what = '*'").join(texts, list(KEY)).select("conv_id", "chunk", "place", "line", "role", "text")
     added = lines.filter("what in ('u', 'a')").select(
         "conv_id", "chunk", "place", "line", F.when(F.col("what") == "u", "user").otherwise("assistant").alias("role"),
         F.lit("").alias("text"))

@@ -38,8 +38,8 @@ def cheapest(rows: list[tuple]) -> tuple[int, str, str]:
 
 
 def expected(rows: list[tuple]) -> dict:
+    """What is wrong with the rows, which are given in order, and their repair."""
     rows = [(t, " " if r is None else r, " " if x is None else x) for t, r, x in rows]
-    rows.sort(key=lambda r: (r[0] is not None, r[0] or 0, r[1], hashlib.md5(r[2].encode()).hexdigest()))
     seen, out = set(), dict(blank=0, duplicate=0, truncated=0)
     for _, role, text in rows:
         if not text.strip(SPACE):
@@ -66,6 +66,10 @@ def test_cheapest_repair_at_any_cut(spark):
     rows[501] = [(t, "user" if t % 2 else "assistant", "same.") for t in range(150)]
     rows[502] = [(t, rng.choice(roles), f"{rng.random()}.") for t in range(200)]
     rows[None] = [(1, "user", "x.")]
+    for part in rows.values():  # equal turns are taken by role, which leaves no ties but equal rows
+        part[:] = {(t, " " if r is None else r): (t, r, x) for t, r, x in part}.values()
+        part += rng.choices(part, k=len(part) // 4)
+        part.sort(key=lambda r: (r[0] is not None, r[0] or 0, " " if r[1] is None else r[1]))
     flat = [(c, *r, "x") for c, part in rows.items() for r in part]
     rng.shuffle(flat)
     df = spark.createDataFrame(flat, "conv_id long, turn long, role string, text string, chunk string")
