@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsbeam.llm.text_arrays import SLICE_BYTES, column_bytes, mixed, slices
+from opsbeam.llm.text_arrays import SLICE_BYTES, column_bytes, slices
 from opsbeam.session import ship_package
 
 UNKNOWN = "und"
 GRAMS = 4  # n-grams of one to so many bytes
-WIDTH = 1 << 14  # n-grams are hashed to so many numbers
+BITS = 14
+WIDTH = 1 << BITS  # n-grams are hashed to so many numbers
+TOGETHER = 16  # texts whose n-grams are counted at a time
 SAMPLE = 1000  # texts of each language that are clustered, on average
 CENTROIDS = 4  # of each language, at most
 OUTSIDE = 0.005  # the share of a centroid's own texts that may count as far off
@@ -45,28 +47,29 @@ class Model:
 def _counts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For some rows at a time, how often which n-gram is in which of them."""
     column = pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), ""))
-    for start, end in slices(column):
-        data, offsets = column_bytes(column[start:end])
-        data = _LETTERS[data].astype(np.uint64)
-        found, times = [], []
-        for at in range(0, len(data), SLICE_BYTES):  # a single text may be longer
-            part = data[at:at + SLICE_BYTES + GRAMS - 1]
-            place = np.arange(at, min(at + SLICE_BYTES, len(data)))
-            row = np.searchsorted(offsets, place, "right") - 1
-            room = offsets[row + 1] - place
-            gram = np.zeros(len(place), np.uint64)
-            for n in range(GRAMS):
-                fits = room > n
-                gram[fits] = gram[fits] * np.uint64(256) + part[np.flatnonzero(fits) + n] + np.uint64(1)
-                keys = row[fits] * WIDTH + (mixed(gram[fits]) % np.uint64(WIDTH)).astype(np.int64)
-                keys, count = np.unique(keys, return_counts=True)
-                found.append(keys)
-                times.append(count)
-        if found:
-            keys, where = np.unique(np.concatenate(found), return_inverse=True)
-            yield start, end, keys // WIDTH, keys % WIDTH, np.bincount(where, np.concatenate(times))
-        else:
-            yield start, end, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for first, last in slices(column):
+        data, offsets = column_bytes(column[first:last])
+        data = _LETTERS[data]
+        for start in range(0, last - first, TOGETHER):
+            cuts = offsets[start:start + TOGETHER + 1]
+            rows = np.repeat(np.arange(len(cuts) - 1) * WIDTH, np.diff(cuts))
+            ends = np.repeat(cuts[1:], np.diff(cuts))
+            times = np.zeros((len(cuts) - 1) * WIDTH + 1, np.int64)  # and those that run beyond their text
+            for at in range(cuts[0], cuts[-1], SLICE_BYTES):  # a single text may be longer
+                size = min(SLICE_BYTES, cuts[-1] - at)
+                part = np.zeros(size + GRAMS - 1, np.uint32)
+                part[:len(data) - at] = data[at:at + len(part)]
+                room = ends[at - cuts[0]:][:size] - np.arange(at, at + size)
+                keys, gram = np.empty((GRAMS, size), np.int64), np.zeros(size, np.uint32)
+                for n in range(GRAMS):
+                    gram = gram << np.uint32(8) | part[n:n + size]
+                    # the length is mixed in too
+                    keys[n] = (gram ^ np.uint32(n * 0x3C6EF35F)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)
+                    keys[n] += rows[at - cuts[0]:][:size]
+                    keys[n][room <= n] = len(times) - 1
+                times += np.bincount(keys.ravel(), minlength=len(times))
+            held = np.flatnonzero(times[:-1])
+            yield first + start, first + start + len(cuts) - 1, held // WIDTH, held % WIDTH, times[held]
 
 
 def _vectors(rows: np.ndarray, grams: np.ndarray, times: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
