@@ -25,6 +25,11 @@ def _versions(spark: SparkSession, root: str, name: str, complete: bool) -> list
                   if p.getName().startswith("v-") and (not complete or path_exists(spark, f"{p}/_SUCCESS")))
 
 
+def complete_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of all versions that were written to their end, oldest first."""
+    return _versions(spark, root, name, True)
+
+
 def next_version(spark: SparkSession, root: str, *names: str) -> int:
     """A number that no version of these tables has, not even one left by a stopped run."""
     return 1 + max((v for name in names for v in _versions(spark, root, name, False)), default=0)
