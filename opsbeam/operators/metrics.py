@@ -101,7 +101,14 @@ def _baseline_finish(warmup, min_std):
     return finish
 
 
-def _series_input(points: DataFrame) -> DataFrame:
+def anomaly_step(alpha: float = 0.1, warmup: int = 20, warn: float = 3.0, crit: float = 5.0, min_std: float = 1e-6,
+                 damping: float = 0.1):
+    """The step of ``ewma_anomalies`` for scans of their own."""
+    _check(alpha, warn, crit)
+    return _ewma_step(alpha, warmup, warn, crit, min_std, damping, True)
+
+
+def series_input(points: DataFrame) -> DataFrame:
     return points.select("seq", "entity", "metric", "value", F.unix_micros(F.col("ts")).alias("ts_us"))
 
 
@@ -109,7 +116,7 @@ def ewma_anomalies(points: DataFrame, alpha: float = 0.1, warmup: int = 20, warn
                    crit: float = 5.0, min_std: float = 1e-6, damping: float = 0.1) -> DataFrame:
     """Warning and critical points of every series, with the baseline used to score them."""
     _check(alpha, warn, crit)
-    scored = ordered_scan(_series_input(points), ["entity", "metric"], ["ts_us", "seq"], ANOMALY_SCHEMA,
+    scored = ordered_scan(series_input(points), ["entity", "metric"], ["ts_us", "seq"], ANOMALY_SCHEMA,
                           _ewma_step(alpha, warmup, warn, crit, min_std, damping, True))
     return scored.select("seq", "entity", "metric", F.timestamp_micros("ts_us").alias("ts"), "value",
                          "baseline_mean", "baseline_std", "z_score", "severity")
@@ -119,7 +126,7 @@ def series_baselines(points: DataFrame, alpha: float = 0.1, warmup: int = 20, wa
                      crit: float = 5.0, min_std: float = 1e-6, damping: float = 0.1) -> DataFrame:
     """Each series' baseline mean and floored standard deviation after all its points."""
     _check(alpha, warn, crit)
-    return ordered_scan(_series_input(points), ["entity", "metric"], ["ts_us", "seq"], BASELINE_SCHEMA,
+    return ordered_scan(series_input(points), ["entity", "metric"], ["ts_us", "seq"], BASELINE_SCHEMA,
                         _ewma_step(alpha, warmup, warn, crit, min_std, damping, False),
                         finish=_baseline_finish(warmup, min_std))
 

@@ -85,17 +85,31 @@ def _mine_bucket(threshold: float):
     return step
 
 
-def mine_templates(valid_lines: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each line's template, as of that line, mined fleet-wide in (ts, seq) order."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be in (0, 1]")
+def template_step(threshold: float = 0.5):
+    """The step of ``mine_templates`` for scans of their own; its rows name their bucket too."""
+    mine = _mine_bucket(threshold)
+
+    def step(key, state, rows: pd.DataFrame):
+        state, found = mine(key, state, rows)
+        return state, found.assign(n_tokens=key[0], first_token=key[1])
+    return step
+
+
+def bucket_input(valid_lines: DataFrame) -> DataFrame:
+    """Lines as tokens, with the bucket in which they are compared."""
     prepared = valid_lines.select(
         "seq", "entity", F.unix_micros(F.col("ts")).alias("ts_us"),
         tokenize(mask_variables(F.col("message"))).alias("tokens"),
         classify_severity(F.col("message")).alias("severity"))
-    prepared = prepared.select("*", F.size("tokens").alias("n_tokens"),
-                               F.coalesce(F.get(F.col("tokens"), 0), F.lit("")).alias("first_token"))
-    mined = ordered_scan(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"], TEMPLATE_SCHEMA,
+    return prepared.select("*", F.size("tokens").alias("n_tokens"),
+                           F.coalesce(F.get(F.col("tokens"), 0), F.lit("")).alias("first_token"))
+
+
+def mine_templates(valid_lines: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each line's template, as of that line, mined fleet-wide in (ts, seq) order."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    mined = ordered_scan(bucket_input(valid_lines), ["n_tokens", "first_token"], ["ts_us", "seq"], TEMPLATE_SCHEMA,
                          _mine_bucket(threshold))
     return mined.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id", "template",
                         "occurrence_count", "is_new_template", "severity")

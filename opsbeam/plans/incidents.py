@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from opsbeam.operators import incidents as inc
 from opsbeam.operators import metrics, remediation, templates
 from opsbeam.operators.graph import upstream_pairs
+from opsbeam.plans import detection
 from opsbeam.session import checkpoint_dir, work_dir
 from opsbeam.sources.ingest import validate_log_lines, validate_metric_points
-from opsbeam.sources.store import append_new_keys, current_version, next_version, path_exists, read_version, write_version
+from opsbeam.sources.store import (append_new_keys, complete_versions, current_version, next_version, path_exists,
+                                   read_version, write_version)
 from opsbeam.sources.tables import read_table
 
 ROOT_CAUSE_HOPS = 3
@@ -180,36 +182,53 @@ def run_incident_job(spark: SparkSession, raw_points: DataFrame | None, raw_line
                      features: list[str] | None = None) -> DataFrame:
     """The whole incident job over raw inputs, writing every table under ``out_dir``.
 
-    Progress is the stored, validated input: raw rows are validated and
-    appended by ``seq`` (invalid rows go to quarantine tables), so running the
-    job again after a stop, with more input available, adds only the new rows.
-    Detection, correlation and planning then run over everything stored, which
-    is what makes a resumed run equal one uninterrupted run even when late
-    rows land before the stop. The signal table (with incident ids), the
-    incident table and the remediation audit table are written as new
-    versions. Edges and outside signals are stored too and kept in runs that
-    don't pass them. Returns the stored incident table.
+    Raw rows are validated and appended by ``seq`` (invalid rows go to quarantine
+    tables). Detection goes on from what the last finished run stored and scans
+    only keys with new rows, from the time of these on (see ``plans.detection``);
+    signals, few against the input, are then correlated again. So the result
+    depends neither on how rows are split into runs nor on where a run stopped.
+    The multivariate detector, which ``features`` turns on, scans all points.
+
+    The signal table (with incident ids), the incident table and the remediation
+    audit table are written as new versions. Edges and outside signals are stored
+    too and kept in runs that don't pass them. Returns the stored incident table.
     """
-    points = lines = None
-    if raw_points is not None:
-        valid, bad = validate_metric_points(raw_points)
-        append_new_keys(bad, f"{out_dir}/quarantine_metrics", ["seq"])
-        points = append_new_keys(valid, f"{out_dir}/metrics", ["seq"])
-    if raw_lines is not None:
-        valid, bad = validate_log_lines(raw_lines)
-        append_new_keys(bad, f"{out_dir}/quarantine_logs", ["seq"])
-        lines = append_new_keys(valid, f"{out_dir}/logs", ["seq"])
     spark = edges.sparkSession
+    checkpoint_dir(spark)
+    version = next_version(spark, out_dir, "signals", "remediations", "incidents", *(
+        f"{d}_{what}" for d in ("metric", "log") for what in ("signals", "states")))
+    finished = complete_versions(spark, out_dir, "incidents")
+    done = finished[-1] if finished else None
+    parts, points = [], None
+    for raw, validate, table, detector in ((raw_points, validate_metric_points, "metrics", detection.metric_detector()),
+                                           (raw_lines, validate_log_lines, "logs", detection.log_detector())):
+        path = f"{out_dir}/{table}"
+        if raw is not None:
+            valid, bad = validate(raw)
+            append_new_keys(bad, f"{out_dir}/quarantine_{table}", ["seq"], by="seq")
+            stored = append_new_keys(valid, path, ["seq"], by="seq", run=version)
+        elif path_exists(spark, path):
+            stored = spark.read.parquet(path)
+        else:
+            continue
+        known = done if path_exists(spark, f"{out_dir}/{detector.name}_states") else None
+        fresh = stored.filter(F.col("run") > (known or 0))
+        parts.append(detection.detect_new(stored, fresh, detector, out_dir, known, version))
+        points = stored if table == "metrics" else points
     edges = append_new_keys(edges.filter("upstream is not null and downstream is not null"), f"{out_dir}/edges",
                             ["upstream", "downstream"])
     outside = f"{out_dir}/outside_signals"
     if extra_signals is not None:
-        extra_signals = append_new_keys(extra_signals.select(*inc.SIGNAL_COLUMNS), outside, ["kind", "seq"])
+        parts.append(append_new_keys(extra_signals.select(*inc.SIGNAL_COLUMNS), outside, ["kind", "seq"]))
     elif path_exists(spark, outside):
-        extra_signals = spark.read.parquet(outside)
-    signals = detector_signals(points, lines, extra=extra_signals, features=features)
+        parts.append(spark.read.parquet(outside))
+    if features and points is not None:
+        from opsbeam.plans.forest import multivariate_signals_from_points
+        parts.append(multivariate_signals_from_points(points, features))
+    signals = parts[0].select(*inc.SIGNAL_COLUMNS)
+    for part in parts[1:]:
+        signals = signals.unionByName(part.select(*inc.SIGNAL_COLUMNS))
     st = correlate(signals, edges)
-    version = next_version(spark, out_dir, "signals", "remediations", "incidents")
     write_version(st.assigned.select(*inc.SIGNAL_COLUMNS, "incident_id"), out_dir, "signals", version)
     records = write_version(st.records(rules), out_dir, "remediations", version)
     planned = records.groupBy("incident_id").agg(F.count(F.lit(1)).alias("actions_planned"))
@@ -220,6 +239,25 @@ def run_incident_job(spark: SparkSession, raw_points: DataFrame | None, raw_line
     return write_version(incidents, out_dir, "incidents", version)
 
 
+def changed_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """How the last finished run changed the incident table: rows that it ``opened``, ``changed`` or ``removed``.
+
+    Each has the incident as it is now, a removed one as it was.
+    """
+    *_, before, after = (None, None, *complete_versions(spark, out_dir, "incidents"))
+    if after is None:
+        raise ValueError(f"no incidents are stored in {out_dir}")
+    new = read_version(spark, out_dir, "incidents", after)
+    old = read_version(spark, out_dir, "incidents", before) if before else new.limit(0)
+    columns = [c for c in new.columns if c != "incident_id"]
+    old = old.select("incident_id", F.struct(*columns).alias("old"))
+    both = new.select("incident_id", F.struct(*columns).alias("new")).join(old, "incident_id", "full")
+    change = F.when(F.col("old").isNull(), "opened").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (both.filter(~F.col("old").eqNullSafe(F.col("new")))
+            .select("incident_id", change.alias("change"), F.coalesce("new", "old").alias("row"))
+            .select("incident_id", "change", "row.*"))
+
+
 def stored_incidents(spark: SparkSession, out_dir: str, status: str | None = None, limit: int = 100) -> DataFrame:
     """The most recently active incidents that the last finished job run stored."""
     return inc.list_incidents(read_version(spark, out_dir, "incidents"), status, limit)

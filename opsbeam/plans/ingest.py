@@ -16,14 +16,14 @@ def ingest_metric_points_frame(raw: DataFrame, out_dir: str) -> DataFrame:
     Appending by key makes a re-run on the same input write nothing new.
     """
     valid, rejects = validate_metric_points(raw)
-    append_new_keys(rejects, f"{out_dir}/metric_rejects", ["seq"])
-    return append_new_keys(valid, f"{out_dir}/metrics", ["seq"])
+    append_new_keys(rejects, f"{out_dir}/metric_rejects", ["seq"], by="seq")
+    return append_new_keys(valid, f"{out_dir}/metrics", ["seq"], by="seq")
 
 
 def ingest_log_lines_frame(raw: DataFrame, out_dir: str) -> DataFrame:
     valid, rejects = validate_log_lines(raw)
-    append_new_keys(rejects, f"{out_dir}/log_rejects", ["seq"])
-    return append_new_keys(valid, f"{out_dir}/logs", ["seq"])
+    append_new_keys(rejects, f"{out_dir}/log_rejects", ["seq"], by="seq")
+    return append_new_keys(valid, f"{out_dir}/logs", ["seq"], by="seq")
 
 
 def ingest_metric_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

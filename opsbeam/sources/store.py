@@ -11,6 +11,7 @@ from last, so a stopped run leaves the versions before it current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def version_path(root: str, name: str, version: int) -> str:
@@ -56,23 +57,37 @@ def read_version(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(version_path(root, name, version or current_version(spark, root, name)))
 
 
-def append_new_keys(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
+KEY_RANGE = 1_000_000  # consecutive keys that are stored together
+
+
+def append_new_keys(batch: DataFrame, path: str, keys: list[str], by: str | None = None, run: int | None = None) -> DataFrame:
     """Append the rows of ``batch`` whose key is not stored at ``path`` yet.
 
     The batch is first reduced to one row per key, so appending the same batch
     twice, or an overlapping one, never stores a key twice. Returns the stored
     table after the append.
+
+    ``by`` names a whole-number key by whose ranges the table is cut into
+    folders: an append then reads only the ranges that its own keys fall in.
+    ``run`` is stored in a column of that name, to tell later what came when.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(keys)
+    fresh, folders = batch.dropDuplicates(keys), []
+    if by:
+        fresh, folders = fresh.withColumn("key_range", F.floor(F.col(by) / KEY_RANGE)), ["key_range"]
+    if run is not None:
+        fresh, folders = fresh.withColumn("run", F.lit(run)), [*folders, "run"]
     if path_exists(spark, path):
         # The stored files are listed when this read is planned and new files
         # appear only when the append commits, so the anti-join never sees
         # rows of the same write, also when failed tasks are retried.
-        stored = spark.read.schema(batch.schema).parquet(path)
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+        stored = spark.read.schema(fresh.schema).parquet(path)
+        if by:
+            ranges = batch.select(F.floor(F.col(by) / KEY_RANGE).alias("r")).distinct()
+            stored = stored.filter(F.col("key_range").isin([r.r for r in ranges.collect() if r.r is not None]))
+        fresh = fresh.join(stored.select(*keys), keys, "left_anti").select(*fresh.columns)
+    fresh.write.mode("append").partitionBy(*folders).parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path).drop("key_range")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
