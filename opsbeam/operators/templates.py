@@ -1,87 +1,116 @@
-"""Online log template mining (fixed-depth clustering by token position).
+"""Log template mining: lines that differ in a few places share a template.
 
 Lines are masked, split into tokens and placed in a bucket by (token count,
 first token). Within a bucket, lines are taken in (ts, seq) order; each joins
-the most similar existing template (the share of positions whose template
-token is equal or a wildcard) when that share reaches the threshold, turning
-differing positions into wildcards, or else starts a new template. Buckets
-never interact, so the bucket is the shuffle key and each bucket is one
-ordered scan.
+the template that fits most of its places, if enough fit, and places that
+differ become wildcards; else it starts a template of its own. Buckets never
+interact.
+
+Templates only ever get wider. So a line that comes again still fits the
+template it joined in every place and changes nothing, and only the first
+appearance of each distinct line has to be taken in order. All other lines look
+up where theirs belongs at their time, as joins that spread over tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsbeam.functions.text import WILDCARD, classify_severity, mask_variables, tokenize
+from opsbeam.operators.chunked import row_numbers, with_chunk
 from opsbeam.operators.scan import ordered_scan
 from opsbeam.session import checkpoint_dir
 
 TEMPLATE_SCHEMA = ("seq long, entity string, ts_us long, template_id long, template string, "
                    "occurrence_count long, is_new_template boolean, severity string")
+ANY = -1  # the code of a wildcard
+LINE = ("line_0", "line_1")  # two hashes of a line's tokens
+
+
+def _grown(rows: np.ndarray, used: int) -> np.ndarray:
+    """The same rows with room for another."""
+    return rows if used < len(rows) else np.concatenate([rows, np.empty_like(rows, shape=(len(rows) + 8, *rows.shape[1:]))])
+
+
+class Bucket:
+    """The templates of a bucket, and to which of them each distinct line belongs. Tokens are held as numbers."""
+
+    def __init__(self, width: int, threshold: float):
+        self.threshold = threshold
+        self.codes = {WILDCARD: ANY}
+        self.templates = np.empty((0, width), np.int32)
+        self.ids: list[int] = []
+        self.texts: list[str] = []
+        self.lines = np.empty((0, width), np.int32)
+        self.homes = np.empty(0, np.int64)  # the template of each line
+        self.places: dict[bytes, int] = {}
+
+    def add(self, tokens: list[str], ident: int) -> tuple[int, np.ndarray, bool]:
+        """The number of a line, the lines that have another template now, and whether its template is new or wider."""
+        line = np.array([self.codes.setdefault(t, len(self.codes)) for t in tokens], np.int32)
+        if line.tobytes() in self.places:
+            return self.places[line.tobytes()], np.empty(0, np.int64), False
+        number = self.places[line.tobytes()] = len(self.places)
+        kept, width = self.templates[:len(self.ids)], len(line)
+        fits = ((kept == line) | (kept == ANY)).sum(1)
+        home = int(fits.argmax()) if self.ids else -1
+        share = (fits[home] / width if width else 1.0) if self.ids else 0.0
+        self.lines, self.homes = _grown(self.lines, number), _grown(self.homes, number)
+        self.lines[number] = line
+        if share > 0 and share >= self.threshold:
+            wider = (kept[home] != line) & (kept[home] != ANY)
+            self.homes[number] = home
+            if not wider.any():
+                return number, np.array([number]), False
+            kept[home][wider] = ANY
+            self.texts[home] = " ".join(WILDCARD if w else t for t, w in zip(self.texts[home].split(" "), kept[home] == ANY))
+            later = np.flatnonzero(self.homes[:number] > home)
+            # of templates that fit a line in every place, the oldest takes it
+            taken = later[((self.lines[later] == kept[home]) | (kept[home] == ANY)).all(1)]
+            self.homes[taken] = home
+            return number, np.append(taken, number), True
+        self.templates = _grown(self.templates, len(self.ids))
+        self.templates[len(self.ids)] = line
+        self.homes[number] = len(self.ids)
+        self.ids.append(ident)
+        self.texts.append(" ".join(tokens))
+        return number, np.array([number]), True
 
-
-def _similarity(template: list, tokens: list) -> float:
-    n = len(tokens)
-    if n == 0:
-        return 1.0
-    same = 0
-    for t, x in zip(template, tokens):
-        if t == x or t == WILDCARD:
-            same += 1
-    return same / n
+def _mine_bucket(threshold: float):
+    """Takes every line in order, as streams do. State: the bucket and how many lines each template has."""
+    def step(key, state, rows: pd.DataFrame):
+        bucket, counts = state or (Bucket(int(key[0]), threshold), [])
+        out = []
+        for seq, tokens in zip(rows["seq"].tolist(), rows["tokens"]):
+            number, _, _ = bucket.add(list(tokens), seq)
+            home = bucket.homes[number]
+            counts += [0] * (len(bucket.ids) - len(counts))
+            counts[home] += 1
+            out.append((bucket.ids[home], bucket.texts[home], counts[home], bucket.ids[home] == seq))
+        ids, texts, numbers, new = zip(*out)
+        return (bucket, counts), pd.DataFrame({
+            "seq": rows["seq"].to_numpy(), "entity": rows["entity"].to_numpy(), "ts_us": rows["ts_us"].to_numpy(),
+            "template_id": ids, "template": texts, "occurrence_count": numbers, "is_new_template": new,
+            "severity": rows["severity"].to_numpy()})
+    return step
 
 
-def _mine_bucket(threshold: float):
+def _settle_lines(threshold: float):
+    """Takes distinct lines in order. Says from when on a line has which template, and a template which text."""
     def step(key, state, rows: pd.DataFrame):
-        # State: the bucket's templates ([template_id, tokens, count]), the
-        # previous line's tokens and the index of the template it joined.
-        if state is None:
-            templates, last_tokens, last_index = [], None, -1
-        elif isinstance(state, list):
-            templates, last_tokens, last_index = state, None, -1
-        else:
-            templates, last_tokens, last_index = state
-        seqs = rows["seq"].to_numpy(dtype=np.int64)
-        out_id = np.empty(len(rows), dtype=np.int64)
-        out_text = []
-        out_count = np.empty(len(rows), dtype=np.int64)
-        out_new = np.zeros(len(rows), dtype=bool)
-        for i, toks in enumerate(rows["tokens"]):
-            tokens = list(toks) if toks is not None else []
-            if tokens == last_tokens:
-                # A repeat of the previous line: the template it joined now
-                # covers it exactly and every earlier template scored lower,
-                # so it is chosen again and its tokens stay as they are.
-                chosen = templates[last_index]
-                chosen[2] += 1
-            else:
-                best, best_index, best_sim = None, -1, -1.0
-                for j, tpl in enumerate(templates):
-                    sim = _similarity(tpl[1], tokens)
-                    if sim > best_sim:
-                        best, best_index, best_sim = tpl, j, sim
-                if best is not None and best_sim >= threshold and best_sim > 0:
-                    best[1] = [t if t == x else WILDCARD for t, x in zip(best[1], tokens)]
-                    best[2] += 1
-                    chosen, last_index = best, best_index
-                else:
-                    chosen = [int(seqs[i]), tokens, 1]
-                    templates.append(chosen)
-                    last_index = len(templates) - 1
-                    out_new[i] = True
-                last_tokens = tokens
-            out_id[i] = chosen[0]
-            out_text.append(" ".join(chosen[1]))
-            out_count[i] = chosen[2]
-        out = pd.DataFrame({
-            "seq": seqs, "entity": rows["entity"].to_numpy(), "ts_us": rows["ts_us"].to_numpy(dtype=np.int64),
-            "template_id": out_id, "template": out_text, "occurrence_count": out_count,
-            "is_new_template": out_new, "severity": rows["severity"].to_numpy()})
-        return (templates, last_tokens, last_index), out
+        bucket, names = state or (Bucket(int(key[0]), threshold), [])
+        out = []
+        for ts_us, seq, tokens, *name in rows[["ts_us", "seq", "tokens", *LINE]].itertuples(index=False, name=None):
+            names.append(name)
+            number, moved, changed = bucket.add(list(tokens), seq)
+            home = bucket.homes[number]
+            out += [(*names[m], bucket.ids[home], ts_us, seq, None) for m in moved]
+            if changed:
+                out.append((None, None, bucket.ids[home], ts_us, seq, bucket.texts[home]))
+        return (bucket, names), pd.DataFrame(out, columns=[*LINE, "template_id", "ts_us", "seq", "text"], dtype=object)
     return step
 
 
@@ -109,10 +138,30 @@ def mine_templates(valid_lines: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each line's template, as of that line, mined fleet-wide in (ts, seq) order."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    mined = ordered_scan(bucket_input(valid_lines), ["n_tokens", "first_token"], ["ts_us", "seq"], TEMPLATE_SCHEMA,
-                         _mine_bucket(threshold))
-    return mined.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id", "template",
-                        "occurrence_count", "is_new_template", "severity")
+    checkpoint_dir(valid_lines.sparkSession)
+    lines = bucket_input(valid_lines).withColumns({k: F.xxhash64(F.lit(n), "tokens") for n, k in enumerate(LINE)})
+    bucket, at = ["n_tokens", "first_token"], F.struct("ts_us", "seq")
+    distinct = lines.groupBy(*bucket, *LINE).agg(F.min(at).alias("at"), F.min_by("tokens", at).alias("tokens"))
+    settled = ordered_scan(distinct.select(*bucket, *LINE, "at.*", "tokens"), bucket, ["ts_us", "seq"],
+                           "line_0 long, line_1 long, template_id long, ts_us long, seq long, text string",
+                           _settle_lines(threshold)).checkpoint()
+
+    def history(rows: DataFrame, key: list[str], value: str, name: str) -> DataFrame:
+        """What each key had from when on; few changes, as a template can only get wider."""
+        return rows.groupBy(*key).agg(F.collect_list(F.struct("ts_us", "seq", F.col(value).alias("value"))).alias(name))
+
+    def current(name: str) -> Column:
+        so_far = F.filter(name, lambda x: F.struct(x["ts_us"], x["seq"]) <= at)
+        return F.array_max(so_far)["value"]
+
+    homes = history(settled.filter("text is null"), list(LINE), "template_id", "homes")
+    texts = history(settled.filter("text is not null"), ["template_id"], "text", "texts")
+    placed = (lines.select("seq", "entity", "ts_us", "severity", *LINE).join(homes, list(LINE))
+              .withColumn("template_id", current("homes")).drop("homes", *LINE))
+    counted = row_numbers(with_chunk(placed, F.col("ts_us")), ["template_id"], ["ts_us", "seq"], "occurrence_count")
+    return counted.join(texts, "template_id").select(
+        "seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id", current("texts").alias("template"),
+        "occurrence_count", (F.col("seq") == F.col("template_id")).alias("is_new_template"), "severity")
 
 
 def template_catalog(mined: DataFrame) -> DataFrame:
