@@ -17,7 +17,7 @@ from opsbeam.llm.quality import judge
 from opsbeam.llm.secrets import secret_report
 from opsbeam.llm.suffix_array import remove_repeated_bytes
 from opsbeam.llm.suffix_tree import remove_repeated_words
-from opsbeam.llm.url_filter import judge_urls
+from opsbeam.llm.url_filter import judge_urls, page_label
 from opsbeam.llm.warc import page_records, read_archives, write_archives
 from opsbeam.session import checkpoint_dir
 from opsbeam.sources.tables import table_path
@@ -67,7 +67,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the listed rules or by the record of similar paths."""
-    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES, page_label())
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Allows or blocks pages by their URL: listed rules first, then the record of similar paths.
 
-Pages that a rule decides are the labelled examples. Their host's paths form a tree in
-which segments that vary become wildcards, so ``/en/17.html`` and ``/en/18.html`` are one
-template. Templates of one branch that have examples are judged together if their shares of
-blocked pages differ by no more than chance. Pages without a rule are blocked if the
-smoothed share of their template is high; without any example of it, they are allowed.
+The paths of a host form a tree. Below each branch, segments that hold digits or are rare
+there become a wildcard, so ``/en/17.html`` and ``/en/18.html`` are one template. Pages that
+a rule decides are labelled examples; others are labelled by tell-tale words in their URL or
+by a text that keeps repeating itself. Templates of one branch are judged together if their
+shares of blocked examples differ by no more than chance. A page without a rule is blocked
+if the smoothed share of its template is high, and allowed where there is no example.
 """
 
 from __future__ import annotations
@@ -12,8 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A path segment with a smaller share of its host's pages, at its depth, is a wildcard.
+from opsbeam.session import checkpoint_dir
+
+#: A path segment with a smaller share of the pages of its branch is a wildcard.
 FIXED_SHARE = 0.02
+#: Segments below this depth are wildcards.
+DEPTH = 6
+#: Words of a URL, between other characters than letters, that mark a page as unwanted.
+TELL_TALE = ("ads", "adult", "bet", "bets", "casino", "pills", "porn", "spam", "xxx")
+#: A text of at least so many words of which so small a share is distinct keeps repeating itself.
+LEAST_WORDS, DISTINCT_SHARE = 50, 0.3
 #: The share of blocked pages where nothing is known, and how many pages' worth of it each template gets.
 NEUTRAL, PRIOR = 0.49, 5.0
 #: Standard errors by which the shares of two templates must differ to be judged apart.
@@ -40,26 +49,38 @@ def _rule(rules: list[tuple[str, str]]) -> Column:
     return F.coalesce(*cases) if cases else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _segments(path: Column) -> Column:
-    return F.filter(F.split(path, "/"), lambda s: s != "")
+def page_label() -> Column:
+    """Whether a page of ``url`` and ``html`` is unwanted by its own words; null if it has none."""
+    words = "(?i)(^|[^a-z])(" + "|".join(TELL_TALE) + ")([^a-z]|$)"
+    text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    found = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    repeats = (F.size(found) >= LEAST_WORDS) & (F.size(F.array_distinct(found)) < DISTINCT_SHARE * F.size(found))
+    return F.when(F.coalesce(F.col("url").rlike(words), F.lit(False)), True).when(F.size(found) > 0, repeats)
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, n) with the ``branch`` and ``template`` of each path."""
-    each = (paths.select("host", "n", F.posexplode(_segments(F.col("path"))).alias("depth", "segment"))
-            .groupBy("host", "depth", "segment").agg(F.sum("n").alias("n")))
-    total = each.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    # at most 1 / FIXED_SHARE segments of a host are fixed at a depth
-    fixed = (each.join(total, ["host", "depth"]).filter((F.col("n") >= FIXED_SHARE * F.col("total"))
-                                                        & ~F.col("segment").rlike("[0-9]"))
-             .groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("fixed")))
-    kept = F.transform(_segments(F.col("path")), lambda s, i: F.when(
-        F.array_contains("fixed", F.struct(i.alias("depth"), s.alias("segment"))), s).otherwise("*"))
-    parts = F.coalesce(kept, F.transform(_segments(F.col("path")), lambda s: F.lit("*")))
-    return (paths.join(fixed, "host", "left").withColumn("parts", parts)
-            .withColumn("template", F.concat(F.lit("/"), F.array_join("parts", "/")))
-            .withColumn("branch", F.concat(F.lit("/"), F.array_join(
-                F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))), "/"))))
+    """``paths`` (host, path, n and others) with the ``branch`` and ``template`` of each path, level by level."""
+    tree = paths.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumns(
+        {"branch": F.lit(""), "template": F.lit("")}).checkpoint()
+    for depth in range(DEPTH):
+        tree = tree.withColumn("segment", F.get("segments", F.lit(depth)))
+        each = tree.filter("segment is not null").groupBy("host", "template", "segment").agg(F.sum("n").alias("here"))
+        total = each.groupBy("host", "template").agg(F.sum("here").alias("total"))
+        # at most 1 / FIXED_SHARE segments of a branch stay
+        fixed = (each.join(total, ["host", "template"])
+                 .filter((F.col("here") >= FIXED_SHARE * F.col("total")) & ~F.col("segment").rlike("[0-9]"))
+                 .select("host", "template", "segment", F.lit(True).alias("stays")))
+        if each.isEmpty():
+            break
+        inside = F.col("segment").isNotNull()
+        below = F.concat("template", F.lit("/"), F.when(F.col("stays"), F.col("segment")).otherwise("*"))
+        tree = (tree.join(fixed, ["host", "template", "segment"], "left")
+                .withColumns({"branch": F.when(inside, F.col("template")).otherwise(F.col("branch")),
+                              "template": F.when(inside, below).otherwise(F.col("template"))})
+                .drop("segment", "stays").checkpoint())
+    rest = F.greatest(F.size("segments") - DEPTH, F.lit(0))
+    return tree.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest))).withColumn(
+        "template", F.when(F.col("template") == "", "/").otherwise(F.col("template"))).drop("segments", "segment")
 
 
 def _alike(hits: Column, n: Column, other_hits: Column, other_n: Column) -> Column:
@@ -68,21 +89,24 @@ def _alike(hits: Column, n: Column, other_hits: Column, other_n: Column) -> Colu
     return F.abs(hits / n - other_hits / other_n) <= DIFFERENT * F.sqrt(both * (1 - both) * (1 / n + 1 / other_n))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], label: Column | None = None) -> DataFrame:
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
 
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and a host with a path, like
     ``example.org/fr/``. A rule fits its host and all subdomains if the path starts with
     the rule's; the longest wins, and the first of equally long ones. ``rule`` is null for
-    pages judged by their template. A null URL, or one without ``://``, has an empty host
+    pages judged by their template. ``label`` says of pages without a rule whether they are
+    unwanted, as ``page_label`` does; null ones are no examples. A null URL, or one without ``://``, has an empty host
     and path.
     """
+    checkpoint_dir(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
-    ruled = (pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
+    label = F.lit(None).cast("boolean") if label is None else label
+    ruled = (pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("unwanted"))
              .withColumn("by_rule", _rule(rules)))
-    paths = ruled.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count("by_rule").alias("labelled"),
-        F.count_if(F.col("by_rule.verdict") == "block").alias("blocked"))
+    unwanted = F.when(F.col("by_rule").isNotNull(), F.col("by_rule.verdict") == "block").otherwise(F.col("unwanted"))
+    paths = ruled.withColumn("unwanted", unwanted).groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.count("unwanted").alias("labelled"), F.count_if("unwanted").alias("blocked"))
     placed = _templates(paths).select("host", "path", "branch", "template", "labelled", "blocked")
     sums = F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     own = placed.groupBy("host", "branch", "template").agg(*sums).filter("labelled > 0")
