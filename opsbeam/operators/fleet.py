@@ -49,17 +49,41 @@ def _session_listing(processes: DataFrame, cond: Column, text_len: int, with_sta
             .orderBy("server", "snapshot_ts", F.desc("time_s"), "id"))
 
 
+def _is_slow(threshold_s: int) -> Column:
+    return (_is_active(F.col("command")) & (F.col("time_s") >= threshold_s)
+            & F.col("state").isNotNull() & ~_in_lock_state(F.col("state")))
+
+
+def _is_locked() -> Column:
+    return _is_active(F.col("command")) & F.col("state").isNotNull() & _in_lock_state(F.col("state"))
+
+
 def slow_queries(processes: DataFrame, threshold_s: int = 60) -> DataFrame:
     """Active sessions running at least ``threshold_s`` that are not lock-waiting."""
-    cond = (_is_active(F.col("command")) & (F.col("time_s") >= threshold_s)
-            & F.col("state").isNotNull() & ~_in_lock_state(F.col("state")))
-    return _session_listing(processes, cond, 30, True)
+    return _session_listing(processes, _is_slow(threshold_s), 30, True)
 
 
 def locked_queries(processes: DataFrame) -> DataFrame:
     """Active sessions in a lock state, at any age."""
-    cond = _is_active(F.col("command")) & F.col("state").isNotNull() & _in_lock_state(F.col("state"))
-    return _session_listing(processes, cond, 40, False)
+    return _session_listing(processes, _is_locked(), 40, False)
+
+
+def statement_shape(sql: Column) -> Column:
+    """A statement without its values: texts, numbers and lists of them become one question mark."""
+    for pattern, by in ((r"'[^']*'", "?"), (r"(?<![0-9A-Za-z_])[0-9]+(?![0-9A-Za-z_])", "?"), (r"[ \t\r\n]+", " "),
+                        ("^ | $", ""), (r"\?( ?, ?\?)+", "?")):
+        sql = F.regexp_replace(sql, pattern, by)
+    return F.translate(sql, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def statement_load(processes: DataFrame, threshold_s: int = 60) -> DataFrame:
+    """Sessions, slow and locked ones, servers and the longest time of each kind of statement."""
+    active = distinct_sessions(processes.filter(_is_active(F.col("command")) & F.col("info").isNotNull()))
+    return (active.select(statement_shape(F.col("info")).alias("statement"), "server", "time_s",
+                          _is_slow(threshold_s).alias("is_slow"), _is_locked().alias("is_locked"))
+            .groupBy("statement").agg(F.count("*").alias("sessions"), F.count_if("is_slow").alias("slow"),
+                                      F.count_if("is_locked").alias("locked"), F.countDistinct("server").alias("servers"),
+                                      F.max("time_s").alias("max_time_s")))
 
 
 def lock_chains(lock_waits: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -236,3 +260,18 @@ SELECT queue, ts, seq, pending, current_replicas, desired,
 FROM (SELECT *, least(greatest(ceil(pending / 50000.0), 1), 25)::INTEGER AS desired
       FROM scaling_ticks WHERE pending IS NOT NULL)
 """
+
+_LOCKED = "lower(state) IN (" + ", ".join(f"'{x.lower()}'" for x in LOCK_STATES) + ")"
+
+# numbers are replaced twice, as neighbours may share what stands between them
+STATEMENT_LOAD_SQL = rf"""
+WITH s AS (SELECT DISTINCT ON (server, snapshot_ts, id) * FROM db_processes WHERE lower(command) <> 'sleep' AND info IS NOT NULL),
+a AS (SELECT *, regexp_replace(info, '''[^'']*''', '?', 'g') AS t FROM s),
+b AS (SELECT *, regexp_replace(regexp_replace(t, '(^|[^0-9A-Za-z_])[0-9]+($|[^0-9A-Za-z_])', '\1?\2', 'g'),
+                               '(^|[^0-9A-Za-z_])[0-9]+($|[^0-9A-Za-z_])', '\1?\2', 'g') AS u FROM a),
+c AS (SELECT *, trim(regexp_replace(u, '[ \t\r\n]+', ' ', 'g')) AS v FROM b)
+SELECT lower(regexp_replace(v, '\?( ?, ?\?)+', '?', 'g')) AS statement, count(*) AS sessions,
+       count(*) FILTER (time_s >= 60 AND state IS NOT NULL AND NOT {_LOCKED}) AS slow,
+       count(*) FILTER (state IS NOT NULL AND {_LOCKED}) AS locked, count(DISTINCT server) AS servers, max(time_s) AS max_time_s
+FROM c GROUP BY 1
+"""

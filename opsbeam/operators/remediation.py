@@ -135,8 +135,9 @@ def apply_cooldown(matches: DataFrame) -> DataFrame:
 COOLDOWN_COLUMNS = ["incident_id", "kind", "seq", "rule_name", "action", "probable_root_cause", "executed_at"]
 
 
-def plan_actions(fired: DataFrame, dry_run: bool = True, actions: dict[str, ActionBuilder] | None = None) -> DataFrame:
-    """One remediation record per firing; an unknown action fails the job."""
+def plan_actions(fired: DataFrame, dry_run: bool = True, actions: dict[str, ActionBuilder] | None = None,
+                 carry: list[str] = ()) -> DataFrame:
+    """One remediation record per firing; an unknown action fails the job. ``carry`` names further columns to keep."""
     actions = actions or ACTIONS
     service = F.col("probable_root_cause")
     params = F.col("params")
@@ -148,4 +149,19 @@ def plan_actions(fired: DataFrame, dry_run: bool = True, actions: dict[str, Acti
                                                  F.coalesce(F.col("action"), F.lit("NULL")))).cast("string"))
     message = F.concat(F.lit(DRY_RUN_PREFIX), text) if dry_run else text
     return fired.select("incident_id", "rule_name", "action", F.lit(dry_run).alias("dry_run"),
-                        F.lit(True).alias("success"), message.alias("message"), "executed_at")
+                        F.lit(True).alias("success"), message.alias("message"), "executed_at", *carry)
+
+
+def compare_plans(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """What another rule book would do at each signal, from the records of both with ``kind`` and ``seq``."""
+    def of(plan: DataFrame, book: str) -> DataFrame:
+        return plan.select("kind", "seq", F.struct("incident_id", "executed_at").alias(f"{book}_at"),
+                           F.col("rule_name").alias(f"{book}_rule"), F.col("message").alias(f"{book}_message"))
+
+    same = (F.col("current_rule") == F.col("proposed_rule")) & (F.col("current_message") == F.col("proposed_message"))
+    change = (F.when(F.col("current_rule").isNull(), "added").when(F.col("proposed_rule").isNull(), "dropped")
+              .when(same, "kept").otherwise("changed"))
+    at = F.coalesce("current_at", "proposed_at")
+    return of(current, "current").join(of(proposed, "proposed"), ["kind", "seq"], "full").select(
+        "kind", "seq", at["incident_id"].alias("incident_id"), at["executed_at"].alias("executed_at"), change.alias("change"),
+        "current_rule", "proposed_rule", "current_message", "proposed_message")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsbeam.operators.graph import distinct_edges
@@ -52,3 +52,37 @@ def request_bottlenecks(spans: DataFrame, env: str = PROD) -> DataFrame:
              .agg(F.count_distinct("trace_id").alias("requests"), F.count("*").alias("calls"), F.sum(own).alias("own_us")))
     total = F.sum("own_us").over(Window.partitionBy("entry_service", "entry_resource"))
     return spent.withColumn("share", F.try_divide(F.col("own_us").cast("double"), total.cast("double")))
+
+
+SLOT_S = 600
+
+
+def incident_impact(incidents: DataFrame, spans: DataFrame, env: str = PROD, close_after_s: int = 300) -> DataFrame:
+    """How many requests each incident touched, how many of these failed, and where they came in.
+
+    A request is a trace with a root span, the earliest of which is its entry. An incident
+    touches it by any span on one of its entities between its opening and its closing,
+    ``close_after_s`` after its last signal. Both are cut into slots of time, so that a busy
+    service is compared within a slot only.
+    """
+    spans = distinct_spans(spans.filter(F.col("env") == env).select(
+        "span_id", "trace_id", "parent_span_id", "service", "ts", "is_error"))
+    entries = (spans.filter("parent_span_id is null").groupBy("trace_id")
+               .agg(F.min_by(F.struct("service", "is_error"), F.struct("ts", "span_id")).alias("entry")))
+    end = F.timestamp_micros(F.unix_micros("last_seen_at") + close_after_s * 1_000_000)
+
+    def slot(ts: str) -> Column:
+        return F.floor(F.unix_micros(ts) / (SLOT_S * 1_000_000))
+
+    open_in = (incidents.select("incident_id", "opened_at", end.alias("closes_at"), F.explode("entities").alias("service"))
+               .withColumn("slot", F.explode(F.sequence(slot("opened_at"), slot("closes_at")))))
+    touched = (spans.select("trace_id", "service", "ts", slot("ts").alias("slot")).join(open_in, ["service", "slot"])
+               .filter(F.col("ts").between(F.col("opened_at"), F.col("closes_at"))).select("incident_id", "trace_id").distinct())
+    failed = F.col("entry.is_error")
+    counts = touched.join(entries, "trace_id").groupBy("incident_id").agg(
+        F.count("*").alias("requests"), F.count_if(failed).alias("failed_requests"),
+        F.array_sort(F.collect_set(F.when(failed, F.col("entry.service")))).alias("failed_entries"))
+    return incidents.select("incident_id", "severity", "probable_root_cause").join(counts, "incident_id", "left").select(
+        "incident_id", "severity", "probable_root_cause", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("failed_requests", F.lit(0)).alias("failed_requests"),
+        F.coalesce("failed_entries", F.array().cast("array<string>")).alias("failed_entries"))

@@ -22,6 +22,10 @@ def locked_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.locked_queries(read_table(spark, data_dir, "db_processes"))
 
 
+def statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.statement_load(read_table(spark, data_dir, "db_processes"))
+
+
 def lock_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.lock_chains(read_table(spark, data_dir, "db_lock_waits"),
                              read_table(spark, data_dir, "db_transactions"))

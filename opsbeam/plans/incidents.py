@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsbeam.operators import incidents as inc
-from opsbeam.operators import metrics, remediation, templates
+from opsbeam.operators import metrics, remediation, templates, traces
 from opsbeam.operators.graph import upstream_pairs
 from opsbeam.plans import detection
 from opsbeam.session import checkpoint_dir, work_dir
@@ -171,6 +171,18 @@ def incident_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.recovery_times(st.summary(), st.records(_rules(spark, data_dir)))
 
 
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that each incident touched, from the traces of the same time."""
+    return traces.incident_impact(incident_state(spark, data_dir).summary(), read_table(spark, data_dir, "spans"))
+
+
+def try_rules(spark: SparkSession, data_dir: str, proposed: DataFrame) -> DataFrame:
+    """What a proposed rule book would have done at past incidents, against the present one. Nothing is stored."""
+    st = incident_state(spark, data_dir)
+    plans = (remediation.plan_actions(st.firings(rules), carry=["kind", "seq"]) for rules in (_rules(spark, data_dir), proposed))
+    return remediation.compare_plans(*plans)
+
+
 def incident_details(spark: SparkSession, data_dir: str) -> DataFrame:
     st = incident_state(spark, data_dir)
     records = st.records(_rules(spark, data_dir))

@@ -48,6 +48,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("status", _S), ("updated_at", _TS)),
 }
 
+SCHEMAS |= {"agent_points": SCHEMAS["metric_points"], "agent_lines": SCHEMAS["log_lines"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

@@ -7,7 +7,8 @@ import pytest
 from opsbeam.session import build_session
 
 TABLES = ("metric_points", "log_lines", "service_edges", "remediation_rules", "spans", "db_processes",
-          "db_transactions", "db_lock_waits", "db_checks", "scaling_ticks", "work_items", "archive_files")
+          "db_transactions", "db_lock_waits", "db_checks", "scaling_ticks", "work_items", "archive_files", "agent_points",
+          "agent_lines")
 
 
 def data_root() -> str:

@@ -10,6 +10,7 @@ CASES = [
     ("slow_queries", ops.SLOW_QUERIES_SQL),
     ("locked_queries", ops.LOCKED_QUERIES_SQL),
     ("lock_chains", ops.LOCK_CHAINS_SQL),
+    ("statement_load", ops.STATEMENT_LOAD_SQL),
     ("db_health_report", ops.DB_HEALTH_REPORT_SQL),
     ("uptime_transitions", ops.UPTIME_TRANSITIONS_SQL),
     ("replication_health", ops.REPLICATION_HEALTH_SQL),
