@@ -124,7 +124,7 @@ def _positives(books: Books, width: int, number: int):
         found: list[tuple] = []
         if rows.num_rows and anchors.num_rows:
             shard, ids = Shard(_matrix(rows["vector"], width), books), rows["vec_id"].to_numpy()
-            for me, anchor in zip(anchors["vec_id"].to_pylist(), _matrix(anchors["vector"], width)):
+            for me, anchor in zip(anchors["me"].to_pylist(), _matrix(anchors["anchor"], width)):
                 best_id, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 for places, scores, rest in shard.visit(anchor):
                     other = ids[places] != me
@@ -145,8 +145,8 @@ def _negatives(books: Books, width: int, number: int, low: int, high: int):
         if rows.num_rows and anchors.num_rows:
             shard, ids = Shard(_matrix(rows["vector"], width), books), rows["vec_id"].to_numpy()
             labels = rows["label"].to_numpy()
-            for me, label, anchor, positives in zip(anchors["vec_id"].to_pylist(), anchors["label"].to_pylist(),
-                                                    _matrix(anchors["vector"], width), anchors["positives"].to_pylist()):
+            for me, label, anchor, positives in zip(anchors["me"].to_pylist(), anchors["own"].to_pylist(),
+                                                    _matrix(anchors["anchor"], width), anchors["positives"].to_pylist()):
                 # the window of each positive's score p: low * p <= 100 * score <= high * p
                 scores_of = np.array([p["positive_score"] for p in positives], np.int64)
                 least, most = -(-low * scores_of // 100), high * scores_of // 100
@@ -200,28 +200,29 @@ def hard_negatives(vectors: DataFrame, anchors: Column, scale: int = 256, positi
     width = max(2, size.width or 0)
     books = _fit(rows, width)
 
-    def dealt(df: DataFrame, one: str, shards: int, other: str, copies: int) -> DataFrame:
+    def dealt(df: DataFrame, ident: str, one: str, shards: int, other: str, copies: int) -> DataFrame:
         """Rows dealt by hash to ``shards``, with a copy for each part of the other side."""
-        return df.withColumn(one, F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn(
+        return df.withColumn(one, F.pmod(F.xxhash64(ident), F.lit(shards))).withColumn(
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
 
     def parts(number: int | None, each: int) -> int:
         return -(-(number or 1) // each) or 1
 
-    asked = rows.filter("anchor").select("vec_id", "label", "vector")
+    # both sides come from one table, so their columns need names of their own
+    asked = rows.filter("anchor").select(F.col("vec_id").alias("me"), F.col("label").alias("own"), F.col("vector").alias("anchor"))
     shards, blocks = parts(size.label_rows, SHARD), parts(size.label_anchors, BLOCK)
     keys = ["label", "shard", "block"]
-    near = (dealt(rows.drop("anchor"), "shard", shards, "block", blocks).groupBy(*keys)
-            .cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy(*keys))
+    near = (dealt(rows.drop("anchor"), "vec_id", "shard", shards, "block", blocks).groupBy(*keys)
+            .cogroup(dealt(asked, "me", "own_block", blocks, "own_shard", shards).groupBy("own", "own_shard", "own_block"))
             .applyInArrow(_positives(books, width, positives), "anchor_id long, positive_id long, positive_score long"))
     near = _first(near, ["anchor_id"], "positive_score", "positive_id", positives)
     near = near.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    asked = asked.join(near, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id").checkpoint()
+    asked = asked.join(near, F.col("me") == F.col("anchor_id")).drop("anchor_id").checkpoint()
 
     shards, blocks = parts(size.rows, SHARD), parts(size.anchors, BLOCK)
     keys = ["shard", "block"]
-    far = (dealt(rows.drop("anchor"), "shard", shards, "block", blocks).groupBy(*keys)
-           .cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy(*keys))
+    far = (dealt(rows.drop("anchor"), "vec_id", "shard", shards, "block", blocks).groupBy(*keys)
+           .cogroup(dealt(asked, "me", "own_block", blocks, "own_shard", shards).groupBy("own_shard", "own_block"))
            .applyInArrow(_negatives(books, width, negatives, low, high),
                          "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"))
     return _first(far, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(

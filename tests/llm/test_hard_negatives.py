@@ -38,7 +38,7 @@ def test_equals_all_pairs(spark, monkeypatch, shard):
     df = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<double>, label int, shard int")
     got = hard_negatives(df, F.col("vec_id") % 5 == 0)
     assert sorted(map(tuple, got.collect())) == expected(rows)
-    assert len(expected(rows)) > 500
+    assert got.count() == len(expected(rows)) > 500
 
 
 def test_no_rows(spark):
