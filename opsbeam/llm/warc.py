@@ -18,6 +18,8 @@ from opsbeam.session import checkpoint_dir, ship_package
 SHARED_BYTES = 100
 #: About the size of a file, which a task reads whole, and of a record's headers.
 FILE_BYTES, HEADER_BYTES = 64 << 20, 600
+#: Gzip members are read so many bytes at a time.
+PIECE_BYTES = 1 << 14
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -122,12 +124,15 @@ def _record(data: bytes, start: int) -> tuple[dict, int] | str:
 
 def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
     """What the gzip member at ``start`` holds, and its end; None if it is damaged."""
-    unzip = zlib.decompressobj(31)
+    unzip, view, out, at = zlib.decompressobj(31), memoryview(data), [], start
     try:
-        out = unzip.decompress(memoryview(data)[start:]) + unzip.flush()
+        # in pieces, as what follows the member is copied
+        while at < len(data) and not unzip.eof:
+            out.append(unzip.decompress(view[at:at + PIECE_BYTES]))
+            at = min(at + PIECE_BYTES, len(data))
     except zlib.error:
         return None
-    return (out, len(data) - len(unzip.unused_data)) if unzip.eof else None
+    return (b"".join(out), at - len(unzip.unused_data)) if unzip.eof else None
 
 
 def salvage(data: bytes) -> Iterator[dict]:

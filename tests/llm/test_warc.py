@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from opsbeam.llm import warc
 from opsbeam.llm.warc import page_records, read_archives, salvage, write_archives
 
 
@@ -88,3 +89,32 @@ def test_only_http_blocks_have_headers():
     for kind, content_type in (("conversion", "text/plain"), ("resource", "text/html"), ("metadata", "application/warc-fields")):
         found, = salvage(written(kind, content_type, "sha1:" + base64.b32encode(hashlib.sha1(text).digest()).decode(), text))
         assert (found["payload"], found["payload_bytes"]) == (text, len(text))
+
+
+def test_gzip_members_of_all_sizes():
+    rng = random.Random(8)
+    payloads = [rng.randbytes(n) for n in (0, 10, 16_000, 16_384, 50_000, 200_000, 3)]
+    data = b"".join(gzip.compress(record(i, p)) for i, p in enumerate(payloads))
+    assert [x["payload"] for x in salvage(data)] == payloads
+
+
+def test_reads_little_beyond_each_gzip_member(monkeypatch):
+    """Bytes handed to the decompressor grow with the file, not with its square."""
+    given = []
+
+    class Counting:
+        def __init__(self, bits):
+            self.inner = real(bits)
+
+        def decompress(self, piece):
+            given.append(len(piece))
+            return self.inner.decompress(piece)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+    real = warc.zlib.decompressobj
+    monkeypatch.setattr(warc.zlib, "decompressobj", Counting)
+    data = gzip.compress(record(1, b"x" * 50)) * 1000
+    assert len(list(salvage(data))) == 1000
+    assert sum(given) <= len(data) + 1000 * warc.PIECE_BYTES
