@@ -69,9 +69,12 @@ def locked_queries(processes: DataFrame) -> DataFrame:
 
 
 def statement_shape(sql: Column) -> Column:
-    """A statement without its values: texts, numbers and lists of them become one question mark."""
+    """A statement without its values: texts, numbers and lists of them become one question mark.
+
+    The list pattern never gives back what it took, so that lists of any length match without recursion.
+    """
     for pattern, by in ((r"'[^']*'", "?"), (r"(?<![0-9A-Za-z_])[0-9]+(?![0-9A-Za-z_])", "?"), (r"[ \t\r\n]+", " "),
-                        ("^ | $", ""), (r"\?( ?, ?\?)+", "?")):
+                        ("^ | $", ""), (r"\?(?: ?, ?\?)++", "?")):
         sql = F.regexp_replace(sql, pattern, by)
     return F.translate(sql, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

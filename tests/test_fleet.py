@@ -50,3 +50,9 @@ def test_cooldown_equal_elapsed_fires(spark):
                                "key string, ts timestamp, n long")
     fired = sorted(r.n for r in cooldown_filter(df, ["key"], ["ts", "n"], "ts", 300).collect())
     assert fired == [0, 300, 600]
+
+
+def test_statement_with_a_long_value_list(spark):
+    values = ", ".join(str(i) for i in range(100_000))
+    df = spark.createDataFrame([(f"SELECT a FROM t WHERE id IN ({values}) AND b = 'x'",)], "info string")
+    assert df.select(ops.statement_shape(df["info"])).first()[0] == "select a from t where id in (?) and b = ?"
