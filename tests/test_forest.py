@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from opsbeam.operators import features, forest
 from opsbeam.plans import forest as plans
@@ -96,3 +97,12 @@ def test_multivariate_signal_text(spark):
     assert r.description == ("multivariate outlier across cpu_pct, mem_pct, latency_ms "
                              "(top factor: mem_pct, 2.2σ from window mean)")
     assert r.severity == "critical" and r.source_id == "iforest" and r.kind == "multivariate"
+
+
+def test_forest_work_of_one_entity_is_dealt_out(spark):
+    df = spark.range(6000).selectExpr("id AS seq", "'svc' AS entity", "timestamp_seconds(id) AS ts",
+                                      "array(rand(1), rand(2), rand(3)) AS features")
+    flagged = forest.forest_anomalies(df, trees=5)
+    assert flagged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = flagged.withColumn("task", spark_partition_id()).select("task").distinct().count()
+    assert tasks > 1
