@@ -299,64 +299,46 @@ def stream_request_monitors(raw: DataFrame, env: str = "prod", warn: float = 1.0
     return {"states": states, "notifications": notes}
 
 
+FOREST_RUN_SCHEMA = "entity string, number long, start int, seq array<long>, ts_us array<long>, vectors array<double>"
+
+
 class ForestState:
-    """One entity's latest feature values, recent vectors and current model epoch."""
+    """One entity's latest feature values, its count of vectors and the last of them."""
 
-    def __init__(self, dims: int, window: int):
-        self.latest = [None] * dims
+    def __init__(self, dims: int):
+        self.latest = np.full(dims, np.nan)
         self.n = 0
-        self.recent: list[list[float]] = []
-        self.window = window
-        self.epoch: int | None = None
-        self.train: np.ndarray | None = None
-
-
-def _forest_step(features: list[str], window: int, min_fit: int, retrain: int, contamination: float, trees: int,
-                 seed: int, subsample: int):
-    import zlib
-    index = {f: i for i, f in enumerate(features)}
-    period = retrain + 1
-
-    def score(entity, epoch, train, targets):
-        rng = np.random.default_rng([seed, zlib.crc32(str(entity).encode("utf-8")), epoch])
-        scores = forest.isolation_scores(train, np.array([t[3] for t in targets], dtype=np.float64), trees, rng,
-                                         subsample)
-        threshold = float(np.quantile(scores[: len(train)], 1.0 - contamination))
-        out = []
-        for t, sc in zip(targets, scores[len(train):].tolist()):
-            if sc > threshold:
-                out.append((t[0], entity, t[1], t[2], sc, threshold))
-        return out
+        self.recent = np.empty((0, dims))
+
+
+def _vector_runs_step(features: list[str], window: int, min_fit: int, retrain: int):
+    """Cuts an entity's new vectors into runs that can be scored apart, each with the vectors that train it."""
+    size = forest.block_size(window, retrain)
+    lead = window + retrain - 1
 
     def step(key, state, rows: pd.DataFrame):
-        st = state if state is not None else ForestState(len(features), window)
-        entity = key[0]
-        flagged = []
-        targets = []
-        for seq, ts_us, metric, value in rows[["seq", "ts_us", "metric", "value"]].itertuples(index=False, name=None):
-            i = index.get(metric)
-            if i is not None:
-                st.latest[i] = float(value)
-            if any(v is None for v in st.latest):
-                continue
-            st.n += 1
-            vec = list(st.latest)
-            st.recent.append(vec)
-            if len(st.recent) > window:
-                del st.recent[0]
-            if st.n < min_fit:
-                continue
-            k = (st.n - min_fit) // period
-            if k != st.epoch:
-                if targets:
-                    flagged.extend(score(entity, st.epoch, st.train, targets))
-                    targets = []
-                st.epoch = k
-                st.train = np.array(st.recent, dtype=np.float64)
-            targets.append((int(seq), int(ts_us), k, vec))
-        if targets:
-            flagged.extend(score(entity, st.epoch, st.train, targets))
-        return st, pd.DataFrame(flagged, columns=["seq", "entity", "ts_us", "epoch", "score", "threshold"])
+        st = state if state is not None else ForestState(len(features))
+        metric = rows["metric"].to_numpy(dtype=object)
+        value = rows["value"].to_numpy(dtype=np.float64)
+        latest = pd.DataFrame({i: np.where(metric == f, value, np.nan) for i, f in enumerate(features)})
+        latest = latest.ffill().fillna(dict(enumerate(st.latest))).to_numpy()
+        st.latest = latest[-1].copy()
+        complete = ~np.isnan(latest).any(axis=1)
+        seq, ts_us = (rows[c].to_numpy(dtype=np.int64)[complete] for c in ("seq", "ts_us"))
+        known = len(st.recent)
+        vectors = np.vstack([st.recent, latest[complete]])
+        runs = []
+        start = 0
+        while start < len(seq):
+            # runs end where an epoch does
+            end = min(start + size - (st.n + 1 + start - min_fit) % size, len(seq))
+            low = max(known + start - lead, 0)
+            runs.append((key[0], st.n + 1 + low - known, known + start - low, seq[start:end], ts_us[start:end],
+                         vectors[low: known + end].ravel()))
+            start = end
+        st.n += len(seq)
+        st.recent = vectors[-lead:].copy()
+        return st, pd.DataFrame(runs, columns=["entity", "number", "start", "seq", "ts_us", "vectors"])
     return step
 
 
@@ -377,9 +359,19 @@ def stream_forest(raw: DataFrame, features=DEFAULT_FEATURES, window: int = 200,
     acc = parts.pop("accepted")
     rows = acc.select("seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), CLOCK,
                       HEARTBEAT)
-    step = _forest_step(features, window, min_fit, retrain, contamination, trees, seed, subsample)
-    out = ordered_release(rows, ["entity"], ["ts_us", "seq"], "ts_us", forest.FOREST_SCHEMA, batch_step(step),
-                          dedupe="seq")
+    runs = ordered_release(rows, ["entity"], ["ts_us", "seq"], "ts_us", FOREST_RUN_SCHEMA,
+                           batch_step(_vector_runs_step(features, window, min_fit, retrain)), dedupe="seq")
+    outliers = forest.epoch_scorer(window, min_fit, retrain, contamination, trees, seed, subsample)
+
+    def score(batches):
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                found = outliers(r.entity, r.number, r.vectors.reshape(-1, len(features)), r.start)
+                found["position"] -= r.start
+                yield forest.outlier_rows(r.entity, r.seq, r.ts_us, found)
+
+    spread = runs.withColumn("run", F.xxhash64("entity", "number")).repartition("run")
+    out = spread.mapInPandas(score, forest.FOREST_SCHEMA)
     parts["outliers"] = out.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "epoch", "score",
                                    "threshold")
     return parts

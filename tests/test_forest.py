@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql.functions import spark_partition_id
 
@@ -8,6 +9,7 @@ from opsbeam.operators import features, forest
 from opsbeam.plans import forest as plans
 from opsbeam.sources.ingest import valid_metric_points
 from opsbeam.sources.tables import read_table
+from opsbeam.streaming import jobs
 
 FEATS = ["cpu_pct", "mem_pct", "latency_ms"]
 
@@ -106,3 +108,22 @@ def test_forest_work_of_one_entity_is_dealt_out(spark):
     assert flagged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = flagged.withColumn("task", spark_partition_id()).select("task").distinct().count()
     assert tasks > 1
+
+
+def test_streamed_vectors_leave_in_runs_that_score_alike():
+    # Made-up points of one entity, released in two parts.
+    rng = np.random.default_rng(5)
+    points = pd.DataFrame({"seq": range(5000), "ts_us": range(5000), "metric": [FEATS[i % 3] for i in range(5000)],
+                           "value": rng.normal(50, 5, 5000)})
+    step = jobs._vector_runs_step(FEATS, 200, 30, 50)
+    state, first = step(("svc",), None, points[:1234])
+    _, second = step(("svc",), state, points[1234:])
+    runs = pd.concat([first, second])
+    assert len(runs) > 3
+    outliers = forest.epoch_scorer(200, 30, 50, 0.05, 10, 42, 256)
+    got = [(int(r.seq[f.position - r.start]), f.epoch, f.score, f.threshold) for r in runs.itertuples()
+           for f in outliers("svc", r.number, r.vectors.reshape(-1, 3), r.start).itertuples()]
+    _, whole = step(("svc",), None, points)
+    vectors = np.vstack([r.vectors.reshape(-1, 3)[r.start:] for r in whole.itertuples()])
+    want = [(f.position + 2, f.epoch, f.score, f.threshold) for f in outliers("svc", 1, vectors, 0).itertuples()]
+    assert got == want
