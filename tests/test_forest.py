@@ -127,3 +127,20 @@ def test_streamed_vectors_leave_in_runs_that_score_alike():
     vectors = np.vstack([r.vectors.reshape(-1, 3)[r.start:] for r in whole.itertuples()])
     want = [(f.position + 2, f.epoch, f.score, f.threshold) for f in outliers("svc", 1, vectors, 0).itertuples()]
     assert got == want
+
+
+def test_attribution_over_several_blocks(spark):
+    # 600 vectors fill three blocks of 200 exactly, so a fourth holds only rows that came before it.
+    df = spark.range(600).selectExpr("id AS seq", "'svc' AS entity", "timestamp_seconds(id) AS ts",
+                                     "array(rand(1), id div 250, rand(3)) AS features").checkpoint()
+    x = np.array([r.features for r in df.orderBy("seq").collect()], dtype=float)
+    mean, sd, flat = features.window_stats(x, 0, 200)
+    got = {r.seq: r for r in features.feature_attribution(df, block=200).collect()}
+    assert len(got) == 600
+    for i in range(600):
+        w = x[max(i - 199, 0): i + 1]
+        assert np.allclose(mean[i], w.mean(axis=0)) and np.allclose(sd[i], w.std(axis=0))
+        assert flat[i].tolist() == (np.ptp(w, axis=0) == 0).tolist()
+        dev = np.where(flat[i], 0, np.abs(x[i] - w.mean(axis=0)) / np.where(sd[i] == 0, 1e-9, sd[i]))
+        assert got[i].window_size == len(w)
+        assert np.allclose([t.deviation for t in got[i].top_features], sorted(dev, reverse=True))
