@@ -1,13 +1,11 @@
 """The incident job as a chain of streams.
 
-Spark allows one ``applyInPandasWithState`` per query, so the job runs as
-three queries joined by Parquet tables, each exactly-once through its own
-checkpoint:
+The job runs as three queries joined by Parquet tables, each exactly-once
+through its own checkpoint:
 
 1. the metric and log detectors (``stream_ewma`` and ``stream_templates`` with
-   ``progress``), whose outputs carry the watermark that emitted them;
-2. ``stream_incidents``: signals from both detector tables, watermarked on
-   emission, assigned to incidents per graph component in exact signal order;
+   ``progress``), whose outputs say up to which time they are complete;
+2. ``stream_incidents``: signals from both detector tables, assigned to incidents per graph component in exact signal order;
    it writes, per signal, the incident as it stood after it, and an incident
    row whenever an incident changes or closes;
 3. ``stream_cooldown``: the rule book over those per-signal rows, then the
@@ -32,7 +30,8 @@ from opsbeam.operators import incidents as inc
 from opsbeam.operators import metrics, remediation, templates
 from opsbeam.operators.graph import distinct_edges, graph_nodes, upstream_pairs, weak_components
 from opsbeam.operators.scan import cooldown_step
-from opsbeam.streaming.ordered import EMITTED, HEARTBEAT, batch_step, keep, ordered_release, read_progressive
+from opsbeam.streaming.ordered import (CLOCK, EMITTED, HEARTBEAT, SOURCE, Released, batch_step, keep, ordered_release,
+                                       read_progressive)
 
 US = 1_000_000
 ROOT_CAUSE_HOPS = 3
@@ -74,7 +73,7 @@ def fixed_profile(spark: SparkSession, edges: DataFrame, checkpoint_root: str) -
 
 
 class _Incident:
-    __slots__ = ("id", "opened", "last", "count", "members", "outs", "ins", "down", "first", "reach",
+    __slots__ = ("id", "opened", "last", "count", "members", "outs", "ins", "above", "first", "reach", "root",
                  "worst", "seen")
 
     def __init__(self, iid: str, t: int):
@@ -85,22 +84,27 @@ class _Incident:
         self.members: set[str] = set()
         self.outs: set[str] = set()
         self.ins: set[str] = set()
-        self.down: dict[str, frozenset] = {}
+        self.above: dict[str, list[str]] = {}  # the members upstream of an entity, itself a member or not
         self.first: dict[str, tuple] = {}
         self.reach: dict[str, int] = {}
+        self.root: str | None = None
         self.worst: tuple[int, str] | None = None
         self.seen: set[str] = set()
 
     def add(self, entity: str, order: tuple, out1, in1, down, severity, description, terms) -> None:
         if entity not in self.members:
-            dset = frozenset(down)
-            self.reach[entity] = sum(1 for m in self.members if m in dset)
-            for m in self.members:
-                if entity in self.down[m]:
-                    self.reach[m] += 1
-            self.members.add(entity)
-            self.down[entity] = dset
+            below = set(down)
             self.first[entity] = order
+            self.reach[entity] = sum(1 for d in below if d in self.members)
+            grown = self.above.get(entity, [])
+            for m in grown:
+                self.reach[m] += 1
+            for d in below:
+                self.above.setdefault(d, []).append(entity)
+            self.members.add(entity)
+            # a member's reach only grows, so no other member can become the root now
+            self.root = min((*grown, entity, *[self.root] * (self.root is not None)),
+                            key=lambda m: (-self.reach[m], self.first[m], m))
             self.outs.update(out1)
             self.ins.update(in1)
         self.count += 1
@@ -112,17 +116,17 @@ class _Incident:
             text = description.lower()
             self.seen.update(t for t in terms if t in text)
 
-    def root(self) -> str:
-        return min(self.members, key=lambda m: (-self.reach[m], self.first[m], m))
-
     def row(self, status: str) -> dict:
         return {"rtype": "incident", "incident_id": self.id, "status": status, "severity": self.worst[1],
-                "entities": sorted(self.members), "probable_root_cause": self.root(), "opened_us": self.opened,
+                "entities": sorted(self.members), "probable_root_cause": self.root, "opened_us": self.opened,
                 "last_seen_us": self.last, "signal_count": self.count}
 
 
 def _assign_step(window_us: int, close_us: int, terms: list[str]):
-    """Greedy assignment of one component's released signals, with incident rows for every change."""
+    """Greedy assignment of one component's released signals, with incident rows for every change.
+
+    Only incident rows list the members: on every signal of a large incident they would be its square.
+    """
     columns = [f.split()[0] for f in TIMELINE_SCHEMA.split(", ")]
 
     def step(key, state, rows: pd.DataFrame, wm_us: int):
@@ -155,8 +159,8 @@ def _assign_step(window_us: int, close_us: int, terms: list[str]):
                 touched[chosen.id] = chosen
                 out.append({"rtype": "signal", "incident_id": chosen.id, "status": "open", "kind": kind, "seq": seq,
                             "entity": e, "ts_us": t, "kind_rank": krank, "description": desc,
-                            "severity": chosen.worst[1], "entities": sorted(chosen.members),
-                            "probable_root_cause": chosen.root(), "opened_us": chosen.opened, "last_seen_us": t,
+                            "severity": chosen.worst[1],
+                            "probable_root_cause": chosen.root, "opened_us": chosen.opened, "last_seen_us": t,
                             "signal_count": chosen.count, "seen_terms": sorted(chosen.seen)})
         alive = []
         for x in open_:
@@ -178,7 +182,7 @@ def _assign_step(window_us: int, close_us: int, terms: list[str]):
 
 def _signals(anomalies: DataFrame, mined: DataFrame) -> DataFrame:
     """Metric and log signals of the detector streams, heartbeats kept."""
-    carry = [HEARTBEAT, "emitted_at"]
+    carry = [HEARTBEAT, CLOCK, SOURCE]
     ms = metrics.metric_signals(anomalies, carry=carry)
     ls = templates.log_signals(mined, carry=carry, keep_rows=keep)
     return ms.select(*inc.SIGNAL_COLUMNS, *carry).unionByName(ls.select(*inc.SIGNAL_COLUMNS, *carry))
@@ -186,7 +190,7 @@ def _signals(anomalies: DataFrame, mined: DataFrame) -> DataFrame:
 
 def stream_incidents(spark: SparkSession, anomalies_path: str, templates_path: str, profile: DataFrame,
                      terms: list[str] | None = None, window_s: int = 120,
-                     close_after_s: int = 300) -> dict[str, DataFrame]:
+                     close_after_s: int = 300) -> dict[str, Released]:
     """Incident stream over the detector tables at ``anomalies_path`` and ``templates_path``.
 
     Both tables must have been written by the detector streams with
@@ -194,24 +198,20 @@ def stream_incidents(spark: SparkSession, anomalies_path: str, templates_path: s
     per-signal rows record (``remediation.rule_terms``).
     """
     from opsbeam.streaming.jobs import ANOMALY_OUTPUT_SCHEMA, TEMPLATE_OUTPUT_SCHEMA
-    anomalies = read_progressive(spark, anomalies_path, ANOMALY_OUTPUT_SCHEMA)
-    mined = read_progressive(spark, templates_path, TEMPLATE_OUTPUT_SCHEMA)
-    anomalies = anomalies.withColumn(HEARTBEAT, F.col("seq").isNull())
-    mined = mined.withColumn(HEARTBEAT, F.col("seq").isNull())
+    anomalies = read_progressive(spark, anomalies_path, ANOMALY_OUTPUT_SCHEMA, "metric")
+    mined = read_progressive(spark, templates_path, TEMPLATE_OUTPUT_SCHEMA, "log")
     sig = (_signals(anomalies, mined).withColumn("ts_us", F.unix_micros(F.col("ts")))
            .withColumn("kind_rank", inc.kind_rank(F.col("kind"))))
     prof = profile.select("entity", "component", "out1", "in1", "down")
     joined = sig.join(prof, "entity", "left")
     rows = joined.select(
         F.when(~F.col(HEARTBEAT), F.coalesce("component", "entity")).alias("component"), "ts_us", "seq", "kind_rank",
-        "kind", "entity", "description", "severity", HEARTBEAT, "emitted_at",
+        "kind", "entity", "description", "severity", HEARTBEAT, CLOCK, SOURCE,
         F.coalesce("out1", F.array("entity")).alias("out1"), F.coalesce("in1", F.array("entity")).alias("in1"),
         F.coalesce("down", F.array().cast("array<string>")).alias("down"))
     step, _ = _assign_step(window_s * US, close_after_s * US, sorted(terms or []))
-    out = ordered_release(rows, ["component"], inc.ORDER_COLUMNS, "ts_us", TIMELINE_SCHEMA, step,
-                          wake=lambda st: (min(x.last for x in st) + close_after_s * US) if st else None,
-                          dedupe=None, progress=True)
-    return {"incident_log": out}
+    return {"incident_log": ordered_release(rows, ["component"], inc.ORDER_COLUMNS, TIMELINE_SCHEMA, step, progress=True,
+                                            sources=2)}
 
 
 def incident_log_schema() -> str:
@@ -227,7 +227,7 @@ def correlated(log: DataFrame) -> DataFrame:
 def incident_table(log: DataFrame, close_after_s: int = 300) -> DataFrame:
     """The incident table: each incident's latest row, with status as of the latest signal.
 
-    An incident's rows are ordered by the emitting watermark, then its signal
+    An incident's rows are ordered by the release that emitted them, then its signal
     count; a closing row comes after an open row of the same state.
     """
     rows = log.filter(F.col("rtype") == "incident")
@@ -245,33 +245,33 @@ def incident_table(log: DataFrame, close_after_s: int = 300) -> DataFrame:
         "severity", "entities", "probable_root_cause", "opened_at", "last_seen_at", "signal_count")
 
 
-def stream_cooldown(spark: SparkSession, log_path: str, rules: DataFrame, dry_run: bool = True) -> DataFrame:
+def stream_cooldown(spark: SparkSession, log_path: str, rules: DataFrame, dry_run: bool = True) -> Released:
     """Remediation records from the incident log stream: rules, then cooldown per (rule, root cause).
 
     The rule book is read once when the stream is defined.
     """
     log = read_progressive(spark, log_path, incident_log_schema())
-    log = log.withColumn(HEARTBEAT, F.col("seq").isNull() | (F.col("rtype") != "signal"))
     timeline = log.select(
         "incident_id", "kind", "seq", "ts_us", "kind_rank", "description", "severity", "probable_root_cause",
-        "seen_terms", F.timestamp_micros("last_seen_us").alias("last_seen_at"), HEARTBEAT, "emitted_at")
+        "seen_terms", F.timestamp_micros("last_seen_us").alias("last_seen_at"), HEARTBEAT, CLOCK)
     cand = remediation.with_first_rule(timeline, rules).filter(keep(F.col("rule").isNotNull()))
     rows = cand.select(
         F.when(~F.col(HEARTBEAT), F.col("rule.rule_name")).alias("rule_name"),
         F.when(~F.col(HEARTBEAT), F.col("probable_root_cause")).alias("probable_root_cause"),
-        "incident_id", "kind", "seq", "ts_us", "kind_rank", "rule.action", "rule.params", HEARTBEAT, "emitted_at",
+        "incident_id", "kind", "seq", "ts_us", "kind_rank", "rule.action", "rule.params", HEARTBEAT, CLOCK,
         F.unix_micros("last_seen_at").alias("last_seen_us"),
         (F.col("rule.cooldown_s").cast("long") * US).alias("cooldown_us"))
     schema = ("rule_name string, probable_root_cause string, incident_id string, kind string, seq long, ts_us long, "
               "kind_rank int, action string, params map<string,string>, last_seen_us long, cooldown_us long")
-    fired = ordered_release(rows, ["rule_name", "probable_root_cause"], inc.ORDER_COLUMNS, "ts_us", schema,
+    fired = ordered_release(rows, ["rule_name", "probable_root_cause"], inc.ORDER_COLUMNS, schema,
                             batch_step(cooldown_step("last_seen_us", "cooldown_us")))
-    fired = fired.withColumn("executed_at", F.timestamp_micros("last_seen_us"))
-    return remediation.plan_actions(fired, dry_run=dry_run)
+    return fired.then(lambda found: remediation.plan_actions(
+        found.withColumn("executed_at", F.timestamp_micros("last_seen_us")), dry_run=dry_run))
 
 
 def run_incident_streams(spark: SparkSession, metric_path: str, log_path: str, edges: DataFrame,
-                         rules: DataFrame, root: str, available_now: bool = True) -> dict[str, str]:
+                         rules: DataFrame, root: str, available_now: bool = True,
+                         files_per_trigger: int = 1) -> dict[str, str]:
     """Run the three stages over the metric and log file streams, tables and checkpoints under ``root``.
 
     With ``available_now`` each stage processes what its input holds and
@@ -282,10 +282,10 @@ def run_incident_streams(spark: SparkSession, metric_path: str, log_path: str, e
     out, ck = f"{root}/tables", f"{root}/checkpoints"
     paths = {}
     paths.update(jobs.run_streams(
-        {"anomalies": jobs.stream_ewma(jobs.read_stream(spark, metric_path, "metric_points"), progress=True)
-         ["anomalies"],
-         "templates": jobs.stream_templates(jobs.read_stream(spark, log_path, "log_lines"), progress=True)
-         ["templates"]}, out, ck, available_now))
+        {"anomalies": jobs.stream_ewma(jobs.read_stream(spark, metric_path, "metric_points", files_per_trigger),
+                                       progress=True)["anomalies"],
+         "templates": jobs.stream_templates(jobs.read_stream(spark, log_path, "log_lines", files_per_trigger),
+                                            progress=True)["templates"]}, out, ck, available_now))
     profile = fixed_profile(spark, edges, ck)
     log = stream_incidents(spark, paths["anomalies"], paths["templates"], profile, remediation.rule_terms(rules))
     paths.update(jobs.run_streams(log, out, ck, available_now))

@@ -4,7 +4,7 @@ Each builder takes a raw streaming DataFrame (read with the table's fixed
 schema) and returns named streaming DataFrames: the results, and side tables
 for rejected rows. Results equal the batch operator over the accepted rows
 because each key's rows reach the same step function in the same order (see
-``ordered_release``). ``run_streams`` writes them to Parquet sinks whose
+``ordered_release``). ``run_streams`` writes them to Parquet folders whose
 checkpoints make every output exactly-once across stops and restarts.
 """
 
@@ -26,7 +26,8 @@ from opsbeam.operators.scan import cooldown_step
 from opsbeam.sources.ingest import (LOG_COLUMNS, METRIC_COLUMNS, delivered, log_reject_reason,
                                     metric_reject_reason)
 from opsbeam.sources.tables import SCHEMAS
-from opsbeam.streaming.ordered import CLOCK, EMITTED, HEARTBEAT, batch_step, keep, mark_heartbeats, ordered_release
+from opsbeam.streaming.ordered import (CLOCK, EMITTED, HEARTBEAT, Released, ReleaseJob, batch_step, keep, mark_heartbeats,
+                                       ordered_release)
 
 US = 1_000_000
 # Acceptance window of streamed metric and log rows, relative to their ingest time.
@@ -110,11 +111,11 @@ def stream_ewma(raw: DataFrame, progress: bool = False, **params) -> dict[str, D
         cols.append("control")
     step = metrics._ewma_step(params.get("alpha", 0.1), params.get("warmup", 20), params.get("warn", 3.0),
                               params.get("crit", 5.0), params.get("min_std", 1e-6), params.get("damping", 0.1), True)
-    scored = ordered_release(acc.select(*cols), ["entity", "metric"], ["ts_us", "seq"], "ts_us",
+    scored = ordered_release(acc.select(*cols), ["entity", "metric"], ["ts_us", "seq"],
                              metrics.ANOMALY_SCHEMA, batch_step(step), dedupe="seq", progress=progress)
-    parts["anomalies"] = scored.select("seq", "entity", "metric", F.timestamp_micros("ts_us").alias("ts"), "value",
-                                       "baseline_mean", "baseline_std", "z_score", "severity",
-                                       *([EMITTED] if progress else []))
+    parts["anomalies"] = scored.then(lambda rows: rows.select(
+        "seq", "entity", "metric", F.timestamp_micros("ts_us").alias("ts"), "value", "baseline_mean", "baseline_std",
+        "z_score", "severity", *([EMITTED] if progress else [])))
     del parts["accepted"]
     return parts
 
@@ -129,12 +130,12 @@ def stream_templates(raw: DataFrame, threshold: float = 0.5, progress: bool = Fa
     prepared = prepared.select("*", F.size("tokens").alias("n_tokens"),
                                F.when(~F.col(HEARTBEAT), F.coalesce(F.get(F.col("tokens"), 0), F.lit("")))
                                .alias("first_token"))
-    mined = ordered_release(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"], "ts_us",
+    mined = ordered_release(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"],
                             templates.TEMPLATE_SCHEMA, batch_step(templates._mine_bucket(threshold)), dedupe="seq",
                             progress=progress)
-    parts["templates"] = mined.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id",
-                                      "template", "occurrence_count", "is_new_template", "severity",
-                                      *([EMITTED] if progress else []))
+    parts["templates"] = mined.then(lambda rows: rows.select(
+        "seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "template_id", "template", "occurrence_count",
+        "is_new_template", "severity", *([EMITTED] if progress else [])))
     return parts
 
 
@@ -158,9 +159,10 @@ def stream_uptime(raw: DataFrame) -> dict[str, DataFrame]:
     """
     w = mark_heartbeats(raw, "ts", "seq").filter(keep(F.col("reachable").isNotNull()))
     probes = w.select("server", "seq", "reachable", CLOCK, F.unix_micros("ts").alias("ts_us"), HEARTBEAT)
-    out = ordered_release(probes, ["server"], ["ts_us", "seq"], "ts_us",
+    out = ordered_release(probes, ["server"], ["ts_us", "seq"],
                           "server string, ts_us long, seq long, event string", batch_step(_uptime_step), dedupe="seq")
-    return {"transitions": out.select("server", F.timestamp_micros("ts_us").alias("ts"), "seq", "event")}
+    return {"transitions": out.then(lambda rows: rows.select("server", F.timestamp_micros("ts_us").alias("ts"), "seq",
+                                                             "event"))}
 
 
 def stream_scaling_decisions(raw: DataFrame, cooldown_s: int = 60) -> dict[str, DataFrame]:
@@ -172,10 +174,10 @@ def stream_scaling_decisions(raw: DataFrame, cooldown_s: int = 60) -> dict[str,
                       "direction", F.lit(cooldown_s * US).alias("cooldown_us"))
     schema = ("queue string, seq long, ts_us long, from_replicas int, to_replicas int, direction string, "
               "cooldown_us long")
-    out = ordered_release(rows, ["queue"], ["ts_us", "seq"], "ts_us", schema,
+    out = ordered_release(rows, ["queue"], ["ts_us", "seq"], schema,
                           batch_step(cooldown_step("ts_us", "cooldown_us")), dedupe="seq")
-    return {"decisions": out.select("queue", F.timestamp_micros("ts_us").alias("ts"), "seq", "from_replicas",
-                                    "to_replicas", "direction")}
+    return {"decisions": out.then(lambda rows: rows.select(
+        "queue", F.timestamp_micros("ts_us").alias("ts"), "seq", "from_replicas", "to_replicas", "direction"))}
 
 
 class VolumeState:
@@ -193,10 +195,10 @@ def _volume_step(first_us: int, last_us: int, range_us: int, step_us: int, thres
         if len(rows):
             ts = rows["ts_us"].to_numpy(dtype=np.int64)
             first = -((-ts) // step_us) * step_us
-            for k in range(n_steps):
-                for e in (first + k * step_us).tolist():
+            for start, lines in zip(*(x.tolist() for x in np.unique(first, return_counts=True))):
+                for e in range(start, start + n_steps * step_us, step_us):
                     if first_us <= e <= last_us:
-                        st.counts[e] = st.counts.get(e, 0) + 1
+                        st.counts[e] = st.counts.get(e, 0) + lines
         done = sorted(e for e in st.counts if e < wm_us)
         out = pd.DataFrame({"container": [key[0]] * len(done), "step_us": np.array(done, dtype=np.int64),
                             "lines": np.array([st.counts[e] for e in done], dtype=np.int64)})
@@ -217,13 +219,11 @@ def stream_log_volume(raw: DataFrame, first_end: dt.datetime, last_end: dt.datet
     rows = shipped.select("container", "seq", F.unix_micros("ts").alias("ts_us"), CLOCK, HEARTBEAT)
     first_us = int(first_end.timestamp() * US)
     last_us = int(last_end.timestamp() * US)
-    out = ordered_release(rows, ["container"], ["ts_us", "seq"], "ts_us",
+    out = ordered_release(rows, ["container"], ["ts_us", "seq"],
                           "container string, step_us long, lines long, over_threshold boolean",
-                          _volume_step(first_us, last_us, range_s * US, step_s * US, threshold),
-                          wake=lambda st: (min(st.counts) + 1) if st is not None and st.counts else None,
-                          dedupe="seq")
-    parts["volume"] = out.select("container", F.timestamp_micros("step_us").alias("step_end"), "lines",
-                                 "over_threshold")
+                          _volume_step(first_us, last_us, range_s * US, step_s * US, threshold), dedupe="seq")
+    parts["volume"] = out.then(lambda counts: counts.select(
+        "container", F.timestamp_micros("step_us").alias("step_end"), "lines", "over_threshold"))
     return parts
 
 
@@ -288,14 +288,14 @@ def stream_request_monitors(raw: DataFrame, env: str = "prod", warn: float = 1.0
                     HEARTBEAT)
     minute = 60 * US
     out = ordered_release(
-        rows, ["service"], ["ts_us", "span_id"], "ts_us",
+        rows, ["service"], ["ts_us", "span_id"],
         "kind string, monitor string, bucket_us long, value string, service string",
-        _monitor_step(9 * minute, 4 * minute, warn, crit, error_crit, renotify_s * US, minute),
-        wake=lambda st: (min(st.buckets) + minute) if st is not None and st.buckets else None, dedupe="span_id")
-    states = out.filter(F.col("kind") == "state").select(
-        "monitor", "service", F.timestamp_micros("bucket_us").alias("bucket_start"), F.col("value").alias("state"))
-    notes = out.filter(F.col("kind") == "notification").select(
-        "service", F.timestamp_micros("bucket_us").alias("bucket_start"), F.col("value").alias("reason"))
+        _monitor_step(9 * minute, 4 * minute, warn, crit, error_crit, renotify_s * US, minute), dedupe="span_id")
+    start = F.timestamp_micros("bucket_us").alias("bucket_start")
+    states = out.then(lambda found: found.filter("kind = 'state'").select(
+        "monitor", "service", start, F.col("value").alias("state")))
+    notes = out.then(lambda found: found.filter("kind = 'notification'").select(
+        "service", start, F.col("value").alias("reason")))
     return {"states": states, "notifications": notes}
 
 
@@ -359,7 +359,7 @@ def stream_forest(raw: DataFrame, features=DEFAULT_FEATURES, window: int = 200,
     acc = parts.pop("accepted")
     rows = acc.select("seq", "entity", "metric", "value", F.unix_micros("ts").alias("ts_us"), CLOCK,
                       HEARTBEAT)
-    runs = ordered_release(rows, ["entity"], ["ts_us", "seq"], "ts_us", FOREST_RUN_SCHEMA,
+    runs = ordered_release(rows, ["entity"], ["ts_us", "seq"], FOREST_RUN_SCHEMA,
                            batch_step(_vector_runs_step(features, window, min_fit, retrain)), dedupe="seq")
     outliers = forest.epoch_scorer(window, min_fit, retrain, contamination, trees, seed, subsample)
 
@@ -370,29 +370,40 @@ def stream_forest(raw: DataFrame, features=DEFAULT_FEATURES, window: int = 200,
                 found["position"] -= r.start
                 yield forest.outlier_rows(r.entity, r.seq, r.ts_us, found)
 
-    spread = runs.withColumn("run", F.xxhash64("entity", "number")).repartition("run")
-    out = spread.mapInPandas(score, forest.FOREST_SCHEMA)
-    parts["outliers"] = out.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "epoch", "score",
-                                   "threshold")
+    def scored(found: DataFrame) -> DataFrame:
+        # the runs are few bytes but much work each, so they are dealt out whatever their size
+        tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = found.repartition(tasks, "entity", "number").mapInPandas(score, forest.FOREST_SCHEMA)
+        return out.select("seq", "entity", F.timestamp_micros("ts_us").alias("ts"), "epoch", "score", "threshold")
+
+    parts["outliers"] = runs.then(scored)
     return parts
 
 
-def run_streams(streams: dict[str, DataFrame], out_dir: str, checkpoint_root: str,
+def run_streams(streams: dict[str, DataFrame | Released], out_dir: str, checkpoint_root: str,
                 available_now: bool = True) -> dict[str, str]:
-    """Write each named stream to ``out_dir/<name>`` with its own checkpoint; wait for all.
+    """Write each named stream under ``out_dir/<name>`` with its own checkpoint; wait for all.
 
-    With ``available_now`` the queries stop once the input present has been
-    processed; running again with the same folders resumes where they stopped.
+    Results of the same release share one. With ``available_now`` the queries
+    stop once the input present has been processed; running again with the same
+    folders resumes where they stopped. Returns the paths to read the results from.
     """
-    paths = {}
-    running = []
+    paths, writers, releases = {}, {}, {}
     for name, df in streams.items():
-        path = f"{out_dir}/{name}"
-        writer = (df.writeStream.format("parquet").option("path", path)
-                  .option("checkpointLocation", f"{checkpoint_root}/{name}").outputMode("append"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        running.append(writer.start())
-        paths[name] = path
+        paths[name] = f"{out_dir}/{name}"
+        if isinstance(df, Released):
+            releases.setdefault(id(df.release), {})[name] = df
+        else:
+            writers[name] = df.writeStream.format("parquet").option("path", paths[name]).outputMode("append")
+    for results in releases.values():
+        name, first = next(iter(results.items()))
+        job = ReleaseJob(first.release, f"{checkpoint_root}/{name}_rows", {paths[n]: r for n, r in results.items()})
+        writers[name] = first.release.rows.writeStream.foreachBatch(job.process)
+        paths |= {n: f"{paths[n]}/v-*" for n in results}
+    running = []
+    for name, writer in writers.items():
+        writer = writer.option("checkpointLocation", f"{checkpoint_root}/{name}")
+        running.append((writer.trigger(availableNow=True) if available_now else writer).start())
     for q in running:
         q.awaitTermination()
     return paths

@@ -211,3 +211,30 @@ def test_streamed_ingest_equals_batch(spark, odd_dir, table):
     valid, rejects = (validate_metric_points if table == "metric_points" else validate_log_lines)(raw)
     assert spark_rows(out[f"{table}_typed"]) == spark_rows(valid)
     assert spark_rows(out[f"{table}_rejected"]) == spark_rows(rejects)
+
+
+def test_batch_without_heartbeat_stores_only_its_own_rows(spark):
+    """However many rows are waiting, and no state is written for them."""
+    root = tempfile.mkdtemp(prefix="opsbeam-waiting-")
+    for part in (_points(range(100)), _points(range(100, 110))):
+        _append([spark.createDataFrame(part, SCHEMAS["metric_points"])], root + "/inbox")
+        stream = jobs.stream_ewma(jobs.read_stream(spark, root + "/inbox", "metric_points"))
+        jobs.run_streams({"anomalies": stream["anomalies"]}, root + "/out", root + "/ck")
+    waiting = spark.read.parquet(root + "/ck/anomalies_rows/waiting")
+    assert {r.batch: r["count"] for r in waiting.groupBy("batch").count().collect()} == {0: 100, 1: 10}
+
+
+def test_incident_log_names_members_only_per_incident():
+    import pandas as pd
+
+    from opsbeam.streaming.incidents import _assign_step
+
+    # Made-up signals of services that all depend on svc-0.
+    names = [f"svc-{i}" for i in range(50)]
+    rows = pd.DataFrame([{"ts_us": i, "seq": i, "kind_rank": 0, "kind": "metric", "entity": e, "out1": names if not i else [e],
+                          "in1": [e, "svc-0"], "down": names[1:] if not i else [], "severity": "warning", "description": ""}
+                         for i, e in enumerate(names)])
+    _, log = _assign_step(10**6, 10**6, [])[0](("svc-0",), None, rows, 50)
+    signals, incidents = log[log.rtype == "signal"], log[log.rtype == "incident"]
+    assert len(signals) == 50 and signals["entities"].isna().all()
+    assert incidents["entities"].tolist() == [sorted(names)] and incidents["probable_root_cause"].tolist() == ["svc-0"]
