@@ -134,17 +134,17 @@ def test_incident_mttr_covers_every_incident(spark, request, which):
     assert report.filter((F.col("mean_active_s") < 0) | (F.col("mean_to_action_s") < 0)).count() == 0
 
 
-def test_timeline_of_one_incident_is_dealt_out(spark):
-    """A large incident names its members on each of its rows, which is too much for one task."""
-    from pyspark.sql.functions import spark_partition_id
-
+def test_timeline_names_members_from_one_list(spark):
+    """States only count members, so that a large incident need not gather their names on each row."""
     from opsbeam.operators import incidents as operators
 
     # Made-up signals of one incident over ten hours.
     assigned = spark.range(600).selectExpr(
         "'log:0' AS incident_id", "'log' AS kind", "id AS seq", "concat('svc-', id % 40) AS entity", "'' AS description",
-        "'error' AS severity", "timestamp_seconds(id * 60) AS ts", "id * 60000000 AS ts_us", "2 AS kind_rank")
+        "'error' AS severity", "timestamp_seconds(id * 60) AS ts", "id * 60000000 AS ts_us", "2 AS kind_rank").checkpoint()
     upstream = spark.createDataFrame([("svc-0", "svc-1", 1)], "upstream string, downstream string, hops int")
     timeline = operators.incident_timeline(assigned, upstream)
-    assert timeline.withColumn("task", spark_partition_id()).select("task").distinct().count() > 1
+    states = operators.incident_states(assigned, upstream)
+    assert "entities" not in states.columns
+    assert {r.seq: r.members for r in states.collect()} == {i: min(i + 1, 40) for i in range(600)}
     assert {r.seq: len(r.entities) for r in timeline.collect()} == {i: min(i + 1, 40) for i in range(600)}
