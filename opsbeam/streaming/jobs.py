@@ -127,9 +127,9 @@ def stream_templates(raw: DataFrame, threshold: float = 0.5, progress: bool = Fa
     prepared = acc.select("seq", "entity", F.unix_micros("ts").alias("ts_us"), CLOCK, HEARTBEAT,
                           tokenize(mask_variables(F.col("message"))).alias("tokens"),
                           classify_severity(F.col("message")).alias("severity"))
-    prepared = prepared.select("*", F.size("tokens").alias("n_tokens"),
+    prepared = prepared.select("*", F.size("tokens").alias("n_tokens"), *templates.coded(F.col("tokens")),
                                F.when(~F.col(HEARTBEAT), F.coalesce(F.get(F.col("tokens"), 0), F.lit("")))
-                               .alias("first_token"))
+                               .alias("first_token")).drop("tokens")
     mined = ordered_release(prepared, ["n_tokens", "first_token"], ["ts_us", "seq"],
                             templates.TEMPLATE_SCHEMA, batch_step(templates._mine_bucket(threshold)), dedupe="seq",
                             progress=progress)

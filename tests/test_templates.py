@@ -1,4 +1,5 @@
 import datetime as dt
+import pickle
 import random
 
 import pandas as pd
@@ -44,3 +45,17 @@ def test_repeats_and_widening_templates(spark):
         state[key], found = step(key, state.get(key), row)
         streamed[seq] = tuple(found[["template_id", "template", "occurrence_count", "is_new_template"]].iloc[0])
     assert streamed == want
+
+
+def test_stored_state_holds_templates_and_not_lines():
+    def rows(first: int) -> pd.DataFrame:
+        ids = range(first, first + 1000)
+        return pd.DataFrame({"seq": ids, "tokens": [["go", "to", f"place-{i}"] for i in ids], "entity": "a", "ts_us": ids,
+                             "severity": "info"})
+
+    step = _mine_bucket(0.5)
+    early, _ = step((3, "go"), None, rows(0))
+    before = len(pickle.dumps(early))
+    late, found = step((3, "go"), early, rows(1000))
+    assert found["occurrence_count"].tolist() == list(range(1001, 2001))
+    assert len(pickle.dumps(late)) < before + 100
