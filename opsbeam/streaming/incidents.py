@@ -21,6 +21,8 @@ incident keeps the union of its members' sets instead of any pair table.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,13 +95,12 @@ class _Incident:
 
     def add(self, entity: str, order: tuple, out1, in1, down, severity, description, terms) -> None:
         if entity not in self.members:
-            below = set(down)
             self.first[entity] = order
-            self.reach[entity] = sum(1 for d in below if d in self.members)
+            self.reach[entity] = sum(1 for d in down if d in self.members)
             grown = self.above.get(entity, [])
             for m in grown:
                 self.reach[m] += 1
-            for d in below:
+            for d in down:
                 self.above.setdefault(d, []).append(entity)
             self.members.add(entity)
             # a member's reach only grows, so no other member can become the root now
@@ -125,31 +126,39 @@ class _Incident:
 def _assign_step(window_us: int, close_us: int, terms: list[str]):
     """Greedy assignment of one component's released signals, with incident rows for every change.
 
+    The graph profile of an entity comes once, in a row before its signals, which has no ``kind``.
+
     Only incident rows list the members: on every signal of a large incident they would be its square.
     """
     columns = [f.split()[0] for f in TIMELINE_SCHEMA.split(", ")]
 
     def step(key, state, rows: pd.DataFrame, wm_us: int):
-        open_: list[_Incident] = state if state is not None else []
+        open_, profiles = state if state is not None else ([], {})
         out: list[dict] = []
         touched: dict[str, _Incident] = {}
         if len(rows):
-            recs = rows[["ts_us", "seq", "kind_rank", "kind", "entity", "out1", "in1", "down", "severity",
-                         "description"]].itertuples(index=False, name=None)
-            for t, seq, krank, kind, e, out1, in1, down, sev, desc in recs:
+            for e, *sets in rows.loc[rows["out1"].notna(), ["entity", "out1", "in1", "down"]].itertuples(index=False, name=None):
+                profiles[e] = [set(s) for s in sets]
+            recs = rows.loc[rows["kind"].notna(), ["ts_us", "seq", "kind_rank", "kind", "entity", "severity",
+                                                   "description"]].itertuples(index=False, name=None)
+            lasts = -math.inf  # none closes up to this time
+            for t, seq, krank, kind, e, sev, desc in recs:
                 t, seq, krank = int(t), int(seq), int(krank)
-                alive = []
-                for x in open_:
-                    if t - x.last <= close_us:
-                        alive.append(x)
-                    else:
-                        out.append(x.row("closed"))
-                        touched.pop(x.id, None)
-                open_ = alive
-                o1, i1 = set(out1), set(in1)
+                if t > lasts:
+                    alive = []
+                    for x in open_:
+                        if t - x.last <= close_us:
+                            alive.append(x)
+                        else:
+                            out.append(x.row("closed"))
+                            touched.pop(x.id, None)
+                    open_ = alive
+                    lasts = min((x.last for x in open_), default=t) + close_us
+                o1, i1, down = profiles.get(e) or ({e}, {e}, set())
                 chosen = None
                 for x in open_:
-                    if t - x.last <= window_us and (not x.ins.isdisjoint(o1) or not x.outs.isdisjoint(i1)):
+                    if t - x.last <= window_us and (e in x.members or not x.ins.isdisjoint(o1)
+                                                    or not x.outs.isdisjoint(i1)):
                         chosen = x
                         break
                 if chosen is None:
@@ -170,12 +179,14 @@ def _assign_step(window_us: int, close_us: int, terms: list[str]):
             else:
                 alive.append(x)
         out.extend(x.row("open") for x in touched.values())
+        # the profiles come again with the next release, which starts after a call without rows
+        state = (alive, profiles if len(rows) else {})
         if not out:
-            return alive, None
+            return state, None
         frame = pd.DataFrame(out, columns=columns)
         for c in ("entities", "seen_terms"):
             frame[c] = [v if isinstance(v, list) else None for v in frame[c]]
-        return alive, frame
+        return state, frame
 
     return step, columns
 
@@ -202,16 +213,14 @@ def stream_incidents(spark: SparkSession, anomalies_path: str, templates_path: s
     mined = read_progressive(spark, templates_path, TEMPLATE_OUTPUT_SCHEMA, "log")
     sig = (_signals(anomalies, mined).withColumn("ts_us", F.unix_micros(F.col("ts")))
            .withColumn("kind_rank", inc.kind_rank(F.col("kind"))))
-    prof = profile.select("entity", "component", "out1", "in1", "down")
-    joined = sig.join(prof, "entity", "left")
+    joined = sig.join(profile.select("entity", "component"), "entity", "left")
     rows = joined.select(
         F.when(~F.col(HEARTBEAT), F.coalesce("component", "entity")).alias("component"), "ts_us", "seq", "kind_rank",
         "kind", "entity", "description", "severity", HEARTBEAT, CLOCK, SOURCE,
-        F.coalesce("out1", F.array("entity")).alias("out1"), F.coalesce("in1", F.array("entity")).alias("in1"),
-        F.coalesce("down", F.array().cast("array<string>")).alias("down"))
+        *[F.lit(None).cast("array<string>").alias(c) for c in ("out1", "in1", "down")])
     step, _ = _assign_step(window_s * US, close_after_s * US, sorted(terms or []))
     return {"incident_log": ordered_release(rows, ["component"], inc.ORDER_COLUMNS, TIMELINE_SCHEMA, step, progress=True,
-                                            sources=2)}
+                                            sources=2, context=profile)}
 
 
 def incident_log_schema() -> str:

@@ -79,6 +79,7 @@ class Release:
     dedupe: str | None
     progress: bool
     sources: int
+    context: DataFrame | None
 
 
 @dataclass
@@ -100,16 +101,21 @@ class Released:
 
 
 def ordered_release(stream: DataFrame, keys: list[str], order: list[str], schema: T.StructType | str, step: StreamStep,
-                    dedupe: str | None = None, progress: bool = False, sources: int = 1) -> Released:
+                    dedupe: str | None = None, progress: bool = False, sources: int = 1,
+                    context: DataFrame | None = None) -> Released:
     """Apply ``step`` to each key's rows in ``order`` as heartbeats release them.
 
     ``order`` starts with the event time in microseconds. With ``dedupe``, an id
     column, repeated deliveries are dropped. With several ``sources``, told apart
     by the column ``SOURCE``, a row waits for the heartbeats of all.
+
+    ``context`` has some of the stream's columns, the keys among them. At each
+    release a key's step takes its context rows before all others, so that what
+    belongs to the key need not be repeated on every row.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    return Released(Release(stream, keys, order, schema, step, dedupe, progress, sources), lambda rows: rows)
+    return Released(Release(stream, keys, order, schema, step, dedupe, progress, sources, context), lambda rows: rows)
 
 
 def _resumed(r: Release, end: int):
@@ -144,14 +150,20 @@ def _resumed(r: Release, end: int):
     return step, finish, T.StructType([*r.schema.fields, *kinds, T.StructField(STATE, T.BinaryType())])
 
 
-def _state_rows(released: DataFrame, r: Release, schema: T.StructType) -> DataFrame:
-    """The stored state of each key as its first row. Numbers are not NULL there, which would turn them into floats."""
+def _leading_rows(df: DataFrame, r: Release, schema: T.StructType, time: int) -> DataFrame:
+    """``df`` as rows that come first. Numbers are not NULL there, which would turn them into floats."""
     def filler(f: T.StructField) -> Column:
-        if f.name in r.keys:
-            return F.col(f"key_{f.name}")
-        value = NEVER if f.name == r.order[0] else 0 if isinstance(f.dataType, (T.IntegralType, T.BooleanType)) else None
+        if f.name in df.columns:
+            return F.col(f.name)
+        value = time if f.name == r.order[0] else 0 if isinstance(f.dataType, (T.IntegralType, T.BooleanType)) else None
         return F.lit(value).cast(f.dataType)
-    return released.filter(F.col(STATE).isNotNull()).select(*[filler(f).alias(f.name) for f in schema.fields], STATE)
+    return df.select(*[filler(f).alias(f.name) for f in [*schema.fields, T.StructField(STATE, T.BinaryType())]])
+
+
+def _state_rows(released: DataFrame, r: Release, schema: T.StructType) -> DataFrame:
+    """The stored state of each key as its first row."""
+    states = released.filter(F.col(STATE).isNotNull()).select(*[F.col(f"key_{k}").alias(k) for k in r.keys], STATE)
+    return _leading_rows(states, r, schema, NEVER)
 
 
 class ReleaseJob:
@@ -211,6 +223,8 @@ class ReleaseJob:
         rows = rows.withColumn(STATE, F.lit(None).cast("binary"))
         if before is not None:
             rows = rows.unionByName(_state_rows(before, r, schema))
+        if r.context is not None:
+            rows = rows.unionByName(_leading_rows(r.context, r, schema, NEVER + 1))
         path = f"{self.root}/released/{version}"
         write_once(ordered_scan(rows, r.keys, r.order, scanned, step, finish), path)
         out = self.spark.read.schema(scanned).parquet(path).filter(F.col(STATE).isNull()).select(*r.schema.names)

@@ -238,3 +238,21 @@ def test_incident_log_names_members_only_per_incident():
     signals, incidents = log[log.rtype == "signal"], log[log.rtype == "incident"]
     assert len(signals) == 50 and signals["entities"].isna().all()
     assert incidents["entities"].tolist() == [sorted(names)] and incidents["probable_root_cause"].tolist() == ["svc-0"]
+
+
+def test_graph_profiles_come_once_and_relate_all_signals():
+    import pandas as pd
+
+    from opsbeam.streaming.incidents import _assign_step
+
+    # Made-up signals of a service, one that depends on it and one outside the graph.
+    columns = ["entity", "kind", "seq", "ts_us", "kind_rank", "severity", "description", "out1", "in1", "down"]
+    profiles = [("a", None, 0, -1, 0, None, None, ["a", "b"], ["a"], ["b"]),
+                ("b", None, 0, -1, 0, None, None, ["b"], ["b", "a"], [])]
+    signals = [(e, "metric", i, i, 0, "warning", "", None, None, None) for i, e in enumerate("baxb")]
+    step = _assign_step(10**6, 10**6, [])[0]
+    state, _ = step(("a",), None, pd.DataFrame(profiles, columns=columns), -1)
+    state, log = step(("a",), state, pd.DataFrame(signals, columns=columns), 3)
+    found = log[log["rtype"] == "signal"]
+    assert found["incident_id"].tolist() == ["metric:0", "metric:0", "metric:2", "metric:0"]
+    assert found["probable_root_cause"].tolist() == ["b", "a", "x", "a"]
